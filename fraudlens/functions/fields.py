@@ -97,6 +97,16 @@ def to_flag(text: str | Column) -> Column:
     return is_fraud(text)
 
 
+def epoch_seconds(ts: Column) -> Column:
+    """Seconds since 1970-01-01 00:00:00 of a zone-free timestamp (no daylight-saving shifts)."""
+    return (
+        F.unix_date(ts.cast("date")).cast("bigint") * 86400
+        + F.hour(ts) * 3600
+        + F.minute(ts) * 60
+        + F.second(ts)
+    )
+
+
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_km: float = 6371.0) -> Column:
     """Great-circle distance on a sphere, in km."""
     p1, p2 = F.radians(lat1), F.radians(lat2)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.functions.fields import AMOUNT_TEXT, is_fraud, to_timestamp_ntz
+from fraudlens.functions.fields import AMOUNT_TEXT, epoch_seconds, is_fraud, to_timestamp_ntz
 
 
 def card_amount_anomalies(records: DataFrame, sigmas: float = 3.0) -> DataFrame:
@@ -43,16 +43,6 @@ def card_amount_anomalies(records: DataFrame, sigmas: float = 3.0) -> DataFrame:
 SECONDS_PER_DAY = 86400
 
 
-def _epoch_seconds(ts):
-    """Seconds since 1970-01-01 00:00:00 of a zone-free timestamp (no daylight-saving shifts)."""
-    return (
-        F.unix_date(ts.cast("date")).cast("bigint") * SECONDS_PER_DAY
-        + F.hour(ts) * 3600
-        + F.minute(ts) * 60
-        + F.second(ts)
-    )
-
-
 def card_velocity_bursts(records: DataFrame, window_seconds: int = 600, min_transactions: int = 3) -> DataFrame:
     """[cc_num, bursts, fraud_in_bursts] for cards with at least one burst.
 
@@ -68,7 +58,7 @@ def card_velocity_bursts(records: DataFrame, window_seconds: int = 600, min_tran
         .where(F.col("ts").isNotNull())
         .groupBy("cc_num", "trans_num")
         .agg(F.min("ts").alias("ts"), F.max("fraud").alias("fraud"))
-        .select("cc_num", _epoch_seconds(F.col("ts")).alias("t"), "fraud")
+        .select("cc_num", epoch_seconds(F.col("ts")).alias("t"), "fraud")
     )
     day = F.floor(F.col("t") / SECONDS_PER_DAY)
     own = txns.select("cc_num", day.alias("day"), "t", "fraud", F.lit(True).alias("starts"))

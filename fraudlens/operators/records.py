@@ -149,3 +149,18 @@ WHERE len(f) >= 23 AND f[2] <> 'trans_date_trans_time'
 def with_records_sql(body: str) -> str:
     """Reference SQL for a query over ``records``, the decoded records of ``txn_lines``."""
     return f"WITH records AS ({TRANSACTION_RECORDS_SQL})\n{body}"
+
+
+# The same records decoded from message values (null values dropped), with their queue
+# position (partition, offset) in place of the line-table columns.
+MESSAGE_RECORDS_SQL = TRANSACTION_RECORDS_SQL.replace(
+    "SELECT line_id, file_name, line_no, value,", 'SELECT partition, "offset", value,'
+).replace(
+    "FROM txn_lines",
+    'FROM (SELECT partition, "offset", decode(value) AS value FROM txn_messages WHERE value IS NOT NULL) m',
+)
+
+
+def with_message_records_sql(body: str) -> str:
+    """Reference SQL for a query over ``records`` decoded from ``txn_messages``."""
+    return f"WITH records AS ({MESSAGE_RECORDS_SQL})\n{body}"

@@ -15,15 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_LATEST = F.struct("batch_id", "inserted_at", "doc_id")
-
 
 def current_totals(docs: DataFrame) -> DataFrame:
     """[run_id, category, count]: each pair's count at its highest batch_id.
 
     Ties (replays of one batch) resolve to the latest inserted_at, then the highest doc_id.
     """
-    return docs.groupBy("run_id", "category").agg(F.max_by("count", _LATEST).alias("count"))
+    latest = F.struct("batch_id", "inserted_at", "doc_id")
+    return docs.groupBy("run_id", "category").agg(F.max_by("count", latest).alias("count"))
 
 
 def replay_duplicates(docs: DataFrame) -> DataFrame:

@@ -25,15 +25,13 @@ from fraudlens.functions.fields import (
     to_timestamp_ntz,
 )
 
-_ONE = F.lit(1)
-
 
 def _fraud_n(alias: str = "fraud_count") -> Column:
-    return F.count(F.when(is_fraud(), _ONE)).alias(alias)
+    return F.count(F.when(is_fraud(), F.lit(1))).alias(alias)
 
 
 def _records_n(alias: str = "records") -> Column:
-    return F.count(_ONE).alias(alias)
+    return F.count(F.lit(1)).alias(alias)
 
 
 def fraud_rate_by(records: DataFrame, key: str) -> DataFrame:
@@ -53,7 +51,7 @@ def fraud_and_total_by(records: DataFrame, key: str | Column, alias: str | None
 
 def fraud_count_by(records: DataFrame, *keys: str) -> DataFrame:
     """[keys..., fraud_count] over fraud records only; keys without fraud are absent."""
-    return records.where(is_fraud()).groupBy(*keys).agg(F.count(_ONE).alias("fraud_count"))
+    return records.where(is_fraud()).groupBy(*keys).agg(F.count(F.lit(1)).alias("fraud_count"))
 
 
 def fraud_by_hour_of_day(records: DataFrame) -> DataFrame:
@@ -98,7 +96,7 @@ def fraud_month_over_month_by_category(records: DataFrame) -> DataFrame:
         records.where(is_fraud() & t.rlike(MONTH_PREFIX_TEXT))
         .select("category", F.substring(t, 1, 7).alias("month"))
         .groupBy("category", "month")
-        .agg(F.count(_ONE).alias("fraud_count"))
+        .agg(F.count(F.lit(1)).alias("fraud_count"))
     )
     w = Window.partitionBy("category").orderBy("month")
     prev_month = F.lag("month").over(w)
@@ -124,7 +122,7 @@ def fraud_amount_by_category(records: DataFrame) -> DataFrame:
         .select("category", amt.alias("amt"))
         .groupBy("category")
         .agg(
-            F.count(_ONE).alias("fraud_count"),
+            F.count(F.lit(1)).alias("fraud_count"),
             F.sum("amt").alias("fraud_amount"),
             F.count("amt").alias("_n_amt"),
         )
@@ -180,7 +178,7 @@ def fraud_weekday_hour_grid(records: DataFrame) -> DataFrame:
         .where(F.col("ts").isNotNull())
         .select((F.weekday("ts") + 1).cast("int").alias("weekday"), F.hour("ts").cast("int").alias("hour"))
         .groupBy("weekday", "hour")
-        .agg(F.count(_ONE).alias("fraud_count"))
+        .agg(F.count(F.lit(1)).alias("fraud_count"))
     )
 
 
@@ -195,7 +193,7 @@ def fraud_hourly_windows(records: DataFrame) -> DataFrame:
         .select(ts.alias("event_time"))
         .where(F.col("event_time").isNotNull())
         .groupBy(F.window("event_time", "1 hour"))
-        .agg(F.count(_ONE).alias("fraud_count"))
+        .agg(F.count(F.lit(1)).alias("fraud_count"))
         .select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
@@ -213,7 +211,7 @@ def cards_with_repeated_fraud(records: DataFrame, minimum: int = 2) -> DataFrame
     pairs = records.where(is_fraud()).select("cc_num", "trans_num").distinct()
     return (
         pairs.groupBy("cc_num")
-        .agg(F.count(_ONE).alias("fraud_transactions"))
+        .agg(F.count(F.lit(1)).alias("fraud_transactions"))
         .where(F.col("fraud_transactions") >= minimum)
     )
 
@@ -224,10 +222,10 @@ def duplicate_transactions(records: DataFrame, value_col: str = "value") -> Data
     Copies are summed per (trans_num, line text) first, so a trans_num repeated in a third
     of all records is pre-summed per distinct text before the per-trans_num shuffle.
     """
-    per_text = records.groupBy("trans_num", value_col).agg(F.count(_ONE).alias("_n"))
+    per_text = records.groupBy("trans_num", value_col).agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_text.groupBy("trans_num")
-        .agg(F.sum("_n").alias("copies"), F.count(_ONE).alias("distinct_lines"))
+        .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("distinct_lines"))
         .where(F.col("copies") >= 2)
     )
 
@@ -238,10 +236,10 @@ def file_line_summary(classified: DataFrame) -> DataFrame:
     return (
         classified.groupBy("file_name")
         .agg(
-            F.count(_ONE).alias("lines"),
-            F.count(F.when(kind == "header", _ONE)).alias("headers"),
-            F.count(F.when(kind == "record", _ONE)).alias("records"),
-            F.count(F.when((kind == "record") & is_fraud(), _ONE)).alias("fraud_records"),
+            F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(kind == "header", F.lit(1))).alias("headers"),
+            F.count(F.when(kind == "record", F.lit(1))).alias("records"),
+            F.count(F.when((kind == "record") & is_fraud(), F.lit(1))).alias("fraud_records"),
         )
         .select(
             "file_name",

@@ -12,22 +12,22 @@ from fraudlens.session import scratch_path
 from fraudlens.sources.tables import history_table, line_table
 
 
-def _typed_line_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = line_table(spark, data_dir, ["line_id", "value"])
-    return history.typed_records(decode_records(lines, keep=["line_id"]))
-
-
-def fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores every record of the line table with a fraud probability.
+def score_lines(lines: DataFrame) -> DataFrame:
+    """[line_id, fraud_score] for every record of ``lines`` (columns line_id, value).
 
     The classifier trains only on records that are not held out (trans_num not ending in
     'f'); held-out labels are never read. Scores depend only on a record's fields, so
     identical lines get identical scores.
     """
-    typed = _typed_line_records(spark, data_dir)
+    typed = history.typed_records(decode_records(lines, keep=["line_id"]))
     training = typed.where(~model.held_out(F.col("trans_num"))).withColumnRenamed("is_fraud", "label")
     fitted = model.train_classifier(training)
-    return model.score(fitted, typed)
+    return model.score(fitted, typed.drop("is_fraud"))
+
+
+def fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every record of the line table with a fraud probability (see ``score_lines``)."""
+    return score_lines(line_table(spark, data_dir, ["line_id", "value"]))
 
 
 def fraud_classifier_training(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

@@ -31,30 +31,55 @@ WELL_FORMED_LINE = f"^{FIELD}(?:,{FIELD})*+\\z"
 # consumes at least the comma, so empty fields are never skipped.
 COMMA_FIELD = f",({QUOTED_FIELD}|{BARE_FIELD})"
 
+# The other escape style: inside a quoted field a backslash escapes the next character.
+BACKSLASH_QUOTED_FIELD = '"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"'
+BACKSLASH_FIELD = f"(?:{BACKSLASH_QUOTED_FIELD}|{BARE_FIELD})"
+BACKSLASH_WELL_FORMED_LINE = f"^{BACKSLASH_FIELD}(?:,{BACKSLASH_FIELD})*+\\z"
+BACKSLASH_COMMA_FIELD = f",({BACKSLASH_QUOTED_FIELD}|{BARE_FIELD})"
+
 # A line that is empty or holds only white space.
 BLANK_LINE = "^\\s*\\z"
 
+DOUBLED = '"'
+BACKSLASH = "\\"
+
+
+def _grammar(escape: str) -> tuple[str, str]:
+    if escape == DOUBLED:
+        return WELL_FORMED_LINE, COMMA_FIELD
+    if escape == BACKSLASH:
+        return BACKSLASH_WELL_FORMED_LINE, BACKSLASH_COMMA_FIELD
+    raise ValueError("escape must be '\"' (doubled quotes) or '\\\\' (backslash)")
+
 
-def unquote(field: Column) -> Column:
-    """Strips the outer quotes of a quoted field and turns '""' into '"'; bare fields pass."""
+def unquote(field: Column, escape: str = DOUBLED) -> Column:
+    """Strips the outer quotes of a quoted field and resolves its escapes; bare fields pass."""
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    if escape == BACKSLASH:
+        resolved = F.regexp_replace(inner, F.lit("\\\\(.)"), F.lit("$1"))
+    else:
+        resolved = F.replace(inner, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), resolved).otherwise(field)
 
 
-def is_well_formed(line: Column) -> Column:
+def is_well_formed(line: Column, escape: str = DOUBLED) -> Column:
     """True when the line follows the field grammar; null for a null line."""
-    return F.when(F.instr(line, '"') == 0, F.lit(True)).otherwise(line.rlike(WELL_FORMED_LINE))
+    pattern, _ = _grammar(escape)
+    return F.when(F.instr(line, '"') == 0, F.lit(True)).otherwise(line.rlike(pattern))
 
 
-def csv_fields(line: Column) -> Column:
+def csv_fields(line: Column, escape: str = DOUBLED) -> Column:
     """All fields of a well-formed line, unquoted, as array<string>; null when malformed.
 
-    Empty fields are '' (never null), so empty keys group as ''.
+    Empty fields are '' (never null), so empty keys group as ''. ``escape`` chooses how a
+    quote is written inside a quoted field: doubled (the default) or after a backslash;
+    one input uses one style.
     """
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(COMMA_FIELD), 1)
+    pattern, comma_field = _grammar(escape)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(comma_field), 1)
     return (
         F.when(F.instr(line, '"') == 0, F.split(line, ",", -1))
-        .when(line.rlike(WELL_FORMED_LINE), F.transform(raw, unquote))
+        .when(line.rlike(pattern), F.transform(raw, lambda f: unquote(f, escape)))
     )
 
 

@@ -16,7 +16,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.functions.csv import csv_fields, is_blank
+from fraudlens.functions.csv import DOUBLED, csv_fields, is_blank
 from fraudlens.functions.fields import is_fraud
 from fraudlens.schema import FIELD_COUNT, FIELD_INDEX, FIELD_NAMES, HEADER_MARKER
 
@@ -30,9 +30,9 @@ REASON_HEADER = "header"
 KIND_RECORD = "record"
 
 
-def _parsed(lines: DataFrame, keep: Sequence[str], value_col: str) -> DataFrame:
+def _parsed(lines: DataFrame, keep: Sequence[str], value_col: str, escape: str = DOUBLED) -> DataFrame:
     """keep columns plus the unquoted field array (null when the line is malformed)."""
-    packed = F.struct(*[F.col(c) for c in keep], csv_fields(F.col(value_col)).alias(_FIELDS))
+    packed = F.struct(*[F.col(c) for c in keep], csv_fields(F.col(value_col), escape).alias(_FIELDS))
     return lines.select(F.inline(F.array(packed)))
 
 
@@ -45,19 +45,21 @@ def decode_records(
     fields: Iterable[str] | None = None,
     keep: Sequence[str] = (),
     value_col: str = "value",
+    escape: str = DOUBLED,
 ) -> DataFrame:
     """Keeps the records among ``lines`` and names their fields.
 
     ``fields`` picks which of the 23 named fields to return (all by default); naming only the
     ones a report needs keeps the rest out of every later stage. ``keep`` passes input
     columns through (for example line_id or file_name). Fields past the 23rd are ignored;
-    values are exact text and an empty field is ''.
+    values are exact text and an empty field is ''. ``escape`` is the input's quote escape
+    style (see ``fraudlens.functions.csv.csv_fields``).
     """
     names = list(FIELD_NAMES if fields is None else fields)
     unknown = [n for n in names if n not in FIELD_INDEX]
     if unknown:
         raise ValueError(f"unknown transaction fields: {unknown}")
-    parsed = _parsed(lines, keep, value_col)
+    parsed = _parsed(lines, keep, value_col, escape)
     return parsed.where(_is_record(F.col(_FIELDS))).select(
         *[F.col(c) for c in keep],
         *[F.col(_FIELDS)[FIELD_INDEX[n]].alias(n) for n in names],
@@ -80,6 +82,7 @@ def classify_lines(
     fields: Iterable[str] = (),
     keep: Sequence[str] = (),
     value_col: str = "value",
+    escape: str = DOUBLED,
 ) -> DataFrame:
     """Every line with its ``kind``: 'record', 'blank', 'bad_quote', 'too_few_fields' or 'header'.
 
@@ -87,7 +90,7 @@ def classify_lines(
     """
     names = list(fields)
     carry = list(keep) if value_col in keep else [*keep, value_col]
-    parsed = _parsed(lines, carry, value_col)
+    parsed = _parsed(lines, carry, value_col, escape)
     kind = line_kind(F.col(value_col), F.col(_FIELDS))
     out = parsed.select(
         *[F.col(c) for c in keep],

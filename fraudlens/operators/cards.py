@@ -61,13 +61,14 @@ def card_velocity_bursts(records: DataFrame, window_seconds: int = 600, min_tran
         .select("cc_num", epoch_seconds(F.col("ts")).alias("t"), "fraud")
     )
     day = F.floor(F.col("t") / SECONDS_PER_DAY)
-    own = txns.select("cc_num", day.alias("day"), "t", "fraud", F.lit(True).alias("starts"))
-    # Transactions early in a day also serve the previous day's slice as look-ahead only.
-    lookahead = txns.where(F.col("t") - day * SECONDS_PER_DAY <= window_seconds).select(
-        "cc_num", (day - 1).alias("day"), "t", "fraud", F.lit(False).alias("starts")
-    )
+    own = F.struct(day.alias("day"), F.lit(True).alias("starts"))
+    # Transactions early in a day also serve the previous day's slice, as look-ahead only.
+    ahead = F.struct((day - 1).alias("day"), F.lit(False).alias("starts"))
+    early = F.col("t") - day * SECONDS_PER_DAY <= window_seconds
+    slices = F.when(early, F.array(own, ahead)).otherwise(F.array(own))
+    sliced = txns.select("cc_num", "t", "fraud", F.inline(slices))
     w = Window.partitionBy("cc_num", "day").orderBy("t").rangeBetween(0, window_seconds)
-    counted = own.unionByName(lookahead).withColumn("_in_window", F.count(F.lit(1)).over(w))
+    counted = sliced.withColumn("_in_window", F.count(F.lit(1)).over(w))
     starts = counted.where(F.col("starts") & (F.col("_in_window") >= min_transactions))
     return starts.groupBy("cc_num").agg(
         F.count(F.lit(1)).alias("bursts"),

@@ -36,8 +36,13 @@ def _parsed(lines: DataFrame, keep: Sequence[str], value_col: str, escape: str =
     return lines.select(F.inline(F.array(packed)))
 
 
+def _field(fields: Column, i: int) -> Column:
+    # get() is null past the end instead of an error, whatever order the optimizer picks.
+    return F.get(fields, i)
+
+
 def _is_record(fields: Column) -> Column:
-    return (F.size(fields) >= FIELD_COUNT) & (fields[1] != F.lit(HEADER_MARKER))
+    return (F.size(fields) >= FIELD_COUNT) & (_field(fields, 1) != F.lit(HEADER_MARKER))
 
 
 def decode_records(
@@ -62,7 +67,7 @@ def decode_records(
     parsed = _parsed(lines, keep, value_col, escape)
     return parsed.where(_is_record(F.col(_FIELDS))).select(
         *[F.col(c) for c in keep],
-        *[F.col(_FIELDS)[FIELD_INDEX[n]].alias(n) for n in names],
+        *[_field(F.col(_FIELDS), FIELD_INDEX[n]).alias(n) for n in names],
     )
 
 
@@ -72,7 +77,7 @@ def line_kind(value: Column, fields: Column) -> Column:
         F.when(is_blank(value), F.lit(REASON_BLANK))
         .when(fields.isNull(), F.lit(REASON_BAD_QUOTE))
         .when(F.size(fields) < FIELD_COUNT, F.lit(REASON_TOO_FEW_FIELDS))
-        .when(fields[1] == F.lit(HEADER_MARKER), F.lit(REASON_HEADER))
+        .when(_field(fields, 1) == F.lit(HEADER_MARKER), F.lit(REASON_HEADER))
         .otherwise(F.lit(KIND_RECORD))
     )
 
@@ -95,7 +100,7 @@ def classify_lines(
     out = parsed.select(
         *[F.col(c) for c in keep],
         kind.alias("kind"),
-        *[F.col(_FIELDS)[FIELD_INDEX[n]].alias(n) for n in names],
+        *[_field(F.col(_FIELDS), FIELD_INDEX[n]).alias(n) for n in names],
     )
     if names:
         rec = F.col("kind") == F.lit(KIND_RECORD)

@@ -121,6 +121,36 @@ def quarantine_lines(lines: DataFrame, keep: Sequence[str] = ("line_id", "file_n
     )
 
 
+def drop_malformed_lines(
+    lines: DataFrame, on_error: str = "drop", value_col: str = "value", escape: str = DOUBLED
+) -> DataFrame:
+    """Keeps lines that are well-formed with at least 23 fields (headers included).
+
+    With ``on_error="fail"`` the job instead fails on the first malformed line, naming it.
+    """
+    fields = csv_fields(F.col(value_col), escape)
+    ok = F.coalesce(F.size(fields) >= FIELD_COUNT, F.lit(False))
+    if on_error == "fail":
+        return lines.where(
+            F.when(ok, F.lit(True)).otherwise(
+                F.raise_error(F.concat(F.lit("malformed transaction line: "), F.coalesce(F.col(value_col), F.lit(""))))
+            )
+        )
+    if on_error != "drop":
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    return lines.where(ok)
+
+
+def drop_header_rows(records: DataFrame, time_field: str = "trans_date_trans_time") -> DataFrame:
+    """Removes header rows by value: field 1 equal to 'trans_date_trans_time'."""
+    return records.where(~F.col(time_field).eqNullSafe(F.lit(HEADER_MARKER)))
+
+
+def project_category(records: DataFrame) -> DataFrame:
+    """The category of each record, '' when empty."""
+    return records.select(F.coalesce(F.col("category"), F.lit("")).alias("category"))
+
+
 def fraud_only(records: DataFrame, flag: str = "is_fraud") -> DataFrame:
     """Records labelled as fraud: the flag is exactly '1'."""
     return records.where(is_fraud(flag))

@@ -76,3 +76,18 @@ def test_real_line_table_records_and_rejects_partition_the_lines(spark, odd_dir)
     n_records = decode_records(lines, ["is_fraud"]).count()
     n_rejects = quarantine_lines(lines).count()
     assert n_records + n_rejects == n_lines
+
+
+def test_drop_malformed_lines_keeps_headers_and_can_fail(spark):
+    import pytest
+
+    from fraudlens.operators.records import drop_header_rows, drop_malformed_lines, project_category
+
+    values = [line(), HEADER, "", line(merchant='"open')]
+    df = _lines(spark, values)
+    assert [r.line_id for r in drop_malformed_lines(df).orderBy("line_id").collect()] == [0, 1]
+    with pytest.raises(Exception):
+        drop_malformed_lines(df, on_error="fail").collect()
+    recs = decode_records(df, ["trans_date_trans_time", "category"])
+    assert drop_header_rows(recs).count() == 1
+    assert [r.category for r in project_category(recs).collect()] == ["misc_net"]

@@ -195,3 +195,21 @@ def test_landing_is_exactly_once_across_restarts(spark, tmp_dir):
     landed = spark.read.parquet(out)
     assert landed.count() == 6
     assert landed.where(F.col("value").isNull()).count() == 6
+
+
+def test_console_sink_runs_on_an_interval(spark, landing):
+    folder, _ = landing
+    q = st.start_console(st.category_totals(file_lines(spark, folder)), interval="1 second")
+    try:
+        q.processAllAvailable()
+        assert q.isActive
+        assert sum(p["numInputRows"] for p in q.recentProgress) == 6
+    finally:
+        q.stop()
+
+
+def test_socket_source_declares_a_line_stream(spark):
+    from fraudlens.streaming.sources import socket_lines
+
+    df = socket_lines(spark, "localhost", 9)
+    assert df.isStreaming and df.columns == ["value"]

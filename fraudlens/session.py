@@ -32,6 +32,22 @@ def build_session(master: str | None = None, app_name: str = "fraudlens", shuffl
     return builder.getOrCreate()
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keeps streaming state in RocksDB (off-heap, spills to local disk) unless a store is set.
+
+    Running totals keep one state row per key for ever and stream de-duplication one per
+    transaction number, so state outgrows executor memory on long-running jobs. Takes effect
+    for queries whose checkpoint is new.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_STATE_STORE)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session; set to a private folder only in local mode."""
     sc = spark.sparkContext

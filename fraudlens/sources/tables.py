@@ -34,8 +34,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     untouched (no shuffle); only an input of one or two big row groups is dealt
     round-robin over all cores before decoding.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the input as it is
+        return df
+    if splits * 2 <= target:
         return df.repartition(target)
     return df
 

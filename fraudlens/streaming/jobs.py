@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.operators.records import decode_records, with_message_records_sql, with_records_sql
 from fraudlens.schema import LINE_TABLE_SCHEMA, MESSAGE_SCHEMA
-from fraudlens.session import scratch_path
+from fraudlens.session import scratch_path, use_rocksdb_state
 from fraudlens.sinks.documents import DocumentStore
 from fraudlens.sources.tables import LINES, MESSAGES, table_path
 from fraudlens.streaming import totals as st
@@ -210,6 +210,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--option", action="append", default=[], help="document store option key=value")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"fraudlens-{args.job}").getOrCreate()
+    use_rocksdb_state(spark)
     if args.job.startswith("socket"):
         lines = socket_lines(spark, args.host, args.port)
     else:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fraudlens.schema import FRAUD_FLAG, HEADER_MARKER
+from fraudlens.schema import FRAUD_FLAG
 
 # Layout rules for typed conversion (no trimming).
 INTEGER_TEXT = "^-?[0-9]+\\z"  # optional '-', digits
@@ -33,10 +33,6 @@ def is_fraud(flag: str | Column = "is_fraud") -> Column:
     return F.coalesce(col_of(flag) == F.lit(FRAUD_FLAG), F.lit(False))
 
 
-def is_header_field(time_field: str | Column = "trans_date_trans_time") -> Column:
-    return col_of(time_field) == F.lit(HEADER_MARKER)
-
-
 def month_text(time_field: str | Column = "trans_date_trans_time") -> Column:
     """First seven characters of the time text, unvalidated; null when it is shorter."""
     t = col_of(time_field)
@@ -67,6 +63,7 @@ def to_amount(text: str | Column) -> Column:
 
 
 def to_amount_double(text: str | Column) -> Column:
+    """double under the amount layout rule; else null."""
     t = col_of(text)
     return F.when(t.rlike(AMOUNT_TEXT), t.try_cast("double"))
 
@@ -92,11 +89,6 @@ def to_date(text: str | Column) -> Column:
     return F.when(t.rlike(DATE_TEXT), t.try_cast("date"))
 
 
-def to_flag(text: str | Column) -> Column:
-    """Boolean fraud label: true exactly for '1', false otherwise (never null)."""
-    return is_fraud(text)
-
-
 def epoch_seconds(ts: Column) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a zone-free timestamp (no daylight-saving shifts)."""
     return (

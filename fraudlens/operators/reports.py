@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.fields import (
-    AMOUNT_TEXT,
     DECIMAL_TEXT,
     MONTH_PREFIX_TEXT,
     TIMESTAMP_TEXT,
@@ -250,8 +249,3 @@ def file_line_summary(classified: DataFrame) -> DataFrame:
             "fraud_records",
         )
     )
-
-
-def amount_double(col: str = "amt") -> Column:
-    c = F.col(col)
-    return F.when(c.rlike(AMOUNT_TEXT), c.try_cast("double"))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.functions.fields import is_fraud
-from fraudlens.operators.reports import amount_double, fraud_count_by
+from fraudlens.functions.fields import is_fraud, to_amount_double
+from fraudlens.operators.reports import fraud_count_by
 
 # Relative standard deviation of the distinct-count sketch: 1% (16k registers per key).
 DISTINCT_RSD = 0.01
@@ -34,7 +34,7 @@ def approx_fraud_amount_quantiles(records: DataFrame, accuracy: int = QUANTILE_A
     q = F.percentile_approx("amt", [0.5, 0.95], accuracy)
     return (
         records.where(is_fraud())
-        .select("category", amount_double("amt").alias("amt"))
+        .select("category", to_amount_double("amt").alias("amt"))
         .where(F.col("amt").isNotNull())
         .groupBy("category")
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))

@@ -91,3 +91,14 @@ def test_drop_malformed_lines_keeps_headers_and_can_fail(spark):
     recs = decode_records(df, ["trans_date_trans_time", "category"])
     assert drop_header_rows(recs).count() == 1
     assert [r.category for r in project_category(recs).collect()] == ["misc_net"]
+
+
+def test_grammar_check_on_single_lines(spark):
+    from pyspark.sql import functions as F
+
+    from fraudlens.functions.csv import is_well_formed
+
+    cases = {'a,"b,c",d': True, 'a,"b""c"': True, 'a,b"c': False, '"a': False, 'a,"b"c': False, "": True}
+    df = spark.createDataFrame([(k,) for k in cases], "value string")
+    got = {r.value: r.ok for r in df.select("value", is_well_formed(F.col("value")).alias("ok")).collect()}
+    assert got == cases

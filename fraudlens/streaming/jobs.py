@@ -222,7 +222,8 @@ def main(argv: list[str] | None = None) -> int:
             args.documents_format, args.database, args.documents_path, dict(kv.split("=", 1) for kv in args.option)
         )
         totals = st.category_totals(lines).withColumnRenamed("fraud_count", "count")
-        q = st.start_change_log(totals, st.document_change_log_writer(store, args.collection), args.checkpoint)
+        writer = st.document_change_log_writer(store, args.collection, st.run_id_for(args.checkpoint))
+        q = st.start_change_log(totals, writer, args.checkpoint)
     else:
         totals = st.category_totals(lines) if "category" in args.job else st.month_city_key_totals(lines)
         q = st.start_console(totals, args.interval, checkpoint=args.checkpoint)

@@ -18,6 +18,7 @@ A checkpoint location keeps offsets and totals, so a restart continues the total
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,7 @@ from fraudlens.operators.counts import (
     fraud_by_month_city,
 )
 from fraudlens.operators.records import decode_records
+from fraudlens.sinks.documents import FILE_FORMATS, DocumentStore
 
 DEFAULT_INTERVAL = "1 second"
 
@@ -106,15 +108,41 @@ def change_log_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, i
     return write
 
 
-def document_change_log_writer(store, collection: str) -> Callable[[DataFrame, int], None]:
-    """A micro-batch writer that inserts changed totals as documents of a collection.
+def run_id_for(checkpoint: str) -> str:
+    """A run id that stays the same across restarts from one checkpoint and changes with it."""
+    return hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
-    Each document carries ``batch_id``; with a document database the connector replaces
-    documents on the id fields (batch_id and the keys), so a replayed batch adds nothing.
+
+def document_change_log_writer(
+    store: DocumentStore, collection: str, run_id: str, keys: tuple[str, ...] = ("category",)
+) -> Callable[[DataFrame, int], None]:
+    """A micro-batch writer that inserts changed totals as documents, idempotently per batch.
+
+    Every document carries ``run_id`` and ``batch_id``. File stores give each (run, batch)
+    its own folder, overwritten on replay; a document database replaces documents matched
+    on run_id, batch_id and the keys, so a replayed batch adds nothing. Errors propagate
+    and fail the query.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), collection, "append")
+        docs = batch.withColumn("run_id", F.lit(run_id)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if store.format in FILE_FORMATS:
+            docs.write.mode("overwrite").format(store.format).options(**store.options).save(
+                f"{store.collection_path(collection)}/run={run_id}/batch={batch_id}"
+            )
+            return
+        replace = DocumentStore(
+            store.format,
+            store.database,
+            store.path,
+            {
+                "operationType": "replace",
+                "upsertDocument": "true",
+                "idFieldList": ",".join(["run_id", "batch_id", *keys]),
+                **store.options,
+            },
+        )
+        replace.write(docs, collection, "append")
 
     return write
 

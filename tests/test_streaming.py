@@ -213,3 +213,20 @@ def test_socket_source_declares_a_line_stream(spark):
 
     df = socket_lines(spark, "localhost", 9)
     assert df.isStreaming and df.columns == ["value"]
+
+
+def test_document_change_log_is_idempotent_per_run_and_batch(spark, tmp_dir, landing):
+    from fraudlens.sinks.documents import DocumentStore
+
+    folder, _ = landing
+    store = DocumentStore(format="json", path=os.path.join(tmp_dir, "docs"))
+    ck = os.path.join(tmp_dir, "ck")
+    writer = st.document_change_log_writer(store, "fraud_category_counts_stream", st.run_id_for(ck))
+    totals = st.category_totals(file_lines(spark, folder, 1)).withColumnRenamed("fraud_count", "count")
+    st.run_until_done(st.start_change_log(totals, writer, ck, available_now=True), 300)
+    batch = spark.createDataFrame([("a", 2), ("b", 1)], "category string, count long")
+    writer(batch, 0)  # a replay of the first micro-batch
+    docs = store.read(spark, "fraud_category_counts_stream", "category string, count long, run_id string, batch_id long")
+    got = sorted((r.batch_id, r.category, r["count"]) for r in docs.collect())
+    assert got == [(0, "a", 2), (0, "b", 1), (2, "a", 3)]
+    assert {r.run_id for r in docs.collect()} == {st.run_id_for(ck)}

@@ -56,7 +56,7 @@ def fraud_count_by(records: DataFrame, *keys: str) -> DataFrame:
 def fraud_by_hour_of_day(records: DataFrame) -> DataFrame:
     """[hour, records, fraud_count] for records whose time is laid out 'yyyy-MM-dd HH:mm:ss'."""
     t = F.col("trans_date_trans_time")
-    hour = F.substring(t, 12, 2).cast("int")
+    hour = F.substring(t, 12, 2).try_cast("int")
     return (
         records.where(t.rlike(TIMESTAMP_TEXT))
         .select(hour.alias("hour"), "is_fraud")
@@ -77,7 +77,7 @@ def fraud_by_month(records: DataFrame) -> DataFrame:
 
 
 def _previous_month(month: Column) -> Column:
-    index = F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int") - 2
+    index = F.substring(month, 1, 4).try_cast("int") * 12 + F.substring(month, 6, 2).try_cast("int") - 2
     year = F.floor(index / 12).cast("int")
     mon = (index - year * 12 + 1).cast("int")
     return F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"), F.lpad(mon.cast("string"), 2, "0"))

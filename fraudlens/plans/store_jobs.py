@@ -147,7 +147,11 @@ FROM b FULL OUTER JOIN s ON b.category = s.category"""
 # Message topic.
 
 def decode_message_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_values(message_table(spark, data_dir, ["partition", "offset", "value"]), keep=["partition", "offset"])
+    """One text line per record with a value; copies of a record (same topic, partition and
+    offset) stored twice in the table give one row."""
+    msgs = message_table(spark, data_dir, ["topic", "partition", "offset", "value"])
+    records = msgs.dropDuplicates(["topic", "partition", "offset"])
+    return decode_values(records, keep=["partition", "offset"])
 
 
 DECODE_MESSAGE_VALUES_SQL = (
@@ -155,6 +159,29 @@ DECODE_MESSAGE_VALUES_SQL = (
 )
 
 
+def queue_resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: records, distinct (key, value) payloads and re-sent copies.
+
+    A producer that restarts re-sends lines it had already published; they land at later
+    offsets with the same key and value. Payloads are first counted per (partition,
+    key, value), so a partition is never gathered whole in one task.
+    """
+    msgs = message_table(spark, data_dir, ["topic", "partition", "key", "value"])
+    per_payload = msgs.groupBy("topic", "partition", "key", "value").agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        per_payload.groupBy("topic", "partition")
+        .agg(F.sum("_n").alias("records"), F.count(F.lit(1)).alias("distinct_payloads"))
+        .withColumn("resent_copies", F.col("records") - F.col("distinct_payloads"))
+    )
+
+
+QUEUE_RESEND_REPORT_SQL = (
+    "SELECT topic, partition, sum(n) AS records, count(*) AS distinct_payloads, "
+    "sum(n) - count(*) AS resent_copies FROM (SELECT topic, partition, key, value, count(*) AS n "
+    "FROM txn_messages GROUP BY ALL) GROUP BY topic, partition"
+)
+
+
 def line_messages(lines: DataFrame) -> DataFrame:
     """Messages of numbered lines: key is the 0-based line number as text, value the line bytes.
 

@@ -69,6 +69,7 @@ CASES = {
     ),
     "decode_message_values": (store_jobs.decode_message_values, store_jobs.DECODE_MESSAGE_VALUES_SQL),
     "publish_transaction_lines": (store_jobs.publish_transaction_lines, store_jobs.PUBLISH_TRANSACTION_LINES_SQL),
+    "queue_resend_report": (store_jobs.queue_resend_report, store_jobs.QUEUE_RESEND_REPORT_SQL),
     "socket_category_running_totals": (
         stream_jobs.socket_category_running_totals,
         stream_jobs.SOCKET_CATEGORY_RUNNING_TOTALS_SQL,

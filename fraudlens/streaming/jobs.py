@@ -8,6 +8,7 @@ Production jobs read a socket, a message topic or a landing folder and run until
     python -m fraudlens.streaming.jobs queue-month-city --servers S --topics T --group-id G
     python -m fraudlens.streaming.jobs queue-category-change-log --servers S --topics T \\
         --group-id G --checkpoint C --documents-format mongodb --option connection.uri=...
+    python -m fraudlens.streaming.jobs queue-month-city-change-log ... (same options)
 
 The ``job(spark, data_dir)`` functions run the same streaming plans over the tables of a
 data folder read as file streams (the line table standing in for a socket, the message
@@ -32,6 +33,7 @@ from fraudlens.streaming import windows
 from fraudlens.streaming.sources import file_lines, queue_lines, queue_records, socket_lines, table_stream
 
 CHANGE_LOG_COLLECTION = "fraud_category_counts_stream"
+MONTH_CITY_CHANGE_LOG_COLLECTION = "fraud_date_city_counts_stream"
 STREAM_TIMEOUT_SECONDS = 1800.0
 
 
@@ -193,6 +195,7 @@ def main(argv: list[str] | None = None) -> int:
             "queue-category",
             "queue-month-city",
             "queue-category-change-log",
+            "queue-month-city-change-log",
         ],
     )
     parser.add_argument("--host", default="localhost")
@@ -206,9 +209,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--documents-format", default="mongodb")
     parser.add_argument("--documents-path")
     parser.add_argument("--database")
-    parser.add_argument("--collection", default=CHANGE_LOG_COLLECTION)
+    parser.add_argument("--collection", help=f"change-log collection (category default: {CHANGE_LOG_COLLECTION})")
     parser.add_argument("--option", action="append", default=[], help="document store option key=value")
     args = parser.parse_args(argv)
+    if args.job.endswith("change-log") and not args.checkpoint:
+        parser.error("a change log needs --checkpoint")
+    if args.job.startswith("queue") and not (args.servers and args.topics):
+        parser.error("queue jobs need --servers and --topics")
     spark = SparkSession.builder.appName(f"fraudlens-{args.job}").getOrCreate()
     use_rocksdb_state(spark)
     if args.job.startswith("socket"):
@@ -216,13 +223,17 @@ def main(argv: list[str] | None = None) -> int:
     else:
         lines = queue_lines(queue_records(spark, args.servers, args.topics, args.group_id, args.starting_offsets))
     if args.job.endswith("change-log"):
-        if not args.checkpoint:
-            parser.error("a change log needs --checkpoint")
         store = DocumentStore(
             args.documents_format, args.database, args.documents_path, dict(kv.split("=", 1) for kv in args.option)
         )
-        totals = st.category_totals(lines).withColumnRenamed("fraud_count", "count")
-        writer = st.document_change_log_writer(store, args.collection, st.run_id_for(args.checkpoint))
+        if "category" in args.job:
+            totals, keys = st.category_totals(lines), ("category",)
+            collection = args.collection or CHANGE_LOG_COLLECTION
+        else:
+            totals, keys = st.month_city_totals(lines), ("month", "city")
+            collection = args.collection or MONTH_CITY_CHANGE_LOG_COLLECTION
+        totals = totals.withColumnRenamed("fraud_count", "count")
+        writer = st.document_change_log_writer(store, collection, st.run_id_for(args.checkpoint), keys)
         q = st.start_change_log(totals, writer, args.checkpoint)
     else:
         totals = st.category_totals(lines) if "category" in args.job else st.month_city_key_totals(lines)

@@ -230,3 +230,10 @@ def test_document_change_log_is_idempotent_per_run_and_batch(spark, tmp_dir, lan
     got = sorted((r.batch_id, r.category, r["count"]) for r in docs.collect())
     assert got == [(0, "a", 2), (0, "b", 1), (2, "a", 3)]
     assert {r.run_id for r in docs.collect()} == {st.run_id_for(ck)}
+
+
+def test_change_log_command_needs_a_checkpoint():
+    from fraudlens.streaming.jobs import main
+
+    with pytest.raises(SystemExit):
+        main(["queue-month-city-change-log", "--servers", "b:9092", "--topics", "t"])

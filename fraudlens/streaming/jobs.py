@@ -39,14 +39,21 @@ STREAM_TIMEOUT_SECONDS = 1800.0
 
 # Streams over the tables of a data folder.
 
+def _spread_single_file(spark: SparkSession, stream: DataFrame) -> DataFrame:
+    # A one-file table is a single split in every micro-batch; deal its rows over the cores
+    # so decoding is not one task. Folders of many files need no such step.
+    return stream.repartition(spark.sparkContext.defaultParallelism)
+
+
 def line_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line table's text lines as a stream (column ``value``)."""
-    return table_stream(spark, table_path(data_dir, LINES), LINE_TABLE_SCHEMA).select("value")
+    lines = table_stream(spark, table_path(data_dir, LINES), LINE_TABLE_SCHEMA).select("value")
+    return _spread_single_file(spark, lines)
 
 
 def message_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message table as a stream of queue records."""
-    return table_stream(spark, table_path(data_dir, MESSAGES), MESSAGE_SCHEMA)
+    return _spread_single_file(spark, table_stream(spark, table_path(data_dir, MESSAGES), MESSAGE_SCHEMA))
 
 
 def _final_snapshot(spark: SparkSession, totals: DataFrame, purpose: str) -> DataFrame:
@@ -204,6 +211,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--topics")
     parser.add_argument("--group-id")
     parser.add_argument("--starting-offsets", default="latest")
+    parser.add_argument("--min-partitions", type=int, help="split topic partitions over at least this many tasks")
     parser.add_argument("--checkpoint")
     parser.add_argument("--interval", default=st.DEFAULT_INTERVAL)
     parser.add_argument("--documents-format", default="mongodb")
@@ -221,7 +229,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job.startswith("socket"):
         lines = socket_lines(spark, args.host, args.port)
     else:
-        lines = queue_lines(queue_records(spark, args.servers, args.topics, args.group_id, args.starting_offsets))
+        records = queue_records(
+            spark, args.servers, args.topics, args.group_id, args.starting_offsets, min_partitions=args.min_partitions
+        )
+        lines = queue_lines(records)
     if args.job.endswith("change-log"):
         store = DocumentStore(
             args.documents_format, args.database, args.documents_path, dict(kv.split("=", 1) for kv in args.option)

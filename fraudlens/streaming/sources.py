@@ -30,14 +30,21 @@ def queue_records(
     group_id: str | None = None,
     starting_offsets: str = "latest",
     options: dict[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """A stream of message-queue records from comma-separated ``topics``."""
+    """A stream of message-queue records from comma-separated ``topics``.
+
+    ``min_partitions`` splits large topic partitions over more tasks per micro-batch, so
+    a hot queue partition does not make one task decode a third of the lines.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topics)
         .option("startingOffsets", starting_offsets)
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     if group_id:
         reader = reader.option("kafka.group.id", group_id)
     return reader.options(**(options or {})).load()

@@ -41,6 +41,20 @@ def normalize_key(col: Column) -> Column:
     return _normalize_key_udf()(col)
 
 
+# Keys made only of ASCII characters are already in NFC form; for them trimming and
+# lower-casing stay in the JVM. The trimmed set is what Python's str.strip() removes
+# among ASCII characters: tab, line feed, vertical tab, form feed, carriage return,
+# the four information separators (0x1C-0x1F) and space.
+ASCII_ONLY = "^[\\x00-\\x7F]*\\z"
+ASCII_WHITE_SPACE = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F ]"
+
+
+def normalize_ascii_key(col: Column) -> Column:
+    """``normalize_text`` for ASCII-only text, as built-in expressions."""
+    trimmed = F.regexp_replace(col, f"^{ASCII_WHITE_SPACE}+|{ASCII_WHITE_SPACE}+\\z", "")
+    return F.lower(trimmed)
+
+
 def _count_then_normalize(records: DataFrame, exact_keys: list[Column], key: str, other_keys: list[str]) -> DataFrame:
     exact = (
         records.where(is_fraud())
@@ -49,11 +63,10 @@ def _count_then_normalize(records: DataFrame, exact_keys: list[Column], key: str
         .groupBy(*other_keys, key)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    return (
-        exact.select(*other_keys, normalize_key(F.col(key)).alias(key), "_n")
-        .groupBy(*other_keys, key)
-        .agg(F.sum("_n").alias("fraud_count"))
-    )
+    ascii_only = F.col(key).rlike(ASCII_ONLY)
+    plain = exact.where(ascii_only).select(*other_keys, normalize_ascii_key(F.col(key)).alias(key), "_n")
+    other = exact.where(~ascii_only).select(*other_keys, normalize_key(F.col(key)).alias(key), "_n")
+    return plain.unionByName(other).groupBy(*other_keys, key).agg(F.sum("_n").alias("fraud_count"))
 
 
 def fraud_by_category_normalized(records: DataFrame) -> DataFrame:

@@ -103,3 +103,12 @@ def test_sketches_within_their_bounds(spark, sf001):
     top = sketches.approx_top_fraud_cities(recs, 20).collect()
     assert len(top) <= 20
     recs.unpersist()
+
+
+def test_ascii_path_matches_python_normalization(spark):
+    from fraudlens.operators.normalized import normalize_ascii_key
+
+    samples = ["  Misc_Net\t", "\x1cgas\x1f", "GROCERY", "", "a b", "\x0bX\x0c"]
+    df = spark.createDataFrame([(s,) for s in samples], "k string")
+    got = [r.n for r in df.select(normalize_ascii_key(F.col("k")).alias("n")).collect()]
+    assert got == [normalize_text(s) for s in samples]

@@ -218,14 +218,24 @@ def cards_with_repeated_fraud(records: DataFrame, minimum: int = 2) -> DataFrame
 def duplicate_transactions(records: DataFrame, value_col: str = "value") -> DataFrame:
     """[trans_num, copies, distinct_lines] for trans_num found in two or more records.
 
-    Copies are summed per (trans_num, line text) first, so a trans_num repeated in a third
-    of all records is pre-summed per distinct text before the per-trans_num shuffle.
+    Only the transaction numbers cross the first shuffle (counted with partial
+    aggregation); line texts are compared only for the numbers that repeat, found by a
+    semi join that adaptive execution broadcasts when the repeated set is small. Texts are
+    then pre-summed per (trans_num, text), so even a trans_num repeated in a third of all
+    records is spread over many tasks by its texts.
     """
-    per_text = records.groupBy("trans_num", value_col).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = (
+        records.groupBy("trans_num")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") >= 2)
+        .select("trans_num")
+    )
     return (
-        per_text.groupBy("trans_num")
+        records.join(repeated, "trans_num", "left_semi")
+        .groupBy("trans_num", value_col)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("trans_num")
         .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("distinct_lines"))
-        .where(F.col("copies") >= 2)
     )
 
 

@@ -156,6 +156,20 @@ def fraud_only(records: DataFrame, flag: str = "is_fraud") -> DataFrame:
     return records.where(is_fraud(flag))
 
 
+def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key: rows sharing ``keys`` are copies of one record and appear once.
+
+    Only the keys cross a shuffle to find which repeat; rows whose key is unique pass
+    through without moving, and only the repeated ones are de-duplicated. When nothing
+    repeats (the usual case) adaptive execution broadcasts the empty set of repeats.
+    """
+    keys = list(keys)
+    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*keys)
+    singles = df.join(repeated, keys, "left_anti")
+    copies = df.join(repeated, keys, "left_semi").dropDuplicates(keys)
+    return singles.unionByName(copies)
+
+
 def decode_message_values(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Message-queue records to text lines: the value bytes as UTF-8 text, null values dropped."""
     return records.where(F.col("value").isNotNull()).select(*keep, F.col("value").cast("string").alias("value"))

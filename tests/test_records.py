@@ -102,3 +102,12 @@ def test_grammar_check_on_single_lines(spark):
     df = spark.createDataFrame([(k,) for k in cases], "value string")
     got = {r.value: r.ok for r in df.select("value", is_well_formed(F.col("value")).alias("ok")).collect()}
     assert got == cases
+
+
+def test_drop_copies_keeps_one_row_per_key(spark):
+    from fraudlens.operators.records import drop_copies
+
+    rows = [("t", 0, 1, "a"), ("t", 0, 1, "a"), ("t", 0, 2, "b"), ("t", 1, 1, "c"), ("t", 1, 1, "c")]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, value string")
+    got = sorted(tuple(r) for r in drop_copies(df, ["topic", "partition", "offset"]).collect())
+    assert got == [("t", 0, 1, "a"), ("t", 0, 2, "b"), ("t", 1, 1, "c")]

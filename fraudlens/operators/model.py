@@ -77,6 +77,13 @@ def train_classifier(labelled: DataFrame, **params) -> PipelineModel:
     return classifier_pipeline(**params).fit(data)
 
 
+def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
+    """(feature, importance) pairs of the fitted trees, in feature order."""
+    names = [*NUMERIC_FEATURES, *[f"{c}_idx" for c in CATEGORICAL_FEATURES]]
+    weights = model.stages[-1].featureImportances.toArray()
+    return [(n, float(w)) for n, w in zip(names, weights)]
+
+
 def score(model: PipelineModel, typed: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """[keep..., fraud_score]: the model's fraud probability in [0, 1]."""
     scored = model.transform(transaction_features(typed))

@@ -36,7 +36,8 @@ def fraud_classifier_training(spark: SparkSession, data_dir: str, model_path: st
     Labels are the history's, corrected by newer line records of the same trans_num (a
     fraud confirmed after loading). Rows whose trans_num is held out (last hex digit 'f')
     are kept for evaluation. The fitted model is saved at ``model_path``. Returns
-    [metric, value]: row counts and areas under the ROC curve on training and held-out rows.
+    [metric, value]: row counts, areas under the ROC curve on training and held-out rows, and
+    the importance of each feature (``importance:<feature>``).
     """
     hist = history_table(spark, data_dir)
     lines = decode_records(line_table(spark, data_dir, ["value"]), ["trans_num", "is_fraud"])
@@ -59,6 +60,7 @@ def fraud_classifier_training(spark: SparkSession, data_dir: str, model_path: st
         ("held_out_rows", float(test_scored.count())),
         ("training_auc", model.area_under_roc(train_scored)),
         ("held_out_auc", model.area_under_roc(test_scored)),
+        *[(f"importance:{name}", weight) for name, weight in model.feature_importances(fitted)],
     ]
     return spark.createDataFrame(metrics, "metric string, value double")
 

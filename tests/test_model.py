@@ -64,3 +64,11 @@ def test_location_clusters_cover_every_fraud_point(spark, sf001):
     valid = valid.where(F.col("merch_long").cast("double").between(-180, 180))
     assert sum(r.fraud_count for r in rows) == valid.count() > 0
     assert all(-90 <= r.center_lat <= 90 and -180 <= r.center_long <= 180 for r in rows)
+
+
+def test_training_report_has_quality_and_importances(spark, sf001):
+    rows = {r.metric: r.value for r in model_jobs.fraud_classifier_training(spark, sf001).collect()}
+    assert rows["training_rows"] > 0 and rows["held_out_rows"] > 0
+    assert rows["held_out_auc"] >= 0.8
+    weights = [v for k, v in rows.items() if k.startswith("importance:")]
+    assert len(weights) == 9 and abs(sum(weights) - 1.0) < 1e-6

@@ -44,7 +44,9 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
         "_first_id",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
-    return lines.join(offsets, ["file_path", "block_start"]).select(
+    # One row per input split (input bytes / split size: about 800k rows, tens of MB, for
+    # 100 TB in 128 MB splits), so it is broadcast and the lines never move.
+    return lines.join(F.broadcast(offsets), ["file_path", "block_start"]).select(
         "file_path",
         (F.col("_offset") + F.col("_id") - F.col("_first_id")).alias("line_no"),
         "value",

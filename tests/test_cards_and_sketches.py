@@ -112,3 +112,26 @@ def test_ascii_path_matches_python_normalization(spark):
     df = spark.createDataFrame([(s,) for s in samples], "k string")
     got = [r.n for r in df.select(normalize_ascii_key(F.col("k")).alias("n")).collect()]
     assert got == [normalize_text(s) for s in samples]
+
+
+def test_velocity_bursts_boundaries_against_brute_force(spark):
+    base = datetime.datetime(2019, 3, 1, 0, 0, 0)
+    cases = {
+        "edge": [0, 300, 600, 601],  # the third transaction sits exactly 600 s after the first
+        "midnight": [86400 - 300, 86400 - 1, 86400 + 299],  # a burst across midnight
+        "apart": [0, 601, 1202],
+        "ties": [100, 100, 100],
+    }
+    # A busy card with a transaction every 200 s for three days.
+    cases["busy"] = list(range(0, 3 * 86400, 200))
+    txns, values = [], []
+    for cc, offsets in cases.items():
+        for i, off in enumerate(offsets):
+            t = base + datetime.timedelta(seconds=off)
+            txns.append((cc, f"{cc}-{i}", t.timestamp(), i % 2 == 0))
+            values.append(line(cc_num=cc, trans_num=f"{cc}-{i}", time=t.strftime("%Y-%m-%d %H:%M:%S"),
+                               is_fraud="1" if i % 2 == 0 else "0"))
+    got = {r.cc_num: (r.bursts, r.fraud_in_bursts) for r in card_velocity_bursts(_records(spark, values)).collect()}
+    expected = _bursts_brute_force(txns)
+    assert got == expected
+    assert "apart" not in got and got["edge"][0] == 2 and got["midnight"] == (1, 1)

@@ -96,20 +96,13 @@ def classify_lines(
     names = list(fields)
     carry = list(keep) if value_col in keep else [*keep, value_col]
     parsed = _parsed(lines, carry, value_col, escape)
-    kind = line_kind(F.col(value_col), F.col(_FIELDS))
-    out = parsed.select(
+    fields_col = F.col(_FIELDS)
+    record = F.coalesce(_is_record(fields_col), F.lit(False))
+    return parsed.select(
         *[F.col(c) for c in keep],
-        kind.alias("kind"),
-        *[_field(F.col(_FIELDS), FIELD_INDEX[n]).alias(n) for n in names],
+        line_kind(F.col(value_col), fields_col).alias("kind"),
+        *[F.when(record, _field(fields_col, FIELD_INDEX[n])).alias(n) for n in names],
     )
-    if names:
-        rec = F.col("kind") == F.lit(KIND_RECORD)
-        out = out.select(
-            *[F.col(c) for c in keep],
-            "kind",
-            *[F.when(rec, F.col(n)).alias(n) for n in names],
-        )
-    return out
 
 
 def quarantine_lines(lines: DataFrame, keep: Sequence[str] = ("line_id", "file_name", "line_no")) -> DataFrame:

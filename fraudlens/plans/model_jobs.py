@@ -8,26 +8,32 @@ from pyspark.sql import functions as F
 from fraudlens.functions.fields import DECIMAL_TEXT
 from fraudlens.operators import history, model
 from fraudlens.operators.records import decode_records, fraud_only
+from fraudlens.plans.reports import records_of
 from fraudlens.session import scratch_path
-from fraudlens.sources.tables import history_table, line_table
+from fraudlens.sources.tables import history_table
 
 
 def score_lines(lines: DataFrame) -> DataFrame:
-    """[line_id, fraud_score] for every record of ``lines`` (columns line_id, value).
+    """[line_id, fraud_score] for every record of ``lines`` (columns line_id, value)."""
+    return score_records(decode_records(lines, keep=["line_id"]))
+
+
+def score_records(records: DataFrame) -> DataFrame:
+    """[line_id, fraud_score] for every record (line_id and the 23 decoded fields).
 
     The classifier trains only on records that are not held out (trans_num not ending in
     'f'); held-out labels are never read. Scores depend only on a record's fields, so
     identical lines get identical scores.
     """
-    typed = history.typed_records(decode_records(lines, keep=["line_id"]))
+    typed = history.typed_records(records)
     training = typed.where(~model.held_out(F.col("trans_num"))).withColumnRenamed("is_fraud", "label")
     fitted = model.train_classifier(training)
     return model.score(fitted, typed.drop("is_fraud"))
 
 
 def fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores every record of the line table with a fraud probability (see ``score_lines``)."""
-    return score_lines(line_table(spark, data_dir, ["line_id", "value"]))
+    """Scores every record of the data folder with a fraud probability (see ``score_records``)."""
+    return score_records(records_of(spark, data_dir, None, keep=["line_id"]))
 
 
 def fraud_classifier_training(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -40,7 +46,7 @@ def fraud_classifier_training(spark: SparkSession, data_dir: str, model_path: st
     the importance of each feature (``importance:<feature>``).
     """
     hist = history_table(spark, data_dir)
-    lines = decode_records(line_table(spark, data_dir, ["value"]), ["trans_num", "is_fraud"])
+    lines = records_of(spark, data_dir, ["trans_num", "is_fraud"])
     corrections = history.label_corrections(hist.select("trans_num", "is_fraud"), lines).select(
         "trans_num", F.col("line_is_fraud").alias("_corrected")
     )
@@ -67,7 +73,7 @@ def fraud_classifier_training(spark: SparkSession, data_dir: str, model_path: st
 
 def fraud_location_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Geographic hot spots of fraud by merchant coordinates (k-means on the sphere)."""
-    recs = fraud_only(decode_records(line_table(spark, data_dir, ["value"]), ["merch_lat", "merch_long", "is_fraud"]))
+    recs = fraud_only(records_of(spark, data_dir, ["merch_lat", "merch_long", "is_fraud"]))
     points = recs.where(F.col("merch_lat").rlike(DECIMAL_TEXT) & F.col("merch_long").rlike(DECIMAL_TEXT)).select(
         F.col("merch_lat").cast("double").alias("lat"), F.col("merch_long").cast("double").alias("long")
     )

@@ -9,15 +9,51 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.operators import cards, counts, normalized, reports, sketches
 from fraudlens.operators.records import decode_records, with_records_sql
-from fraudlens.sources.tables import line_table
+from fraudlens.schema import FIELD_NAMES
+from fraudlens.sources.tables import RECORDS, line_table, read_table
+
+
+def records_table(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The data folder's decoded records table, when one has been written."""
+    try:
+        return read_table(spark, data_dir, RECORDS)
+    except AnalysisException:
+        return None
+
+
+RECORD_TABLE_KEEP = ("line_id", "file_name", "line_no", "value")
+
+
+def transaction_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the line table: line_id, file_name, line_no, the line text and the 23 fields.
+
+    Stored as ``<data folder>/txn_records.parquet`` (see ``write_records_table``), it is
+    what the reports read: each then scans only the columns it uses instead of decoding
+    every line again, which is the dominant cost of a report over raw lines.
+    """
+    return decode_records(line_table(spark, data_dir), keep=list(RECORD_TABLE_KEEP))
+
+
+def write_records_table(spark: SparkSession, data_dir: str, output_path: str, mode: str = "errorifexists") -> None:
+    """Decodes the line table once and writes the records table at ``output_path``."""
+    transaction_records(spark, data_dir).write.mode(mode).parquet(output_path)
 
 
 def records_of(spark: SparkSession, data_dir: str, fields: Sequence[str] | None, keep: Sequence[str] = ()) -> DataFrame:
-    """Decoded records of the line table with the named fields (and line-table columns ``keep``)."""
+    """Records with the named fields (and line-table columns ``keep``).
+
+    Read from the decoded records table when the data folder holds one, otherwise decoded
+    from the raw lines.
+    """
+    names = list(FIELD_NAMES if fields is None else fields)
+    stored = records_table(spark, data_dir)
+    if stored is not None:
+        return stored.select(*keep, *names)
     cols = list(dict.fromkeys([*keep, "value"]))
     return decode_records(line_table(spark, data_dir, cols), fields, keep=keep)
 

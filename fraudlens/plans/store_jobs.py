@@ -14,6 +14,7 @@ from fraudlens.operators import changelog, history
 from fraudlens.operators.counts import fraud_by_category
 from fraudlens.operators.records import decode_message_values as decode_values
 from fraudlens.operators.records import decode_records, drop_copies, with_records_sql
+from fraudlens.plans.reports import records_of
 from fraudlens.session import scratch_path
 from fraudlens.sinks.queue import QueueTarget
 from fraudlens.sinks.tables import TableStore
@@ -27,8 +28,7 @@ TOPIC = "card-transactions"
 # Typed history store.
 
 def _typed_line_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = line_table(spark, data_dir, ["line_id", "value"])
-    return history.typed_records(decode_records(lines, keep=["line_id"]))
+    return history.typed_records(records_of(spark, data_dir, None, keep=["line_id"]))
 
 
 def fraud_history_store(
@@ -41,13 +41,16 @@ def fraud_history_store(
 
 
 def typed_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = line_table(spark, data_dir, ["line_id", "value"])
-    return history.cast_rejects(decode_records(lines, history.CHECKED_FIELDS, keep=["line_id"]))
+    return history.cast_rejects(records_of(spark, data_dir, history.CHECKED_FIELDS, keep=["line_id"]))
 
 
 def upsert_history_store(spark: SparkSession, store: TableStore, lines: DataFrame) -> None:
     """Merges the records of ``lines`` (with file_name, line_no, value) into the store by trans_num."""
-    records = decode_records(lines, keep=["file_name", "line_no"])
+    upsert_history_records(spark, store, decode_records(lines, keep=["file_name", "line_no"]))
+
+
+def upsert_history_records(spark: SparkSession, store: TableStore, records: DataFrame) -> None:
+    """Merges decoded records (with file_name and line_no) into the store by trans_num."""
     incoming = history.latest_typed_by_trans_num(records, F.localtimestamp())
     store.replace(history.merge_history(store.read(spark), incoming))
 
@@ -61,12 +64,12 @@ def transaction_history_upsert(spark: SparkSession, data_dir: str, store: TableS
     if store is None:
         store = TableStore(HISTORY_TABLE, path=scratch_path(spark, "history-upsert"))
         store.write(history_table(spark, data_dir).select(*history.HISTORY_COLUMNS), "errorifexists")
-    upsert_history_store(spark, store, line_table(spark, data_dir, ["file_name", "line_no", "value"]))
+    upsert_history_records(spark, store, records_of(spark, data_dir, None, keep=["file_name", "line_no"]))
     return store.read(spark).select(*history.HISTORY_COLUMNS)
 
 
 def history_label_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = decode_records(line_table(spark, data_dir, ["value"]), ["trans_num", "is_fraud"])
+    records = records_of(spark, data_dir, ["trans_num", "is_fraud"])
     return history.label_corrections(history_table(spark, data_dir, ["trans_num", "is_fraud"]), records)
 
 
@@ -130,7 +133,7 @@ CHANGE_LOG_TOTALS_ACROSS_RESTARTS_SQL = (
 
 
 def lambda_merged_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = decode_records(line_table(spark, data_dir, ["value"]), ["category", "is_fraud"])
+    records = records_of(spark, data_dir, ["category", "is_fraud"])
     return changelog.merged_category_totals(fraud_by_category(records), change_log_table(spark, data_dir))
 
 

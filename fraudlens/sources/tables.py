@@ -16,6 +16,7 @@ LINES = "txn_lines"
 MESSAGES = "txn_messages"
 HISTORY = "txn_history"
 CHANGE_LOG = "category_count_docs"
+RECORDS = "txn_records"  # decoded records, written once by the records-table job
 
 
 def table_path(data_dir: str, name: str) -> str:

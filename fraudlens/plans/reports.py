@@ -13,8 +13,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.operators import cards, counts, normalized, reports, sketches
-from fraudlens.operators.records import decode_records, with_records_sql
+from fraudlens.operators.records import classify_lines, decode_records, quarantine_lines, with_records_sql
 from fraudlens.schema import FIELD_NAMES
+from fraudlens.session import scratch_path
 from fraudlens.sources.tables import RECORDS, line_table, read_table
 
 
@@ -304,8 +305,6 @@ SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL
 
 
 def file_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fraudlens.operators.records import classify_lines
-
     classified = classify_lines(line_table(spark, data_dir, ["file_name", "value"]), ["is_fraud"], keep=["file_name"])
     return reports.file_line_summary(classified)
 
@@ -376,9 +375,6 @@ def approx_top_fraud_cities(spark: SparkSession, data_dir: str, k: int = 20) ->
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Writes every rejected line with its reason to a quarantine folder; returns the folder read back."""
-    from fraudlens.operators.records import quarantine_lines
-    from fraudlens.session import scratch_path
-
     out = quarantine_path or scratch_path(spark, "quarantine")
     rejects = quarantine_lines(line_table(spark, data_dir))
     rejects.write.mode("errorifexists").parquet(out)

@@ -40,6 +40,9 @@ def transaction_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_records(line_table(spark, data_dir), keep=list(RECORD_TABLE_KEEP))
 
 
+TRANSACTION_RECORDS_TABLE_SQL = with_records_sql("SELECT * FROM records")
+
+
 def write_records_table(spark: SparkSession, data_dir: str, output_path: str, mode: str = "errorifexists") -> None:
     """Decodes the line table once and writes the records table at ``output_path``."""
     transaction_records(spark, data_dir).write.mode(mode).parquet(output_path)

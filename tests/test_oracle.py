@@ -18,6 +18,7 @@ CASES = {
     "month_city_key_split": (count_jobs.month_city_key_split, count_jobs.MONTH_CITY_KEY_SPLIT_SQL),
     "fraud_by_year_city": (reports.fraud_by_year_city, reports.FRAUD_BY_YEAR_CITY_SQL),
     "decode_transactions": (reports.decode_transactions, reports.DECODE_TRANSACTIONS_SQL),
+    "transaction_records": (reports.transaction_records, reports.TRANSACTION_RECORDS_TABLE_SQL),
     "quarantine_malformed_lines": (reports.quarantine_malformed_lines, reports.QUARANTINE_MALFORMED_LINES_SQL),
     "top_fraud_categories": (reports.top_fraud_categories, reports.TOP_FRAUD_CATEGORIES_SQL),
     "top_fraud_cities_in_month": (reports.top_fraud_cities_in_month, reports.TOP_FRAUD_CITIES_IN_MONTH_SQL),

@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudlens.session import checkpoint_root
+
 
 @dataclass(frozen=True)
 class TableStore:
@@ -39,5 +41,10 @@ class TableStore:
         return spark.table(self.table)
 
     def replace(self, df: DataFrame) -> None:
-        """Overwrites the table with ``df``, which may be derived from the table itself."""
+        """Overwrites the table with ``df``, which may be derived from the table itself.
+
+        ``df`` is first checkpointed to the shared checkpoint folder, which cuts its lineage
+        from the files about to be overwritten.
+        """
+        checkpoint_root(df.sparkSession)
         self.write(df.checkpoint(eager=True), mode="overwrite")

@@ -44,8 +44,14 @@ TRANSACTION_RECORDS_TABLE_SQL = with_records_sql("SELECT * FROM records")
 
 
 def write_records_table(spark: SparkSession, data_dir: str, output_path: str, mode: str = "errorifexists") -> None:
-    """Decodes the line table once and writes the records table at ``output_path``."""
-    transaction_records(spark, data_dir).write.mode(mode).parquet(output_path)
+    """Decodes the line table once and writes the records table at ``output_path``.
+
+    Each file is sorted by the time text (lines arrive mostly in time order, so the local
+    sort is cheap); row groups then cover narrow time ranges and a month filter such as
+    the top cities of one month skips the others using Parquet statistics.
+    """
+    records = transaction_records(spark, data_dir).sortWithinPartitions("trans_date_trans_time")
+    records.write.mode(mode).parquet(output_path)
 
 
 def records_of(spark: SparkSession, data_dir: str, fields: Sequence[str] | None, keep: Sequence[str] = ()) -> DataFrame:

@@ -36,7 +36,8 @@ class QueueTarget:
         if not self.servers:
             raise ValueError("broker addresses are required")
         (
-            messages.write.format(self.format)
+            messages.write.mode("append")
+            .format(self.format)
             .option("kafka.bootstrap.servers", self.servers)
             .option("topic", self.topic)
             .option("kafka.acks", "all")

@@ -60,3 +60,25 @@ def test_count_files_keep_keys_exactly(spark, tmp_dir):
     write_text(os.path.join(path, "part-00000"), ["\t3", ' a "q", b \t12', "2019-01,Washington, DC\t1"], True)
     got = sorted(tuple(r) for r in read_count_files(spark, path).collect())
     assert got == [("", 3), (' a "q", b ', 12), ("2019-01,Washington, DC", 1)]
+
+
+def test_connector_paths_run_through_a_data_source(spark):
+    # The noop data source accepts any options and discards the rows, standing in for the
+    # document-database and message-queue connectors.
+    from fraudlens.sinks.documents import DocumentStore
+    from fraudlens.streaming.totals import document_change_log_writer
+
+    batch = spark.createDataFrame([("a", 2)], "category string, count long")
+    store = DocumentStore(format="noop", database="fraud", options={"connection.uri": "placeholder"})
+    store.write(batch, "fraud_category_counts")
+    document_change_log_writer(store, "fraud_category_counts_stream", "run1")(batch, 0)
+    target = QueueTarget("card-transactions", servers="broker:9092", format="noop")
+    target.publish(line_messages(spark.createDataFrame([("f", 0, "x")], "file_name string, line_no long, value string")))
+
+
+def test_queue_target_needs_brokers(spark):
+    import pytest
+
+    msgs = line_messages(spark.createDataFrame([("f", 0, "x")], "file_name string, line_no long, value string"))
+    with pytest.raises(ValueError):
+        QueueTarget("card-transactions", format="noop").publish(msgs)

@@ -43,7 +43,11 @@ STREAM_TIMEOUT_SECONDS = 1800.0
 def _spread_single_file(spark: SparkSession, stream: DataFrame) -> DataFrame:
     # A one-file table is a single split in every micro-batch; deal its rows over the cores
     # so decoding is not one task. Folders of many files need no such step.
-    return stream.repartition(spark.sparkContext.defaultParallelism)
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:  # sessions without a local SparkContext keep the stream as it is
+        return stream
+    return stream.repartition(cores)
 
 
 def line_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,3 +26,20 @@ def test_reports_prune_to_the_columns_they_use(spark, sf001):
     plan = _plan(reports.card_amount_anomalies(spark, sf001))
     assert "ReadSchema: struct<line_id:bigint,value:string>" in plan
     assert os.path.isdir(sf001)
+
+
+JVM_ONLY = [
+    "fraud_by_category", "fraud_by_month_city", "fraud_by_year_city", "decode_transactions",
+    "top_fraud_categories", "top_fraud_cities_in_month", "top_fraud_merchants", "fraud_rate_by_category",
+    "fraud_rate_by_city", "fraud_by_state", "fraud_by_gender", "fraud_by_hour_of_day", "fraud_by_month",
+    "fraud_month_over_month_by_category", "fraud_amount_by_category", "cards_with_repeated_fraud",
+    "duplicate_transaction_report", "file_line_summary", "fraud_distance_bands", "fraud_weekday_hour_grid",
+    "fraud_counts_hourly_windows", "card_amount_anomalies", "card_velocity_bursts",
+    "approx_distinct_fraud_cards_by_category", "approx_fraud_amount_quantiles", "approx_top_fraud_cities",
+]
+
+
+def test_reports_run_without_python_evaluation(spark, sf001):
+    for name in JVM_ONLY:
+        plan = _plan(getattr(reports, name)(spark, sf001))
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, name

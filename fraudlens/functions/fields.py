@@ -33,6 +33,14 @@ def is_fraud(flag: str | Column = "is_fraud") -> Column:
     return F.coalesce(col_of(flag) == F.lit(FRAUD_FLAG), F.lit(False))
 
 
+def fraud_filter(flag: str | Column = "is_fraud") -> Column:
+    """``is_fraud`` for filters: a plain equality, so Parquet scans can apply it themselves.
+
+    A null flag compares as null, which a filter treats as false, exactly like ``is_fraud``.
+    """
+    return col_of(flag) == F.lit(FRAUD_FLAG)
+
+
 def month_text(time_field: str | Column = "trans_date_trans_time") -> Column:
     """First seven characters of the time text, unvalidated; null when it is shorter."""
     t = col_of(time_field)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.functions.fields import is_fraud, month_city_key, month_text, year_text
+from fraudlens.functions.fields import fraud_filter, month_city_key, month_text, year_text
 
 RECORD_FIELDS_CATEGORY = ("category", "is_fraud")
 RECORD_FIELDS_MONTH_CITY = ("trans_date_trans_time", "city", "is_fraud")
@@ -37,12 +37,12 @@ def with_month(records: DataFrame, on_error: str = "drop") -> DataFrame:
 
 def fraud_by_category(records: DataFrame, count_col: str = "fraud_count") -> DataFrame:
     """Number of fraud records per category; categories without fraud are absent."""
-    return records.where(is_fraud()).groupBy("category").agg(F.count(F.lit(1)).alias(count_col))
+    return records.where(fraud_filter()).groupBy("category").agg(F.count(F.lit(1)).alias(count_col))
 
 
 def fraud_by_month_city(records: DataFrame, count_col: str = "fraud_count", on_error: str = "drop") -> DataFrame:
     """Number of fraud records per (month, city); the state is ignored, so same-named cities merge."""
-    fraud = records.where(is_fraud())
+    fraud = records.where(fraud_filter())
     return with_month(fraud, on_error).groupBy("month", "city").agg(F.count(F.lit(1)).alias(count_col))
 
 
@@ -53,7 +53,7 @@ def fraud_by_year_city(records: DataFrame, count_col: str = "fraud_count") -> Da
     month-city counts summed over months sharing their year.
     """
     return (
-        records.where(is_fraud())
+        records.where(fraud_filter())
         .select(year_text("trans_date_trans_time").alias("year"), "city")
         .where(F.col("year").isNotNull())
         .groupBy("year", "city")

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.functions.fields import is_fraud, month_text
+from fraudlens.functions.fields import fraud_filter, month_text
 
 
 def normalize_text(value: str | None) -> str | None:
@@ -57,7 +57,7 @@ def normalize_ascii_key(col: Column) -> Column:
 
 def _count_then_normalize(records: DataFrame, exact_keys: list[Column], key: str, other_keys: list[str]) -> DataFrame:
     exact = (
-        records.where(is_fraud())
+        records.where(fraud_filter())
         .select(*exact_keys)
         .where(F.col(other_keys[0]).isNotNull() if other_keys else F.lit(True))
         .groupBy(*other_keys, key)

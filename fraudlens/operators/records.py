@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.csv import DOUBLED, csv_fields, is_blank
-from fraudlens.functions.fields import is_fraud
+from fraudlens.functions.fields import fraud_filter
 from fraudlens.schema import FIELD_COUNT, FIELD_INDEX, FIELD_NAMES, HEADER_MARKER
 
 _FIELDS = "__fields"
@@ -146,7 +146,7 @@ def project_category(records: DataFrame) -> DataFrame:
 
 def fraud_only(records: DataFrame, flag: str = "is_fraud") -> DataFrame:
     """Records labelled as fraud: the flag is exactly '1'."""
-    return records.where(is_fraud(flag))
+    return records.where(fraud_filter(flag))
 
 
 def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,6 +17,7 @@ from fraudlens.functions.fields import (
     MONTH_PREFIX_TEXT,
     TIMESTAMP_TEXT,
     col_of,
+    fraud_filter,
     haversine_km,
     is_fraud,
     month_text,
@@ -50,7 +51,7 @@ def fraud_and_total_by(records: DataFrame, key: str | Column, alias: str | None
 
 def fraud_count_by(records: DataFrame, *keys: str) -> DataFrame:
     """[keys..., fraud_count] over fraud records only; keys without fraud are absent."""
-    return records.where(is_fraud()).groupBy(*keys).agg(F.count(F.lit(1)).alias("fraud_count"))
+    return records.where(fraud_filter()).groupBy(*keys).agg(F.count(F.lit(1)).alias("fraud_count"))
 
 
 def fraud_by_hour_of_day(records: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def fraud_month_over_month_by_category(records: DataFrame) -> DataFrame:
     """
     t = F.col("trans_date_trans_time")
     monthly = (
-        records.where(is_fraud() & t.rlike(MONTH_PREFIX_TEXT))
+        records.where(fraud_filter() & t.rlike(MONTH_PREFIX_TEXT))
         .select("category", F.substring(t, 1, 7).alias("month"))
         .groupBy("category", "month")
         .agg(F.count(F.lit(1)).alias("fraud_count"))
@@ -117,7 +118,7 @@ def fraud_amount_by_category(records: DataFrame) -> DataFrame:
     """
     amt = to_amount("amt")
     return (
-        records.where(is_fraud())
+        records.where(fraud_filter())
         .select("category", amt.alias("amt"))
         .groupBy("category")
         .agg(
@@ -172,7 +173,7 @@ def fraud_weekday_hour_grid(records: DataFrame) -> DataFrame:
     """[weekday (1 Monday .. 7 Sunday), hour, fraud_count] over fraud records with a valid time."""
     ts = to_timestamp_ntz("trans_date_trans_time")
     return (
-        records.where(is_fraud())
+        records.where(fraud_filter())
         .select(ts.alias("ts"))
         .where(F.col("ts").isNotNull())
         .select((F.weekday("ts") + 1).cast("int").alias("weekday"), F.hour("ts").cast("int").alias("hour"))
@@ -188,7 +189,7 @@ def fraud_hourly_windows(records: DataFrame) -> DataFrame:
     """
     ts = to_timestamp_ntz("trans_date_trans_time")
     return (
-        records.where(is_fraud())
+        records.where(fraud_filter())
         .select(ts.alias("event_time"))
         .where(F.col("event_time").isNotNull())
         .groupBy(F.window("event_time", "1 hour"))
@@ -207,7 +208,7 @@ def cards_with_repeated_fraud(records: DataFrame, minimum: int = 2) -> DataFrame
     Distinct pairs are formed first (shuffled by card and transaction, so a hot card is
     spread over many tasks), then counted per card with partial aggregation.
     """
-    pairs = records.where(is_fraud()).select("cc_num", "trans_num").distinct()
+    pairs = records.where(fraud_filter()).select("cc_num", "trans_num").distinct()
     return (
         pairs.groupBy("cc_num")
         .agg(F.count(F.lit(1)).alias("fraud_transactions"))

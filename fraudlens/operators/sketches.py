@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.functions.fields import is_fraud, to_amount_double
+from fraudlens.functions.fields import fraud_filter, to_amount_double
 from fraudlens.operators.reports import fraud_count_by
 
 # Relative standard deviation of the distinct-count sketch: 1% (16k registers per key).
@@ -23,7 +23,7 @@ QUANTILE_ACCURACY = 10000
 def approx_distinct_fraud_cards_by_category(records: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """[category, fraud_cards]: estimated distinct cc_num among each category's fraud records."""
     return (
-        records.where(is_fraud())
+        records.where(fraud_filter())
         .groupBy("category")
         .agg(F.approx_count_distinct("cc_num", rsd).alias("fraud_cards"))
     )
@@ -33,7 +33,7 @@ def approx_fraud_amount_quantiles(records: DataFrame, accuracy: int = QUANTILE_A
     """[category, n, p50, p95] over valid fraud amounts; p50 and p95 are amounts from the data."""
     q = F.percentile_approx("amt", [0.5, 0.95], accuracy)
     return (
-        records.where(is_fraud())
+        records.where(fraud_filter())
         .select("category", to_amount_double("amt").alias("amt"))
         .where(F.col("amt").isNotNull())
         .groupBy("category")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.functions.fields import epoch_seconds, is_fraud, to_timestamp_ntz
+from fraudlens.functions.fields import epoch_seconds, fraud_filter, to_timestamp_ntz
 
 
 
@@ -32,7 +32,7 @@ def wall_clock(instant: Column) -> Column:
 def late_window_counts(records: DataFrame, lateness: str = "1 hour", window: str = "1 hour") -> DataFrame:
     """[window_start, window_end, fraud_count] for windows closed by the watermark."""
     events = (
-        records.where(is_fraud())
+        records.where(fraud_filter())
         .select(event_instant(F.col("trans_date_trans_time")).alias("event_time"))
         .where(F.col("event_time").isNotNull())
     )
@@ -51,7 +51,7 @@ def late_window_counts(records: DataFrame, lateness: str = "1 hour", window: str
 def first_delivery_categories(records: DataFrame) -> DataFrame:
     """[trans_num, category] of each fraud trans_num's lowest (partition, offset) record."""
     first = (
-        records.where(is_fraud())
+        records.where(fraud_filter())
         .groupBy("trans_num")
         .agg(F.min(F.struct("partition", "offset", "category")).alias("_first"))
     )

@@ -84,4 +84,5 @@ def csv_fields(line: Column, escape: str = DOUBLED) -> Column:
 
 
 def is_blank(line: Column) -> Column:
+    """True for an empty line or one holding only white space."""
     return line.rlike(BLANK_LINE)

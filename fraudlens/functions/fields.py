@@ -25,6 +25,7 @@ MONTH_LENGTH = 7  # 'yyyy-MM'
 
 
 def col_of(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -93,6 +94,7 @@ def to_timestamp_ntz(text: str | Column) -> Column:
 
 
 def to_date(text: str | Column) -> Column:
+    """date from exactly 'yyyy-MM-dd' holding a valid calendar date; else null."""
     t = col_of(text)
     return F.when(t.rlike(DATE_TEXT), t.try_cast("date"))
 

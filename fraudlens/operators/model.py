@@ -51,6 +51,7 @@ def transaction_features(typed: DataFrame) -> DataFrame:
 
 
 def classifier_pipeline(max_iter: int = 20, max_depth: int = 5, seed: int = 7) -> Pipeline:
+    """Category and gender indexers, feature assembly and a gradient-boosted tree classifier."""
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
         for c in CATEGORICAL_FEATURES
@@ -91,6 +92,7 @@ def score(model: PipelineModel, typed: DataFrame, keep: tuple[str, ...] = ("line
 
 
 def area_under_roc(scored: DataFrame, score_col: str = "fraud_score", label_col: str = "label") -> float:
+    """Area under the ROC curve of ``score_col`` against a boolean ``label_col``."""
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol=score_col, labelCol=label_col, metricName="areaUnderROC"
     )

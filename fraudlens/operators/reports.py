@@ -145,6 +145,7 @@ def top_k(counts: DataFrame, key: str, k: int, count_col: str = "fraud_count") -
 
 
 def top_fraud_categories(records: DataFrame, k: int = 3) -> DataFrame:
+    """[rank, category, fraud_count]: the k categories with most fraud."""
     return top_k(fraud_count_by(records, "category"), "category", k)
 
 
@@ -155,6 +156,7 @@ def top_fraud_cities_in_month(records: DataFrame, month: str = "2019-01", k: int
 
 
 def top_fraud_merchants(records: DataFrame, k: int = 10) -> DataFrame:
+    """[rank, merchant, fraud_count]: the k merchants with most fraud."""
     return top_k(fraud_count_by(records, "merchant"), "merchant", k)
 
 

@@ -52,10 +52,12 @@ def month_city_counts(lines: DataFrame) -> DataFrame:
 
 
 def write_category_count_files(lines: DataFrame, output_path: str) -> None:
+    """Counts fraud per category in ``lines`` and writes the sorted count files."""
     write_count_files(category_counts(lines), output_path, ["category"], "fraud_count")
 
 
 def write_month_city_count_files(lines: DataFrame, output_path: str) -> None:
+    """Counts fraud per month and city in ``lines`` and writes the sorted count files."""
     write_count_files(month_city_counts(lines), output_path, ["month", "city"], "fraud_count")
 
 
@@ -83,16 +85,19 @@ def load_category_documents(
 def load_month_city_documents(
     spark: SparkSession, count_path: str, store: DocumentStore, collection: str = MONTH_CITY_COLLECTION, mode: str = "append"
 ) -> None:
+    """Appends the documents of finished month-city count files (a rerun appends again)."""
     store.write(month_city_documents_from_files(spark, count_path), collection, mode)
 
 
 # Jobs over a folder of text files, as run from the command line.
 
 def run_category_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """The category program: text files under ``input_path`` to count files at ``output_path``."""
     write_category_count_files(read_lines(spark, input_path), output_path)
 
 
 def run_month_city_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """The month-city program: text files under ``input_path`` to count files at ``output_path``."""
     write_month_city_count_files(read_lines(spark, input_path), output_path)
 
 
@@ -155,6 +160,7 @@ def month_city_fraud_documents(
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Command line: run one count program, optionally load its documents; returns the exit status."""
     parser = argparse.ArgumentParser(prog="fraudlens.plans.count_jobs", description=__doc__.splitlines()[0])
     parser.add_argument("report", choices=["category", "month-city"])
     parser.add_argument("input", help="file or folder of transaction CSV files")

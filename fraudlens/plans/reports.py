@@ -69,6 +69,7 @@ def records_of(spark: SparkSession, data_dir: str, fields: Sequence[str] | None,
 
 
 def fraud_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[category, fraud_count]: fraud records per exact category."""
     return counts.fraud_by_category(records_of(spark, data_dir, ["category", "is_fraud"]))
 
 
@@ -78,6 +79,7 @@ FRAUD_BY_CATEGORY_SQL = with_records_sql(
 
 
 def fraud_by_month_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[month, city, fraud_count]: fraud records per month text and exact city."""
     return counts.fraud_by_month_city(records_of(spark, data_dir, ["trans_date_trans_time", "city", "is_fraud"]))
 
 
@@ -88,6 +90,7 @@ FRAUD_BY_MONTH_CITY_SQL = with_records_sql(
 
 
 def fraud_by_year_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[year, city, fraud_count]: fraud records per year text and exact city."""
     return counts.fraud_by_year_city(records_of(spark, data_dir, ["trans_date_trans_time", "city", "is_fraud"]))
 
 
@@ -98,6 +101,7 @@ FRAUD_BY_YEAR_CITY_SQL = with_records_sql(
 
 
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[line_id, 23 fields]: every record, fields as exact text."""
     return records_of(spark, data_dir, None, keep=["line_id"])
 
 
@@ -107,6 +111,7 @@ DECODE_TRANSACTIONS_SQL = with_records_sql(
 
 
 def top_fraud_categories(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """[rank, category, fraud_count]: the k categories with most fraud, ties by name."""
     return reports.top_fraud_categories(records_of(spark, data_dir, ["category", "is_fraud"]), k)
 
 
@@ -118,6 +123,7 @@ TOP_FRAUD_CATEGORIES_SQL = with_records_sql(
 
 
 def top_fraud_cities_in_month(spark: SparkSession, data_dir: str, month: str = "2019-01", k: int = 2) -> DataFrame:
+    """[rank, city, fraud_count]: the k cities with most fraud in one month, ties by name."""
     recs = records_of(spark, data_dir, ["trans_date_trans_time", "city", "is_fraud"])
     return reports.top_fraud_cities_in_month(recs, month, k)
 
@@ -130,6 +136,7 @@ TOP_FRAUD_CITIES_IN_MONTH_SQL = with_records_sql(
 
 
 def top_fraud_merchants(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """[rank, merchant, fraud_count]: the k merchants with most fraud, ties by name."""
     return reports.top_fraud_merchants(records_of(spark, data_dir, ["merchant", "is_fraud"]), k)
 
 
@@ -140,6 +147,7 @@ TOP_FRAUD_MERCHANTS_SQL = with_records_sql(
 
 
 def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[category, records, fraud_count, fraud_rate] over all records."""
     return reports.fraud_rate_by(records_of(spark, data_dir, ["category", "is_fraud"]), "category")
 
 
@@ -150,6 +158,7 @@ FRAUD_RATE_BY_CATEGORY_SQL = with_records_sql(
 
 
 def fraud_rate_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[city, records, fraud_count, fraud_rate] over all records; state ignored."""
     return reports.fraud_rate_by(records_of(spark, data_dir, ["city", "is_fraud"]), "city")
 
 
@@ -160,6 +169,7 @@ FRAUD_RATE_BY_CITY_SQL = with_records_sql(
 
 
 def fraud_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[state, fraud_count]: fraud records per cardholder state."""
     return reports.fraud_count_by(records_of(spark, data_dir, ["state", "is_fraud"]), "state")
 
 
@@ -169,6 +179,7 @@ FRAUD_BY_STATE_SQL = with_records_sql(
 
 
 def fraud_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[gender, records, fraud_count] over all records."""
     return reports.fraud_and_total_by(records_of(spark, data_dir, ["gender", "is_fraud"]), "gender")
 
 
@@ -179,6 +190,7 @@ FRAUD_BY_GENDER_SQL = with_records_sql(
 
 
 def fraud_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[hour, records, fraud_count] for records with a 'yyyy-MM-dd HH:mm:ss' time."""
     return reports.fraud_by_hour_of_day(records_of(spark, data_dir, ["trans_date_trans_time", "is_fraud"]))
 
 
@@ -191,6 +203,7 @@ FRAUD_BY_HOUR_OF_DAY_SQL = with_records_sql(
 
 
 def fraud_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[month, records, fraud_count]: the monthly trend."""
     return reports.fraud_by_month(records_of(spark, data_dir, ["trans_date_trans_time", "is_fraud"]))
 
 
@@ -202,6 +215,7 @@ FRAUD_BY_MONTH_SQL = with_records_sql(
 
 
 def fraud_month_over_month_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[category, month, fraud_count, prev_count, change] per category and month."""
     recs = records_of(spark, data_dir, ["trans_date_trans_time", "category", "is_fraud"])
     return reports.fraud_month_over_month_by_category(recs)
 
@@ -218,6 +232,7 @@ FROM m c LEFT JOIN m p ON p.category = c.category
 
 
 def fraud_amount_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[category, fraud_count, fraud_amount, avg_amount] over fraud records."""
     return reports.fraud_amount_by_category(records_of(spark, data_dir, ["category", "amt", "is_fraud"]))
 
 
@@ -230,6 +245,7 @@ SELECT category, count(*) AS fraud_count, CAST(sum(amt) AS DECIMAL(22,2)) AS fra
 
 
 def cards_with_repeated_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[cc_num, fraud_transactions]: cards with two or more distinct fraudulent transactions."""
     return reports.cards_with_repeated_fraud(records_of(spark, data_dir, ["cc_num", "trans_num", "is_fraud"]))
 
 
@@ -240,6 +256,7 @@ CARDS_WITH_REPEATED_FRAUD_SQL = with_records_sql(
 
 
 def duplicate_transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[trans_num, copies, distinct_lines] for transaction numbers found in several records."""
     return reports.duplicate_transactions(records_of(spark, data_dir, ["trans_num"], keep=["value"]))
 
 
@@ -250,6 +267,7 @@ DUPLICATE_TRANSACTION_REPORT_SQL = with_records_sql(
 
 
 def fraud_by_category_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[category, fraud_count] with case, padding and Unicode form ignored."""
     return normalized.fraud_by_category_normalized(records_of(spark, data_dir, ["category", "is_fraud"]))
 
 
@@ -260,6 +278,7 @@ FRAUD_BY_CATEGORY_NORMALIZED_SQL = with_records_sql(
 
 
 def fraud_by_month_city_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[month, city, fraud_count] with the city's case, padding and Unicode form ignored."""
     recs = records_of(spark, data_dir, ["trans_date_trans_time", "city", "is_fraud"])
     return normalized.fraud_by_month_city_normalized(recs)
 
@@ -271,6 +290,7 @@ FRAUD_BY_MONTH_CITY_NORMALIZED_SQL = with_records_sql(
 
 
 def fraud_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[band_km, records, fraud_count]: home-to-merchant distance in 25 km bands."""
     recs = records_of(spark, data_dir, ["lat", "long", "merch_lat", "merch_long", "is_fraud"])
     return reports.fraud_distance_bands(recs)
 
@@ -288,6 +308,7 @@ SELECT CAST(25 * floor(km / 25) AS INTEGER) AS band_km, count(*) AS records,
 
 
 def fraud_weekday_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[weekday, hour, fraud_count]: the weekday-by-hour heat map of fraud."""
     return reports.fraud_weekday_hour_grid(records_of(spark, data_dir, ["trans_date_trans_time", "is_fraud"]))
 
 
@@ -301,6 +322,7 @@ FROM t WHERE ts IS NOT NULL GROUP BY 1, 2"""
 
 
 def fraud_counts_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[window_start, window_end, fraud_count] per event-time hour (also runs on streams)."""
     return reports.fraud_hourly_windows(records_of(spark, data_dir, ["trans_date_trans_time", "is_fraud"]))
 
 
@@ -314,6 +336,7 @@ SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL
 
 
 def file_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[file_name, lines, headers, records, rejected, fraud_records] per input file."""
     classified = classify_lines(line_table(spark, data_dir, ["file_name", "value"]), ["is_fraud"], keep=["file_name"])
     return reports.file_line_summary(classified)
 
@@ -337,6 +360,7 @@ FROM k GROUP BY file_name
 
 
 def card_amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[line_id, cc_num, amt, card_mean, card_std, is_fraud]: amounts above mean + 3 std of the card."""
     recs = records_of(spark, data_dir, ["cc_num", "amt", "is_fraud"], keep=["line_id"])
     return cards.card_amount_anomalies(recs)
 
@@ -351,6 +375,7 @@ WHERE s.card_std > 0 AND u.amt > s.card_mean + 3 * s.card_std"""
 
 
 def card_velocity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[cc_num, bursts, fraud_in_bursts]: cards with three or more transactions within ten minutes."""
     recs = records_of(spark, data_dir, ["cc_num", "trans_num", "trans_date_trans_time", "is_fraud"])
     return cards.card_velocity_bursts(recs)
 
@@ -369,16 +394,19 @@ WHERE n >= 3 GROUP BY cc_num"""
 
 
 def approx_distinct_fraud_cards_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[category, fraud_cards]: estimated distinct fraud cards per category."""
     recs = records_of(spark, data_dir, ["category", "cc_num", "is_fraud"])
     return sketches.approx_distinct_fraud_cards_by_category(recs)
 
 
 def approx_fraud_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[category, n, p50, p95]: approximate quantiles of fraud amounts."""
     recs = records_of(spark, data_dir, ["category", "amt", "is_fraud"])
     return sketches.approx_fraud_amount_quantiles(recs)
 
 
 def approx_top_fraud_cities(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """[city, fraud_count]: the k cities with most fraud, for a dashboard."""
     return sketches.approx_top_fraud_cities(records_of(spark, data_dir, ["city", "is_fraud"]), k)
 
 

@@ -92,6 +92,7 @@ JOBS: dict[str, Job] = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Command line: run one report over a data folder and write it; returns the exit status."""
     parser = argparse.ArgumentParser(prog="fraudlens.plans.run", description="Run one report over a data folder")
     parser.add_argument("job", nargs="?", choices=sorted(JOBS))
     parser.add_argument("data_dir", nargs="?")

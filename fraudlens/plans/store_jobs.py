@@ -41,6 +41,7 @@ def fraud_history_store(
 
 
 def typed_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[line_id, field, value]: record fields whose text would not convert to the history type."""
     return history.cast_rejects(records_of(spark, data_dir, history.CHECKED_FIELDS, keep=["line_id"]))
 
 
@@ -69,6 +70,7 @@ def transaction_history_upsert(spark: SparkSession, data_dir: str, store: TableS
 
 
 def history_label_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[trans_num, history_is_fraud, line_is_fraud] where newer lines disagree with the store."""
     records = records_of(spark, data_dir, ["trans_num", "is_fraud"])
     return history.label_corrections(history_table(spark, data_dir, ["trans_num", "is_fraud"]), records)
 
@@ -81,6 +83,7 @@ WHERE h.is_fraud IS NULL OR h.is_fraud <> l.line_is_fraud"""
 
 
 def history_fraud_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[category, fraud_count] over stored rows labelled fraud."""
     return history.history_fraud_by_category(history_table(spark, data_dir, ["category", "is_fraud"]))
 
 
@@ -90,6 +93,7 @@ HISTORY_FRAUD_BY_CATEGORY_SQL = (
 
 
 def history_monthly_fraud_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[month, fraud_count, fraud_amount] over stored fraud rows with a time."""
     cols = ["trans_date_trans_time", "amt", "is_fraud"]
     return history.history_monthly_fraud_amount(history_table(spark, data_dir, cols))
 
@@ -104,6 +108,7 @@ HISTORY_MONTHLY_FRAUD_AMOUNT_SQL = (
 # Stream change log.
 
 def change_log_current_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[run_id, category, count]: the latest cumulative count of each run and category."""
     return changelog.current_totals(change_log_table(spark, data_dir))
 
 
@@ -114,6 +119,7 @@ CHANGE_LOG_CURRENT_TOTALS_SQL = (
 
 
 def change_log_replay_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[run_id, batch_id, category, copies] for documents written more than once."""
     return changelog.replay_duplicates(change_log_table(spark, data_dir, ["run_id", "batch_id", "category"]))
 
 
@@ -124,6 +130,7 @@ CHANGE_LOG_REPLAY_DUPLICATES_SQL = (
 
 
 def change_log_totals_across_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[category, total]: final counts of all runs summed per category."""
     return changelog.totals_across_restarts(change_log_table(spark, data_dir))
 
 
@@ -133,6 +140,7 @@ CHANGE_LOG_TOTALS_ACROSS_RESTARTS_SQL = (
 
 
 def lambda_merged_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[category, batch_count, stream_count, total]: batch counts merged with stream totals."""
     records = records_of(spark, data_dir, ["category", "is_fraud"])
     return changelog.merged_category_totals(fraud_by_category(records), change_log_table(spark, data_dir))
 

@@ -17,6 +17,8 @@ FILE_FORMATS = ("parquet", "json", "orc")
 
 @dataclass(frozen=True)
 class QueueTarget:
+    """A message topic: Kafka brokers (``servers``) or, for file formats, a folder per topic."""
+
     topic: str
     servers: str | None = None
     format: str = "kafka"

@@ -19,6 +19,8 @@ from fraudlens.session import checkpoint_root
 
 @dataclass(frozen=True)
 class TableStore:
+    """A relational table: JDBC (``url``), a folder table (``path``) or the session catalog."""
+
     table: str
     url: str | None = None
     path: str | None = None

@@ -20,10 +20,12 @@ RECORDS = "txn_records"  # decoded records, written once by the records-table jo
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet path of table ``name`` in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Reads a table of a data folder, selecting only ``columns`` when given."""
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
 
@@ -57,12 +59,15 @@ def line_table(
 
 
 def message_table(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The stored message-queue records."""
     return read_table(spark, data_dir, MESSAGES, columns)
 
 
 def history_table(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The typed transaction history table."""
     return read_table(spark, data_dir, HISTORY, columns)
 
 
 def change_log_table(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The change-log documents of the streaming category count."""
     return read_table(spark, data_dir, CHANGE_LOG, columns)

@@ -74,16 +74,19 @@ def socket_category_running_totals(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def socket_month_city_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running 'month,city' totals over the line table streamed as lines; final totals."""
     totals = st.month_city_key_totals(line_table_stream(spark, data_dir))
     return _final_snapshot(spark, totals, "socket-month-city")
 
 
 def queue_category_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running category totals over the message table streamed as queue records."""
     lines = queue_lines(message_table_stream(spark, data_dir))
     return _final_snapshot(spark, st.category_totals(lines), "queue-category")
 
 
 def queue_month_city_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running 'month,city' totals over the message table streamed as queue records."""
     lines = queue_lines(message_table_stream(spark, data_dir))
     return _final_snapshot(spark, st.month_city_key_totals(lines), "queue-month-city")
 
@@ -103,6 +106,7 @@ def queue_category_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def queue_month_city_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change log of month-city totals; returns each pair's latest cumulative count."""
     lines = queue_lines(message_table_stream(spark, data_dir))
     totals = st.month_city_totals(lines).withColumnRenamed("fraud_count", "count")
     return _change_log_result(spark, totals, "queue-month-city-log", ["month", "city"])
@@ -128,6 +132,7 @@ def land_queue_lines(records: DataFrame, path: str, checkpoint: str, available_n
 
 
 def queue_lines_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands every queue record exactly once in a folder table; returns the table."""
     base = scratch_path(spark, "queue-landing")
     q = land_queue_lines(message_table_stream(spark, data_dir), f"{base}/lines", f"{base}/checkpoint", True)
     st.run_until_done(q, STREAM_TIMEOUT_SECONDS)
@@ -196,6 +201,7 @@ def hourly_windows_stream(lines: DataFrame) -> DataFrame:
 # Production entry point.
 
 def main(argv: list[str] | None = None) -> int:
+    """Command line: run one streaming job until stopped."""
     parser = argparse.ArgumentParser(prog="fraudlens.streaming.jobs", description="Streaming fraud totals")
     parser.add_argument(
         "job",

@@ -23,6 +23,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.functions.csv import BACKSLASH, DOUBLED
 from fraudlens.operators.counts import (
     RECORD_FIELDS_CATEGORY,
     RECORD_FIELDS_MONTH_CITY,
@@ -37,28 +38,30 @@ from fraudlens.sinks.documents import DocumentStore
 from fraudlens.sources.files import read_count_files, read_lines
 from fraudlens.sources.tables import line_table
 
+ESCAPES = {"doubled": DOUBLED, "backslash": BACKSLASH}
+
 CATEGORY_COLLECTION = "fraud_category_counts"
 MONTH_CITY_COLLECTION = "fraud_date_city_counts"
 
 
-def category_counts(lines: DataFrame) -> DataFrame:
+def category_counts(lines: DataFrame, escape: str = DOUBLED) -> DataFrame:
     """[category, fraud_count] from CSV lines (column ``value``)."""
-    return fraud_by_category(decode_records(lines, RECORD_FIELDS_CATEGORY))
+    return fraud_by_category(decode_records(lines, RECORD_FIELDS_CATEGORY, escape=escape))
 
 
-def month_city_counts(lines: DataFrame) -> DataFrame:
+def month_city_counts(lines: DataFrame, escape: str = DOUBLED) -> DataFrame:
     """[month, city, fraud_count] from CSV lines (column ``value``)."""
-    return fraud_by_month_city(decode_records(lines, RECORD_FIELDS_MONTH_CITY))
+    return fraud_by_month_city(decode_records(lines, RECORD_FIELDS_MONTH_CITY, escape=escape))
 
 
-def write_category_count_files(lines: DataFrame, output_path: str) -> None:
+def write_category_count_files(lines: DataFrame, output_path: str, escape: str = DOUBLED) -> None:
     """Counts fraud per category in ``lines`` and writes the sorted count files."""
-    write_count_files(category_counts(lines), output_path, ["category"], "fraud_count")
+    write_count_files(category_counts(lines, escape), output_path, ["category"], "fraud_count")
 
 
-def write_month_city_count_files(lines: DataFrame, output_path: str) -> None:
+def write_month_city_count_files(lines: DataFrame, output_path: str, escape: str = DOUBLED) -> None:
     """Counts fraud per month and city in ``lines`` and writes the sorted count files."""
-    write_count_files(month_city_counts(lines), output_path, ["month", "city"], "fraud_count")
+    write_count_files(month_city_counts(lines, escape), output_path, ["month", "city"], "fraud_count")
 
 
 def category_documents_from_files(spark: SparkSession, count_path: str) -> DataFrame:
@@ -91,14 +94,14 @@ def load_month_city_documents(
 
 # Jobs over a folder of text files, as run from the command line.
 
-def run_category_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+def run_category_job(spark: SparkSession, input_path: str, output_path: str, escape: str = DOUBLED) -> None:
     """The category program: text files under ``input_path`` to count files at ``output_path``."""
-    write_category_count_files(read_lines(spark, input_path), output_path)
+    write_category_count_files(read_lines(spark, input_path), output_path, escape)
 
 
-def run_month_city_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+def run_month_city_job(spark: SparkSession, input_path: str, output_path: str, escape: str = DOUBLED) -> None:
     """The month-city program: text files under ``input_path`` to count files at ``output_path``."""
-    write_month_city_count_files(read_lines(spark, input_path), output_path)
+    write_month_city_count_files(read_lines(spark, input_path), output_path, escape)
 
 
 # Jobs over the line table of a data folder; each returns what it wrote, read back.
@@ -171,13 +174,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--collection")
     parser.add_argument("--option", action="append", default=[], help="data source option key=value")
     parser.add_argument("--mode", default="append", choices=["append", "overwrite"])
+    parser.add_argument("--escape", default="doubled", choices=sorted(ESCAPES), help="how quotes are escaped in quoted fields")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"fraudlens-{args.report}-counts").getOrCreate()
     try:
         if args.report == "category":
-            run_category_job(spark, args.input, args.output)
+            run_category_job(spark, args.input, args.output, ESCAPES[args.escape])
         else:
-            run_month_city_job(spark, args.input, args.output)
+            run_month_city_job(spark, args.input, args.output, ESCAPES[args.escape])
         if args.documents_format:
             options = dict(kv.split("=", 1) for kv in args.option)
             store = DocumentStore(args.documents_format, args.database, args.documents_path, options)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.operators import cards, counts, normalized, reports, sketches
+from fraudlens.operators import cards, counts, lateness, normalized, reports, sketches
 from fraudlens.operators.records import classify_lines, decode_records, quarantine_lines, with_records_sql
 from fraudlens.schema import FIELD_NAMES
 from fraudlens.session import scratch_path
@@ -433,3 +433,22 @@ r AS (SELECT line_id, file_name, line_no,
              WHEN f[2] = 'trans_date_trans_time' THEN 'header' END AS reason FROM p)
 SELECT * FROM r WHERE reason IS NOT NULL
 """
+
+
+def line_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[file_name, timed_records, late_records, max_lateness_seconds, p99_lateness_seconds] per file."""
+    recs = records_of(spark, data_dir, ["trans_date_trans_time"], keep=["file_name", "line_no"])
+    return lateness.lateness_report(recs)
+
+
+# The report without its approximate quantile, stated directly with a running maximum.
+LINE_LATENESS_SQL = with_records_sql(
+    """, t AS (SELECT file_name, line_no, epoch(TRY_CAST(trans_date_trans_time AS TIMESTAMP))::BIGINT AS s
+           FROM records WHERE regexp_full_match(trans_date_trans_time,
+             '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+             AND TRY_CAST(trans_date_trans_time AS TIMESTAMP) IS NOT NULL),
+r AS (SELECT file_name, greatest(coalesce(max(s) OVER (PARTITION BY file_name ORDER BY line_no
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - s, 0), 0) AS late FROM t)
+SELECT file_name, count(*) AS timed_records, count(*) FILTER (WHERE late > 0) AS late_records,
+       max(late) AS max_lateness_seconds FROM r GROUP BY file_name"""
+)

@@ -6,8 +6,8 @@ ever gathers a card's records into one task:
 * amount outliers aggregate per-card statistics with partial aggregation and join them
   back to the records; the statistics have one row per card, and adaptive execution
   splits an oversized card partition on the record side of the join;
-* bursts are counted in (card, day) slices, each slice also seeing the first ten minutes
-  of the next day, so a busy card spreads over as many tasks as it has active days.
+* bursts are counted in (card, hour) slices, each slice also seeing the first ten minutes
+  of the next hour, so a busy card spreads over as many tasks as it has active hours.
 """
 
 from __future__ import annotations
@@ -40,18 +40,25 @@ def card_amount_anomalies(records: DataFrame, sigmas: float = 3.0) -> DataFrame:
     )
 
 
-SECONDS_PER_DAY = 86400
-
-
-def card_velocity_bursts(records: DataFrame, window_seconds: int = 600, min_transactions: int = 3) -> DataFrame:
+def card_velocity_bursts(
+    records: DataFrame,
+    window_seconds: int = 600,
+    min_transactions: int = 3,
+    slice_seconds: int = 3600,
+) -> DataFrame:
     """[cc_num, bursts, fraud_in_bursts] for cards with at least one burst.
 
     A transaction starts a burst when its card has at least ``min_transactions - 1`` other
     transactions in [start, start + window_seconds]. Each distinct (cc_num, trans_num) pair
     counts once; only times laid out 'yyyy-MM-dd HH:mm:ss' are used.
+
+    Windows are counted in (card, time slice) groups of ``slice_seconds``; transactions in
+    the first ``window_seconds`` of a slice are copied into the previous slice as look-ahead
+    only. A card holding a large share of all transactions is thus spread over one task
+    per active slice, at the cost of window_seconds / slice_seconds extra rows.
     """
-    if window_seconds >= SECONDS_PER_DAY:
-        raise ValueError("window must be shorter than a day")
+    if window_seconds >= slice_seconds:
+        raise ValueError("the window must be shorter than a slice")
     ts = to_timestamp_ntz("trans_date_trans_time")
     txns = (
         records.select("cc_num", "trans_num", ts.alias("ts"), is_fraud().alias("fraud"))
@@ -60,14 +67,13 @@ def card_velocity_bursts(records: DataFrame, window_seconds: int = 600, min_tran
         .agg(F.min("ts").alias("ts"), F.max("fraud").alias("fraud"))
         .select("cc_num", epoch_seconds(F.col("ts")).alias("t"), "fraud")
     )
-    day = F.floor(F.col("t") / SECONDS_PER_DAY)
-    own = F.struct(day.alias("day"), F.lit(True).alias("starts"))
-    # Transactions early in a day also serve the previous day's slice, as look-ahead only.
-    ahead = F.struct((day - 1).alias("day"), F.lit(False).alias("starts"))
-    early = F.col("t") - day * SECONDS_PER_DAY <= window_seconds
+    piece = F.floor(F.col("t") / slice_seconds)
+    own = F.struct(piece.alias("slice"), F.lit(True).alias("starts"))
+    ahead = F.struct((piece - 1).alias("slice"), F.lit(False).alias("starts"))
+    early = F.col("t") - piece * slice_seconds <= window_seconds
     slices = F.when(early, F.array(own, ahead)).otherwise(F.array(own))
     sliced = txns.select("cc_num", "t", "fraud", F.inline(slices))
-    w = Window.partitionBy("cc_num", "day").orderBy("t").rangeBetween(0, window_seconds)
+    w = Window.partitionBy("cc_num", "slice").orderBy("t").rangeBetween(0, window_seconds)
     counted = sliced.withColumn("_in_window", F.count(F.lit(1)).over(w))
     starts = counted.where(F.col("starts") & (F.col("_in_window") >= min_transactions))
     return starts.groupBy("cc_num").agg(

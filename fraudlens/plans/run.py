@@ -85,6 +85,7 @@ JOBS: dict[str, Job] = {
     "queue_lines_landing": stream_jobs.queue_lines_landing,
     "stream_dedup_fraud_by_category": stream_jobs.stream_dedup_fraud_by_category,
     "stream_late_window_counts": stream_jobs.stream_late_window_counts,
+    "stream_fraud_counts_hourly_windows": stream_jobs.stream_fraud_counts_hourly_windows,
     # Models.
     "fraud_scoring": model_jobs.fraud_scoring,
     "fraud_classifier_training": model_jobs.fraud_classifier_training,

@@ -193,6 +193,11 @@ def run_incremental_category_totals(
     st.run_until_done(q, STREAM_TIMEOUT_SECONDS)
 
 
+def stream_fraud_counts_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud per event-time hour computed as a stream over the line table; equals the batch report."""
+    return _final_snapshot(spark, hourly_windows_stream(line_table_stream(spark, data_dir)), "hourly-windows")
+
+
 def hourly_windows_stream(lines: DataFrame) -> DataFrame:
     """Fraud per event-time hour over a stream of lines; no watermark, so nothing is late."""
     return fraud_hourly_windows(decode_records(lines, ["trans_date_trans_time", "is_fraud"]))

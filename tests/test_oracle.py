@@ -93,6 +93,10 @@ CASES = {
         stream_jobs.QUEUE_MONTH_CITY_CHANGE_LOG_SQL,
     ),
     "queue_lines_landing": (stream_jobs.queue_lines_landing, stream_jobs.QUEUE_LINES_LANDING_SQL),
+    "stream_fraud_counts_hourly_windows": (
+        stream_jobs.stream_fraud_counts_hourly_windows,
+        reports.FRAUD_COUNTS_HOURLY_WINDOWS_SQL,
+    ),
     "stream_dedup_fraud_by_category": (
         stream_jobs.stream_dedup_fraud_by_category,
         stream_jobs.STREAM_DEDUP_FRAUD_BY_CATEGORY_SQL,

@@ -20,8 +20,10 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fraudlens.operators.records import decode_records, with_message_records_sql, with_records_sql
 from fraudlens.operators.reports import fraud_hourly_windows
@@ -34,6 +36,7 @@ from fraudlens.streaming import windows
 from fraudlens.streaming.sources import file_lines, queue_lines, queue_records, socket_lines, table_stream
 
 CHANGE_LOG_COLLECTION = "fraud_category_counts_stream"
+LANDED_SCHEMA = "topic string, partition int, offset bigint, key string, value string, timestamp timestamp"
 MONTH_CITY_CHANGE_LOG_COLLECTION = "fraud_date_city_counts_stream"
 STREAM_TIMEOUT_SECONDS = 1800.0
 
@@ -61,11 +64,19 @@ def message_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spread_single_file(spark, table_stream(spark, table_path(data_dir, MESSAGES), MESSAGE_SCHEMA))
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet folder at ``path``; an empty result when the stream had nothing to write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def _final_snapshot(spark: SparkSession, totals: DataFrame, purpose: str) -> DataFrame:
     base = scratch_path(spark, purpose)
     q = st.start_snapshot(totals, f"{base}/totals", f"{base}/checkpoint", available_now=True)
     st.run_until_done(q, STREAM_TIMEOUT_SECONDS)
-    return spark.read.parquet(f"{base}/totals")
+    return _read_or_empty(spark, f"{base}/totals", totals.schema)
 
 
 def socket_category_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +106,9 @@ def _change_log_result(spark: SparkSession, totals: DataFrame, purpose: str, key
     base = scratch_path(spark, purpose)
     q = st.start_change_log(totals, st.change_log_writer(f"{base}/log"), f"{base}/checkpoint", available_now=True)
     st.run_until_done(q, STREAM_TIMEOUT_SECONDS)
-    return st.latest_from_change_log(st.read_change_log(spark, f"{base}/log"), keys)
+    log_schema = StructType([*totals.schema.fields, StructField("batch_id", LongType())])
+    log = _read_or_empty(spark, f"{base}/log", log_schema).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    return st.latest_from_change_log(log, keys)
 
 
 def queue_category_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,9 +147,10 @@ def land_queue_lines(records: DataFrame, path: str, checkpoint: str, available_n
 def queue_lines_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lands every queue record exactly once in a folder table; returns the table."""
     base = scratch_path(spark, "queue-landing")
-    q = land_queue_lines(message_table_stream(spark, data_dir), f"{base}/lines", f"{base}/checkpoint", True)
+    records = message_table_stream(spark, data_dir)
+    q = land_queue_lines(records, f"{base}/lines", f"{base}/checkpoint", True)
     st.run_until_done(q, STREAM_TIMEOUT_SECONDS)
-    return spark.read.parquet(f"{base}/lines")
+    return spark.read.schema(LANDED_SCHEMA).parquet(f"{base}/lines")
 
 
 def stream_dedup_fraud_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

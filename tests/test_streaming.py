@@ -237,3 +237,18 @@ def test_change_log_command_needs_a_checkpoint():
 
     with pytest.raises(SystemExit):
         main(["queue-month-city-change-log", "--servers", "b:9092", "--topics", "t"])
+
+
+def test_data_folder_streams_with_no_fraud_return_empty_results(spark, tmp_dir):
+    from fraudlens.streaming import jobs as stream_jobs
+
+    folder = os.path.join(tmp_dir, "data")
+    os.makedirs(folder)
+    rows = [(0, "f.csv", 0, HEADER), (1, "f.csv", 1, line(is_fraud="0"))]
+    spark.createDataFrame(rows, "line_id long, file_name string, line_no long, value string").coalesce(1).write.parquet(
+        os.path.join(folder, "lines")
+    )
+    part = [n for n in os.listdir(os.path.join(folder, "lines")) if n.endswith(".parquet")][0]
+    os.link(os.path.join(folder, "lines", part), os.path.join(folder, "txn_lines.parquet"))
+    assert stream_jobs.socket_category_running_totals(spark, folder).count() == 0
+    assert stream_jobs.stream_fraud_counts_hourly_windows(spark, folder).count() == 0

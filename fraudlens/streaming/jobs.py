@@ -240,6 +240,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--group-id")
     parser.add_argument("--starting-offsets", default="latest")
     parser.add_argument("--min-partitions", type=int, help="split topic partitions over at least this many tasks")
+    parser.add_argument(
+        "--source-option",
+        action="append",
+        default=[],
+        help="queue source option key=value, e.g. maxOffsetsPerTrigger=50000000 to bound micro-batches over a backlog",
+    )
     parser.add_argument("--checkpoint")
     parser.add_argument("--interval", default=st.DEFAULT_INTERVAL)
     parser.add_argument("--documents-format", default="mongodb")
@@ -258,7 +264,13 @@ def main(argv: list[str] | None = None) -> int:
         lines = socket_lines(spark, args.host, args.port)
     else:
         records = queue_records(
-            spark, args.servers, args.topics, args.group_id, args.starting_offsets, min_partitions=args.min_partitions
+            spark,
+            args.servers,
+            args.topics,
+            args.group_id,
+            args.starting_offsets,
+            options=dict(kv.split("=", 1) for kv in args.source_option),
+            min_partitions=args.min_partitions,
         )
         lines = queue_lines(records)
     if args.job.endswith("change-log"):

@@ -64,10 +64,14 @@ def message_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spread_single_file(spark, table_stream(spark, table_path(data_dir, MESSAGES), MESSAGE_SCHEMA))
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet folder at ``path``; an empty result when the stream had nothing to write."""
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType | str, enforce: bool = False) -> DataFrame:
+    """The Parquet folder at ``path``; an empty result when the stream had nothing to write.
+
+    With ``enforce`` the folder is read with ``schema`` rather than the schema it stores.
+    """
+    reader = spark.read.schema(schema) if enforce else spark.read
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
@@ -150,7 +154,7 @@ def queue_lines_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     records = message_table_stream(spark, data_dir)
     q = land_queue_lines(records, f"{base}/lines", f"{base}/checkpoint", True)
     st.run_until_done(q, STREAM_TIMEOUT_SECONDS)
-    return spark.read.schema(LANDED_SCHEMA).parquet(f"{base}/lines")
+    return _read_or_empty(spark, f"{base}/lines", LANDED_SCHEMA, enforce=True)
 
 
 def stream_dedup_fraud_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,10 +60,14 @@ def transaction_history_upsert(spark: SparkSession, data_dir: str, store: TableS
     """Merges the line table's records into a history store; returns the updated table.
 
     Without a ``store``, the data folder's history table is first copied to a working
-    table (the data folder itself is never written).
+    table bucketed by trans_num (the data folder itself is never written), so the merge's
+    join reads the history without shuffling it.
     """
     if store is None:
-        store = TableStore(HISTORY_TABLE, path=scratch_path(spark, "history-upsert"))
+        path = scratch_path(spark, "history-upsert")
+        name = f"{HISTORY_TABLE}_{path.rsplit('-', 1)[-1]}"
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        store = TableStore(name, path=path, bucket_by="trans_num", buckets=buckets)
         store.write(history_table(spark, data_dir).select(*history.HISTORY_COLUMNS), "errorifexists")
     upsert_history_records(spark, store, records_of(spark, data_dir, None, keep=["file_name", "line_no"]))
     return store.read(spark).select(*history.HISTORY_COLUMNS)

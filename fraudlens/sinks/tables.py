@@ -3,7 +3,8 @@
 A ``TableStore`` names where a table lives: a JDBC database (``url`` plus driver
 properties, for example a MySQL server), a folder in a shared file system (``path``, any
 file format), or the session catalog (neither). Writes append by default; the mode is a
-parameter. The history is updated in place with ``upsert``: the merged table is computed
+parameter. A catalog table can be bucketed (``bucket_by``, ``buckets``): rows are stored
+hashed and sorted by the key, so joins on that key read the table without shuffling it. The history is updated in place with ``upsert``: the merged table is computed
 from the current one, its lineage cut by a reliable checkpoint in the cluster's checkpoint
 folder, then written back over the table.
 """
@@ -19,26 +20,42 @@ from fraudlens.session import checkpoint_root
 
 @dataclass(frozen=True)
 class TableStore:
-    """A relational table: JDBC (``url``), a folder table (``path``) or the session catalog."""
+    """A relational table: JDBC (``url``), a folder table (``path``) or a catalog table.
+
+    A catalog table is used when ``catalog`` is set, when it is bucketed, or when neither
+    ``url`` nor ``path`` is given; ``path`` then sets its location.
+    """
 
     table: str
     url: str | None = None
     path: str | None = None
     format: str = "parquet"
     properties: dict[str, str] = field(default_factory=dict)
+    bucket_by: str | None = None
+    buckets: int = 256
+    catalog: bool = False
+
+    def _in_catalog(self) -> bool:
+        return self.catalog or self.bucket_by is not None or not (self.url or self.path)
 
     def write(self, df: DataFrame, mode: str = "append") -> None:
         if self.url:
             df.write.jdbc(self.url, self.table, mode=mode, properties=dict(self.properties))
-        elif self.path:
-            df.write.mode(mode).format(self.format).options(**self.properties).save(self.path)
-        else:
-            df.write.mode(mode).format(self.format).saveAsTable(self.table)
+            return
+        writer = df.write.mode(mode).format(self.format).options(**self.properties)
+        if not self._in_catalog():
+            writer.save(self.path)
+            return
+        if self.bucket_by:
+            writer = writer.bucketBy(self.buckets, self.bucket_by).sortBy(self.bucket_by)
+        if self.path:
+            writer = writer.option("path", self.path)
+        writer.saveAsTable(self.table)
 
     def read(self, spark: SparkSession) -> DataFrame:
         if self.url:
             return spark.read.jdbc(self.url, self.table, properties=dict(self.properties))
-        if self.path:
+        if not self._in_catalog():
             return spark.read.format(self.format).options(**self.properties).load(self.path)
         return spark.table(self.table)
 

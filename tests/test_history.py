@@ -74,3 +74,31 @@ def test_upsert_on_real_tables_keeps_one_row_per_trans_num(spark, odd_dir):
 
     merged = transaction_history_upsert(spark, odd_dir)
     assert merged.count() == merged.select("trans_num").distinct().count()
+
+
+def test_bucketed_history_joins_without_shuffling_the_history(spark, tmp_dir):
+    import uuid
+
+    from fraudlens.operators.history import label_corrections
+
+    name = f"history_{uuid.uuid4().hex[:8]}"
+    store = TableStore(name, path=os.path.join(tmp_dir, name), bucket_by="trans_num", buckets=8)
+    seed = history.latest_typed_by_trans_num(
+        decode_records(_lines(spark, [line(trans_num=f"t{i}") for i in range(20)]), keep=["file_name", "line_no"]),
+        F.lit(datetime.datetime(2020, 1, 1)).cast("timestamp_ntz"),
+    )
+    store.write(seed)
+    arriving = _lines(spark, [line(trans_num="t3", is_fraud="0"), line(trans_num="new", amt="1.00")])
+    upsert_history_store(spark, store, arriving)
+    merged = store.read(spark)
+    assert merged.count() == 21 and merged.select("trans_num").distinct().count() == 21
+    records = decode_records(arriving, ["trans_num", "is_fraud"])
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = label_corrections(store.read(spark), records)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    history_scan = [ln for ln in plan.splitlines() if f"{name}" in ln.lower() and "Scan" in ln]
+    assert history_scan and "SelectedBucketsCount: 8 out of 8" in plan
+    assert plan.count("Exchange hashpartitioning") == 1

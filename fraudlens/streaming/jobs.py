@@ -9,6 +9,7 @@ Production jobs read a socket, a message topic or a landing folder and run until
     python -m fraudlens.streaming.jobs queue-category-change-log --servers S --topics T \\
         --group-id G --checkpoint C --documents-format mongodb --option connection.uri=...
     python -m fraudlens.streaming.jobs queue-month-city-change-log ... (same options)
+    python -m fraudlens.streaming.jobs files-category-totals --input LANDING --output TOTALS --checkpoint C
 
 The ``job(spark, data_dir)`` functions run the same streaming plans over the tables of a
 data folder read as file streams (the line table standing in for a socket, the message
@@ -235,8 +236,11 @@ def main(argv: list[str] | None = None) -> int:
             "queue-month-city",
             "queue-category-change-log",
             "queue-month-city-change-log",
+            "files-category-totals",
         ],
     )
+    parser.add_argument("--input", help="landing folder of CSV files (files-category-totals)")
+    parser.add_argument("--output", help="folder for the current totals (files-category-totals)")
     parser.add_argument("--host", default="localhost")
     parser.add_argument("--port", type=int, default=9999)
     parser.add_argument("--servers")
@@ -258,12 +262,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--collection", help=f"change-log collection (category default: {CHANGE_LOG_COLLECTION})")
     parser.add_argument("--option", action="append", default=[], help="document store option key=value")
     args = parser.parse_args(argv)
-    if args.job.endswith("change-log") and not args.checkpoint:
-        parser.error("a change log needs --checkpoint")
+    if (args.job.endswith("change-log") or args.job.startswith("files")) and not args.checkpoint:
+        parser.error(f"{args.job} needs --checkpoint")
+    if args.job.startswith("files") and not (args.input and args.output):
+        parser.error("files-category-totals needs --input and --output")
     if args.job.startswith("queue") and not (args.servers and args.topics):
         parser.error("queue jobs need --servers and --topics")
     spark = SparkSession.builder.appName(f"fraudlens-{args.job}").getOrCreate()
     use_rocksdb_state(spark)
+    if args.job.startswith("files"):
+        run_incremental_category_totals(spark, args.input, args.output, args.checkpoint)
+        return 0
     if args.job.startswith("socket"):
         lines = socket_lines(spark, args.host, args.port)
     else:

@@ -252,3 +252,15 @@ def test_data_folder_streams_with_no_fraud_return_empty_results(spark, tmp_dir):
     os.link(os.path.join(folder, "lines", part), os.path.join(folder, "txn_lines.parquet"))
     assert stream_jobs.socket_category_running_totals(spark, folder).count() == 0
     assert stream_jobs.stream_fraud_counts_hourly_windows(spark, folder).count() == 0
+
+
+def test_files_totals_command_processes_new_files_once(spark, tmp_dir, landing):
+    from fraudlens.streaming.jobs import main
+
+    folder, base = landing
+    out, ck = os.path.join(tmp_dir, "totals"), os.path.join(tmp_dir, "ck")
+    argv = ["files-category-totals", "--input", folder, "--output", out, "--checkpoint", ck]
+    assert main(argv) == 0
+    _land(folder, "b9.csv", [line(category="c")], base + 90)
+    assert main(argv) == 0
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [("a", 3), ("b", 1), ("c", 1)]

@@ -1,8 +1,10 @@
-"""Report jobs over the line table of a data folder: ``job(spark, data_dir) -> DataFrame``.
+"""Report jobs over the records of a data folder: ``job(spark, data_dir) -> DataFrame``.
 
-Each job decodes only the fields it needs from the raw lines and returns the report. The
-``*_SQL`` constants state the same reports in plain SQL (DuckDB dialect) over the tables,
-as an independent check of the Spark plans.
+Each job reads only the fields it needs: from the decoded records table when the folder
+holds one (``txn_records.parquet``, written once by ``write_records_table``), otherwise by
+decoding the raw lines of ``txn_lines.parquet``. The ``*_SQL`` constants state the same
+reports in plain SQL (DuckDB dialect) over the tables, as an independent check of the
+Spark plans.
 """
 
 from __future__ import annotations

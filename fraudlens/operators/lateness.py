@@ -38,7 +38,9 @@ def line_lateness(records: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) ->
     )
     block_max = timed.groupBy("file_name", "_block").agg(F.max("event_seconds").alias("_block_max"))
     earlier_blocks = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    before_block = block_max.select("file_name", "_block", F.max("_block_max").over(earlier_blocks).alias("_before_block"))
+    before_block = block_max.select(
+        "file_name", "_block", F.max("_block_max").over(earlier_blocks).alias("_before_block")
+    )
     earlier_lines = (
         Window.partitionBy("file_name", "_block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -47,7 +49,9 @@ def line_lateness(records: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) ->
     )
     latest_before = F.greatest(F.col("_before_line"), F.col("_before_block"))
     lateness = F.greatest(F.coalesce(latest_before - F.col("event_seconds"), F.lit(0)), F.lit(0))
-    return with_running.select("file_name", "line_no", "event_seconds", lateness.cast("bigint").alias("lateness_seconds"))
+    return with_running.select(
+        "file_name", "line_no", "event_seconds", lateness.cast("bigint").alias("lateness_seconds")
+    )
 
 
 def lateness_report(records: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:

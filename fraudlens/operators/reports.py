@@ -168,7 +168,8 @@ def fraud_distance_bands(records: DataFrame, band_km: int = 25, radius_km: float
         valid = valid & F.col(c).rlike(DECIMAL_TEXT)
     d = haversine_km(*[F.col(c).try_cast("double") for c in coords], radius_km=radius_km)
     band = (F.floor(d / band_km) * band_km).cast("int")
-    return records.where(valid).select(band.alias("band_km"), "is_fraud").groupBy("band_km").agg(_records_n(), _fraud_n())
+    banded = records.where(valid).select(band.alias("band_km"), "is_fraud")
+    return banded.groupBy("band_km").agg(_records_n(), _fraud_n())
 
 
 def fraud_weekday_hour_grid(records: DataFrame) -> DataFrame:

@@ -79,14 +79,22 @@ def month_city_documents_from_files(spark: SparkSession, count_path: str) -> Dat
 
 
 def load_category_documents(
-    spark: SparkSession, count_path: str, store: DocumentStore, collection: str = CATEGORY_COLLECTION, mode: str = "append"
+    spark: SparkSession,
+    count_path: str,
+    store: DocumentStore,
+    collection: str = CATEGORY_COLLECTION,
+    mode: str = "append",
 ) -> None:
     """Appends the documents of finished category count files (a rerun appends again)."""
     store.write(category_documents_from_files(spark, count_path), collection, mode)
 
 
 def load_month_city_documents(
-    spark: SparkSession, count_path: str, store: DocumentStore, collection: str = MONTH_CITY_COLLECTION, mode: str = "append"
+    spark: SparkSession,
+    count_path: str,
+    store: DocumentStore,
+    collection: str = MONTH_CITY_COLLECTION,
+    mode: str = "append",
 ) -> None:
     """Appends the documents of finished month-city count files (a rerun appends again)."""
     store.write(month_city_documents_from_files(spark, count_path), collection, mode)
@@ -174,7 +182,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--collection")
     parser.add_argument("--option", action="append", default=[], help="data source option key=value")
     parser.add_argument("--mode", default="append", choices=["append", "overwrite"])
-    parser.add_argument("--escape", default="doubled", choices=sorted(ESCAPES), help="how quotes are escaped in quoted fields")
+    parser.add_argument(
+        "--escape", default="doubled", choices=sorted(ESCAPES), help="how quotes are escaped in quoted fields"
+    )
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"fraudlens-{args.report}-counts").getOrCreate()
     try:
@@ -188,7 +198,8 @@ def main(argv: list[str] | None = None) -> int:
             if args.report == "category":
                 load_category_documents(spark, args.output, store, args.collection or CATEGORY_COLLECTION, args.mode)
             else:
-                load_month_city_documents(spark, args.output, store, args.collection or MONTH_CITY_COLLECTION, args.mode)
+                collection = args.collection or MONTH_CITY_COLLECTION
+                load_month_city_documents(spark, args.output, store, collection, args.mode)
     except Exception as exc:  # the exit status is the job's result
         print(f"job failed: {exc}", file=sys.stderr)
         return 1

@@ -15,7 +15,9 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, app_name: str = "fraudlens", shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, app_name: str = "fraudlens", shuffle_partitions: int | None = None
+) -> SparkSession:
     """A session with adaptive execution (coalescing, skew-join splitting) switched on."""
     builder = SparkSession.builder.appName(app_name)
     if master:

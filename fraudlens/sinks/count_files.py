@@ -20,7 +20,9 @@ def count_lines(counts: DataFrame, key_cols: Sequence[str], count_col: str) -> D
     return counts.select(F.concat(key, F.lit("\t"), F.col(count_col).cast("string")).alias("value"))
 
 
-def write_count_files(counts: DataFrame, path: str, key_cols: Sequence[str], count_col: str, mode: str = "errorifexists") -> None:
+def write_count_files(
+    counts: DataFrame, path: str, key_cols: Sequence[str], count_col: str, mode: str = "errorifexists"
+) -> None:
     """Writes the sorted count files; by default fails if ``path`` already exists."""
     ordered = counts.orderBy(*[F.col(k).asc() for k in key_cols])
     count_lines(ordered, key_cols, count_col).write.mode(mode).option("lineSep", LINE_SEP).text(path)

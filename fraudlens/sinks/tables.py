@@ -4,9 +4,10 @@ A ``TableStore`` names where a table lives: a JDBC database (``url`` plus driver
 properties, for example a MySQL server), a folder in a shared file system (``path``, any
 file format), or the session catalog (neither). Writes append by default; the mode is a
 parameter. A catalog table can be bucketed (``bucket_by``, ``buckets``): rows are stored
-hashed and sorted by the key, so joins on that key read the table without shuffling it. The history is updated in place with ``upsert``: the merged table is computed
-from the current one, its lineage cut by a reliable checkpoint in the cluster's checkpoint
-folder, then written back over the table.
+hashed and sorted by the key, so joins on that key read the table without shuffling it.
+The history is updated in place with ``replace``: the merged table is computed from the
+current one, its lineage cut by a reliable checkpoint in the cluster's checkpoint folder,
+then written back over the table.
 """
 
 from __future__ import annotations

@@ -10,6 +10,7 @@ Production jobs read a socket, a message topic or a landing folder and run until
         --group-id G --checkpoint C --documents-format mongodb --option connection.uri=...
     python -m fraudlens.streaming.jobs queue-month-city-change-log ... (same options)
     python -m fraudlens.streaming.jobs files-category-totals --input LANDING --output TOTALS --checkpoint C
+    python -m fraudlens.streaming.jobs queue-late-windows --servers S --topics T --output WINDOWS --checkpoint C
 
 The ``job(spark, data_dir)`` functions run the same streaming plans over the tables of a
 data folder read as file streams (the line table standing in for a socket, the message
@@ -176,21 +177,43 @@ def queue_lines_with_position(records: DataFrame) -> DataFrame:
     )
 
 
+def start_late_windows(
+    records: DataFrame,
+    path: str,
+    checkpoint: str,
+    lateness: str = "1 hour",
+    interval: str | None = None,
+    available_now: bool = False,
+):
+    """Appends each closed event-time hour of fraud counts to a Parquet folder table, once.
+
+    A window closes when the watermark (latest event time seen minus ``lateness``) passes
+    its end; records arriving later are dropped. The file sink's log makes each window land
+    exactly once across retries and restarts.
+    """
+    writer = (
+        windows.late_window_counts(records, lateness)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif interval:
+        writer = writer.trigger(processingTime=interval)
+    return writer.start()
+
+
 def stream_late_window_counts(spark: SparkSession, data_dir: str, lateness: str = "1 hour") -> DataFrame:
     """Hourly fraud counts closed by a watermark; windows still open at the end are not emitted."""
     base = scratch_path(spark, "late-windows")
     lines = queue_lines(message_table_stream(spark, data_dir))
-    counts = windows.late_window_counts(decode_records(lines, ["trans_date_trans_time", "is_fraud"]), lateness)
-    q = (
-        counts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{base}/windows")
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    records = decode_records(lines, ["trans_date_trans_time", "is_fraud"])
+    q = start_late_windows(records, f"{base}/windows", f"{base}/checkpoint", lateness, available_now=True)
     st.run_until_done(q, STREAM_TIMEOUT_SECONDS)
-    return spark.read.parquet(f"{base}/windows")
+    schema = "window_start timestamp_ntz, window_end timestamp_ntz, fraud_count bigint"
+    return _read_or_empty(spark, f"{base}/windows", schema, enforce=True)
 
 
 def run_incremental_category_totals(
@@ -237,10 +260,12 @@ def main(argv: list[str] | None = None) -> int:
             "queue-category-change-log",
             "queue-month-city-change-log",
             "files-category-totals",
+            "queue-late-windows",
         ],
     )
     parser.add_argument("--input", help="landing folder of CSV files (files-category-totals)")
     parser.add_argument("--output", help="folder for the current totals (files-category-totals)")
+    parser.add_argument("--lateness", default="1 hour", help="how long an event-time window stays open")
     parser.add_argument("--host", default="localhost")
     parser.add_argument("--port", type=int, default=9999)
     parser.add_argument("--servers")
@@ -266,6 +291,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"{args.job} needs --checkpoint")
     if args.job.startswith("files") and not (args.input and args.output):
         parser.error("files-category-totals needs --input and --output")
+    if args.job == "queue-late-windows" and not (args.output and args.checkpoint):
+        parser.error("queue-late-windows needs --output and --checkpoint")
     if args.job.startswith("queue") and not (args.servers and args.topics):
         parser.error("queue jobs need --servers and --topics")
     spark = SparkSession.builder.appName(f"fraudlens-{args.job}").getOrCreate()
@@ -286,6 +313,11 @@ def main(argv: list[str] | None = None) -> int:
             min_partitions=args.min_partitions,
         )
         lines = queue_lines(records)
+    if args.job == "queue-late-windows":
+        records = decode_records(lines, ["trans_date_trans_time", "is_fraud"])
+        q = start_late_windows(records, args.output, args.checkpoint, args.lateness, args.interval)
+        q.awaitTermination()
+        return 0
     if args.job.endswith("change-log"):
         store = DocumentStore(
             args.documents_format, args.database, args.documents_path, dict(kv.split("=", 1) for kv in args.option)

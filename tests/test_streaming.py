@@ -132,18 +132,11 @@ def test_late_windows_close_and_drop_too_late_records(spark, tmp_dir):
     ]
     for i, wave in enumerate(waves):
         _land(folder, f"w{i}.csv", [line(time=t) for t in wave], base + i)
+    from fraudlens.streaming.jobs import start_late_windows
+
     recs = decode_records(file_lines(spark, folder, 1), ["trans_date_trans_time", "is_fraud"])
     out, ck = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ck")
-    q = (
-        windows.late_window_counts(recs, "1 hour")
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", ck)
-        .trigger(availableNow=True)
-        .start()
-    )
-    st.run_until_done(q, 300)
+    st.run_until_done(start_late_windows(recs, out, ck, "1 hour", available_now=True), 300)
     got = {r.window_start.hour: r.fraud_count for r in spark.read.parquet(out).collect()}
     assert got == {10: 2, 12: 1, 13: 1}
 

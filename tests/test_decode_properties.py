@@ -26,3 +26,27 @@ def test_encoded_fields_decode_back(spark, rows):
     df = spark.createDataFrame([(i, encode(r)) for i, r in enumerate(rows)], "line_id long, value string")
     got = {r[0]: list(r[1:]) for r in decode_records(df, keep=["line_id"]).collect()}
     assert got == {i: r[: len(FIELD_NAMES)] for i, r in enumerate(rows)}
+
+
+key_text = st.text(alphabet=st.sampled_from(list('ab ,"é -_Z')), max_size=10)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.dictionaries(key_text, st.integers(min_value=0, max_value=10**12), min_size=1, max_size=30))
+def test_count_files_round_trip_exactly(spark, counts):
+    import tempfile
+
+    from fraudlens.sinks.count_files import write_count_files
+    from fraudlens.sources.files import read_count_files
+
+    path = tempfile.mkdtemp(prefix="fraudlens-counts-") + "/out"
+    df = spark.createDataFrame(list(counts.items()), "category string, fraud_count long")
+    write_count_files(df, path, ["category"], "fraud_count")
+    back = {r.key: r["count"] for r in read_count_files(spark, path).collect()}
+    assert back == counts
+    import os
+
+    parts = sorted(n for n in os.listdir(path) if n.startswith("part-"))
+    text = b"".join(open(os.path.join(path, n), "rb").read() for n in parts).decode("utf-8")
+    ordered = [ln.rsplit("\t", 1)[0] for ln in text.splitlines()]
+    assert ordered == sorted(ordered, key=lambda k: k.encode("utf-8"))

@@ -1,6 +1,7 @@
 """Runs one report over a data folder and writes its result.
 
     python -m fraudlens.plans.run fraud_rate_by_category /data/cards /reports/rate --format parquet
+    python -m fraudlens.plans.run top_fraud_cities_in_month /data/cards /reports/top --param month=2020-06 --param k=5
     python -m fraudlens.plans.run --list
 
 A data folder holds the tables as ``<name>.parquet`` (txn_lines, txn_messages, txn_history,
@@ -93,6 +94,11 @@ JOBS: dict[str, Job] = {
 }
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    return name, int(value) if value.lstrip("-").isdigit() else value
+
+
 def main(argv: list[str] | None = None) -> int:
     """Command line: run one report over a data folder and write it; returns the exit status."""
     parser = argparse.ArgumentParser(prog="fraudlens.plans.run", description="Run one report over a data folder")
@@ -102,15 +108,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite"])
     parser.add_argument("--list", action="store_true", help="print the job names")
+    parser.add_argument("--param", action="append", default=[], help="job parameter name=value (integers are read as such)")
     args = parser.parse_args(argv)
     if args.list:
         print("\n".join(sorted(JOBS)))
         return 0
     if not (args.job and args.data_dir and args.output):
         parser.error("job, data_dir and output are required")
+    params = dict(_parameter(p) for p in args.param)
     spark = SparkSession.builder.appName(f"fraudlens-{args.job}").getOrCreate()
     try:
-        JOBS[args.job](spark, args.data_dir).write.mode(args.mode).format(args.format).save(args.output)
+        JOBS[args.job](spark, args.data_dir, **params).write.mode(args.mode).format(args.format).save(args.output)
     except Exception as exc:  # the exit status is the job's result
         print(f"job failed: {exc}", file=sys.stderr)
         return 1

@@ -14,3 +14,9 @@ def test_runner_writes_a_report(spark, sf001, tmp_dir):
 def test_runner_lists_every_job(capsys):
     assert main(["--list"]) == 0
     assert capsys.readouterr().out.split() == sorted(JOBS)
+
+
+def test_runner_passes_job_parameters(spark, sf001, tmp_dir):
+    out = os.path.join(tmp_dir, "top")
+    assert main(["top_fraud_categories", sf001, out, "--param", "k=2"]) == 0
+    assert [r["rank"] for r in spark.read.parquet(out).orderBy("rank").collect()] == [1, 2]

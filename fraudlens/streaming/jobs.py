@@ -281,6 +281,12 @@ def main(argv: list[str] | None = None) -> int:
     )
     parser.add_argument("--checkpoint")
     parser.add_argument("--interval", default=st.DEFAULT_INTERVAL)
+    parser.add_argument(
+        "--output-mode",
+        default="complete",
+        choices=["complete", "update"],
+        help="console jobs: every total (complete) or only the totals that changed (update)",
+    )
     parser.add_argument("--documents-format", default="mongodb")
     parser.add_argument("--documents-path")
     parser.add_argument("--database")
@@ -333,7 +339,7 @@ def main(argv: list[str] | None = None) -> int:
         q = st.start_change_log(totals, writer, args.checkpoint)
     else:
         totals = st.category_totals(lines) if "category" in args.job else st.month_city_key_totals(lines)
-        q = st.start_console(totals, args.interval, checkpoint=args.checkpoint)
+        q = st.start_console(totals, args.interval, output_mode=args.output_mode, checkpoint=args.checkpoint)
     q.awaitTermination()
     return 0
 

@@ -190,9 +190,10 @@ def test_landing_is_exactly_once_across_restarts(spark, tmp_dir):
     assert landed.where(F.col("value").isNull()).count() == 6
 
 
-def test_console_sink_runs_on_an_interval(spark, landing):
+@pytest.mark.parametrize("mode", ["complete", "update"])
+def test_console_sink_runs_on_an_interval(spark, landing, mode):
     folder, _ = landing
-    q = st.start_console(st.category_totals(file_lines(spark, folder)), interval="1 second")
+    q = st.start_console(st.category_totals(file_lines(spark, folder)), interval="1 second", output_mode=mode)
     try:
         q.processAllAvailable()
         assert q.isActive

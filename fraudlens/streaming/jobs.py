@@ -216,25 +216,44 @@ def stream_late_window_counts(spark: SparkSession, data_dir: str, lateness: str
     return _read_or_empty(spark, f"{base}/windows", schema, enforce=True)
 
 
-def run_incremental_category_totals(
+def run_incremental_totals(
     spark: SparkSession,
     input_path: str,
     output_path: str,
     checkpoint: str,
+    report: str = "category",
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Brings the category totals up to date with every file landed under ``input_path``.
+    """Brings fraud totals up to date with every file landed under ``input_path``.
 
-    Files already processed (recorded in the checkpoint) are skipped; totals kept in the
-    checkpoint's state continue across stops and restarts; the current totals are
-    rewritten at ``output_path`` after each micro-batch. Run it on a schedule or after
+    ``report`` is "category" ([category, fraud_count]) or "month_city" ([monthYearCity,
+    fraud_count]). Files already processed (recorded in the checkpoint) are skipped; totals
+    kept in the checkpoint's state continue across stops and restarts; the current totals
+    are rewritten at ``output_path`` after each micro-batch. Run it on a schedule or after
     files land: each run processes what is new and stops.
     """
-    totals = st.category_totals(file_lines(spark, input_path, max_files_per_trigger))
+    lines = file_lines(spark, input_path, max_files_per_trigger)
+    if report == "category":
+        totals = st.category_totals(lines)
+    elif report == "month_city":
+        totals = st.month_city_key_totals(lines)
+    else:
+        raise ValueError("report must be 'category' or 'month_city'")
     q = st.start_snapshot(totals, output_path, checkpoint, available_now=True)
     st.run_until_done(q, STREAM_TIMEOUT_SECONDS)
 
 
+def run_incremental_category_totals(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Category totals over newly landed files (see ``run_incremental_totals``)."""
+    run_incremental_totals(spark, input_path, output_path, checkpoint, "category", max_files_per_trigger)
+
+
 def stream_fraud_counts_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud per event-time hour computed as a stream over the line table; equals the batch report."""
     return _final_snapshot(spark, hourly_windows_stream(line_table_stream(spark, data_dir)), "hourly-windows")
@@ -260,6 +279,7 @@ def main(argv: list[str] | None = None) -> int:
             "queue-category-change-log",
             "queue-month-city-change-log",
             "files-category-totals",
+            "files-month-city-totals",
             "queue-late-windows",
         ],
     )
@@ -296,7 +316,7 @@ def main(argv: list[str] | None = None) -> int:
     if (args.job.endswith("change-log") or args.job.startswith("files")) and not args.checkpoint:
         parser.error(f"{args.job} needs --checkpoint")
     if args.job.startswith("files") and not (args.input and args.output):
-        parser.error("files-category-totals needs --input and --output")
+        parser.error(f"{args.job} needs --input and --output")
     if args.job == "queue-late-windows" and not (args.output and args.checkpoint):
         parser.error("queue-late-windows needs --output and --checkpoint")
     if args.job.startswith("queue") and not (args.servers and args.topics):
@@ -304,7 +324,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"fraudlens-{args.job}").getOrCreate()
     use_rocksdb_state(spark)
     if args.job.startswith("files"):
-        run_incremental_category_totals(spark, args.input, args.output, args.checkpoint)
+        report = "category" if "category" in args.job else "month_city"
+        run_incremental_totals(spark, args.input, args.output, args.checkpoint, report)
         return 0
     if args.job.startswith("socket"):
         lines = socket_lines(spark, args.host, args.port)

@@ -258,3 +258,12 @@ def test_files_totals_command_processes_new_files_once(spark, tmp_dir, landing):
     _land(folder, "b9.csv", [line(category="c")], base + 90)
     assert main(argv) == 0
     assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [("a", 3), ("b", 1), ("c", 1)]
+
+
+def test_files_month_city_totals_command(spark, tmp_dir, landing):
+    from fraudlens.streaming.jobs import main
+
+    folder, _ = landing
+    out, ck = os.path.join(tmp_dir, "totals"), os.path.join(tmp_dir, "ck")
+    assert main(["files-month-city-totals", "--input", folder, "--output", out, "--checkpoint", ck]) == 0
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [("2019-01,Testville", 4)]

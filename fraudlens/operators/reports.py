@@ -263,3 +263,29 @@ def file_line_summary(classified: DataFrame) -> DataFrame:
             "fraud_records",
         )
     )
+
+
+# Amount bands in USD, as lower bounds: [0, 10), [10, 50), ..., [1000, infinity).
+AMOUNT_BAND_EDGES = (0, 10, 50, 100, 250, 500, 1000)
+
+
+def fraud_rate_by_amount_band(records: DataFrame, edges: tuple[int, ...] = AMOUNT_BAND_EDGES) -> DataFrame:
+    """[band_from, band_to, records, fraud_count, fraud_rate] per amount band.
+
+    Only valid amounts (optional '-', digits, at most two decimals) are used; a negative
+    amount falls in the band from null to 0. band_to is null for the top band.
+    """
+    amt = to_amount("amt")
+    lower = F.lit(None).cast("int")
+    upper = F.lit(edges[0])
+    for lo, hi in zip(edges, [*edges[1:], None]):
+        lower = F.when(amt >= lo, F.lit(lo)).otherwise(lower)
+        upper = F.when(amt >= lo, F.lit(hi).cast("int")).otherwise(upper)
+    return (
+        records.select(amt.alias("_amt"), lower.alias("band_from"), upper.alias("band_to"), "is_fraud")
+        .where(F.col("_amt").isNotNull())
+        .groupBy("band_from", "band_to")
+        .agg(_records_n(), _fraud_n())
+        .withColumn("fraud_rate", F.col("fraud_count").cast("double") / F.col("records"))
+    )
+

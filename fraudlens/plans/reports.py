@@ -454,3 +454,24 @@ r AS (SELECT file_name, greatest(coalesce(max(s) OVER (PARTITION BY file_name OR
 SELECT file_name, count(*) AS timed_records, count(*) FILTER (WHERE late > 0) AS late_records,
        max(late) AS max_lateness_seconds FROM r GROUP BY file_name"""
 )
+
+
+def fraud_rate_by_amount_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[band_from, band_to, records, fraud_count, fraud_rate]: fraud share by amount band."""
+    return reports.fraud_rate_by_amount_band(records_of(spark, data_dir, ["amt", "is_fraud"]))
+
+
+FRAUD_RATE_BY_AMOUNT_BAND_SQL = with_records_sql(
+    """, a AS (SELECT CAST(amt AS DECIMAL(12,2)) AS amt, is_fraud FROM records
+           WHERE regexp_full_match(amt, '-?[0-9]+(\\.[0-9]{1,2})?')),
+b AS (SELECT CASE WHEN amt >= 1000 THEN 1000 WHEN amt >= 500 THEN 500 WHEN amt >= 250 THEN 250
+                  WHEN amt >= 100 THEN 100 WHEN amt >= 50 THEN 50 WHEN amt >= 10 THEN 10
+                  WHEN amt >= 0 THEN 0 END AS band_from,
+             CASE WHEN amt >= 1000 THEN NULL WHEN amt >= 500 THEN 1000 WHEN amt >= 250 THEN 500
+                  WHEN amt >= 100 THEN 250 WHEN amt >= 50 THEN 100 WHEN amt >= 10 THEN 50
+                  WHEN amt >= 0 THEN 10 ELSE 0 END AS band_to, is_fraud FROM a)
+SELECT CAST(band_from AS INTEGER) AS band_from, CAST(band_to AS INTEGER) AS band_to, count(*) AS records,
+       count(*) FILTER (WHERE is_fraud = '1') AS fraud_count,
+       CAST(count(*) FILTER (WHERE is_fraud = '1') AS DOUBLE) / count(*) AS fraud_rate FROM b GROUP BY 1, 2"""
+)
+

@@ -62,6 +62,7 @@ JOBS: dict[str, Job] = {
     "approx_fraud_amount_quantiles": reports.approx_fraud_amount_quantiles,
     "approx_top_fraud_cities": reports.approx_top_fraud_cities,
     "line_lateness_report": reports.line_lateness_report,
+    "fraud_rate_by_amount_band": reports.fraud_rate_by_amount_band,
     # History store, change log and message topic.
     "fraud_history_store": store_jobs.fraud_history_store,
     "typed_cast_rejects": store_jobs.typed_cast_rejects,

@@ -56,3 +56,16 @@ def test_top_k_ties_break_by_key_bytes(spark):
     assert got == [(1, "c", 5), (2, "Z", 2), (3, "a", 2), (4, "b", 2)]
     assert top_k(counts, "key", 10).count() == 5
     assert top_k(counts.where(F.lit(False)), "key", 3).count() == 0
+
+
+def test_amount_bands_at_their_edges(spark):
+    from fraudlens.operators.reports import fraud_rate_by_amount_band
+
+    amounts = ["-3.5", "0", "9.99", "10", "49.5", "999.99", "1000", "25000", "abc", "1.234"]
+    df = spark.createDataFrame([(line(amt=a, is_fraud="1" if a == "1000" else "0"),) for a in amounts], "value string")
+    recs = decode_records(df, ["amt", "is_fraud"])
+    got = sorted(
+        ((r.band_from if r.band_from is not None else -1), r.band_to, r.records, r.fraud_count)
+        for r in fraud_rate_by_amount_band(recs).collect()
+    )
+    assert got == [(-1, 0, 1, 0), (0, 10, 2, 0), (10, 50, 2, 0), (500, 1000, 1, 0), (1000, None, 2, 1)]

@@ -43,6 +43,7 @@ CASES = {
         reports.FRAUD_BY_MONTH_CITY_NORMALIZED_SQL,
     ),
     "fraud_distance_bands": (reports.fraud_distance_bands, reports.FRAUD_DISTANCE_BANDS_SQL),
+    "fraud_rate_by_amount_band": (reports.fraud_rate_by_amount_band, reports.FRAUD_RATE_BY_AMOUNT_BAND_SQL),
     "fraud_weekday_hour_grid": (reports.fraud_weekday_hour_grid, reports.FRAUD_WEEKDAY_HOUR_GRID_SQL),
     "fraud_counts_hourly_windows": (reports.fraud_counts_hourly_windows, reports.FRAUD_COUNTS_HOURLY_WINDOWS_SQL),
     "card_amount_anomalies": (reports.card_amount_anomalies, reports.CARD_AMOUNT_ANOMALIES_SQL),

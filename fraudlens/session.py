@@ -48,6 +48,10 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_STATE_STORE)
+        # Commit only each micro-batch's changes instead of whole state snapshots.
+        changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+        if spark.conf.get(changelog, None) is None:
+            spark.conf.set(changelog, "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

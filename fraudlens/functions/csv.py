@@ -4,9 +4,9 @@ The line grammar: fields are separated by commas; a field is either free of '"'
 quoted, with any quote inside a quoted field doubled. Anything else (a stray quote, a quote
 never closed, text after a closing quote) makes the whole line malformed.
 
-The expressions here are built-in regular-expression and array functions, so Catalyst keeps
-them in whole-stage code generation; no Python runs per line. Lines without any quote, the
-common case, skip the regular expressions and use a plain split.
+The expressions here are built-in regular-expression and array functions evaluated in the
+JVM; no Python runs per line. Lines without any quote skip the regular expressions and
+use a plain split.
 
 All patterns use possessive quantifiers over character classes, so matching is linear and
 never recurses per character: values thousands of characters long are safe.

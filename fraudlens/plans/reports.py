@@ -18,12 +18,18 @@ from fraudlens.operators import cards, counts, lateness, normalized, reports, sk
 from fraudlens.operators.records import classify_lines, decode_records, quarantine_lines, with_records_sql
 from fraudlens.schema import FIELD_NAMES
 from fraudlens.session import scratch_path
-from fraudlens.sources.tables import RECORDS, line_table, read_table
+from fraudlens.sources.tables import RECORDS, line_table, read_table, table_path
 
 
 def records_table(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    """The data folder's decoded records table, when one has been written."""
+    """The data folder's decoded records table, when one has been written completely.
+
+    A table counts only once its write committed (Spark's ``_SUCCESS`` marker), so a
+    write that died halfway is never read as if it held every record.
+    """
+    path = table_path(data_dir, RECORDS)
     try:
+        spark.read.text(f"{path}/_SUCCESS")
         return read_table(spark, data_dir, RECORDS)
     except AnalysisException:
         return None

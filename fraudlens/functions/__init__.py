@@ -1,0 +1 @@
+"""Column expressions: the CSV line grammar, strict typed conversions, keys and distances."""

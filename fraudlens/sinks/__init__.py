@@ -1,0 +1 @@
+"""Writers: count files, document collections, relational tables and message topics."""

@@ -1,0 +1 @@
+"""Readers: text lines and their numbers, count files, and the Parquet tables of a data folder."""

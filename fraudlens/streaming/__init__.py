@@ -1,0 +1 @@
+"""Structured Streaming sources, running totals, change logs, windows, landing and jobs."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fraudlens.llm.tables import documents, stored
+from fraudlens.llm.tables import documents, small_side, stored
 
 WEIGHTS = (1, 2, 3)  # given to the sources in order, over and over
 MOST_REPEATS = 3
@@ -93,6 +93,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - sum(LEVELS))
     sizes = stored(docs.select("doc_id", "source", word_count().alias("size"), place.alias("place")), "mix-sizes")
     found = thresholds(sizes, stored(source_targets(sizes), "mix-targets")).withColumnRenamed("source", "of")
+    found = small_side(stored(found, "mix-shares"))
     once_more = (F.col("place") < F.col("threshold")).cast("long")
     return sizes.join(found, F.col("source").eqNullSafe(F.col("of"))).select(
         "doc_id", "source", "size", "source_size", "target", (F.col("size") * (F.col("whole") + once_more)).alias("taken")

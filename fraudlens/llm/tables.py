@@ -20,15 +20,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_narrow(df: DataFrame, narrow: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
-    """Joins ``df`` with a table of few short columns, which should already be stored.
+def small_side(narrow: DataFrame) -> DataFrame:
+    """A join side of few short columns, which should already be stored.
 
-    The narrow side is counted first: up to ``BROADCAST_ROWS`` rows it is broadcast, so the
-    texts in ``df`` stay where they are; beyond that both sides are shuffled by ``key``.
+    It is counted first: up to ``BROADCAST_ROWS`` rows it is broadcast, so the other side
+    stays where it is; beyond that both sides are shuffled.
     """
-    if narrow.count() <= BROADCAST_ROWS:
-        narrow = F.broadcast(narrow)
-    return df.join(narrow, key, how)
+    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
+
+
+def join_narrow(df: DataFrame, narrow: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Joins ``df`` with a ``small_side`` by the columns ``key``."""
+    return df.join(small_side(narrow), key, how)
 
 
 def documents(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:

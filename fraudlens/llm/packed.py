@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from fraudlens.llm.words import text_bytes
 
-CHUNK_BYTES = 32 << 20  # of text that a task packs at a time
+CHUNK_BYTES = 8 << 20  # of text that a task packs at a time
 Pairs = dict[str, np.ndarray]
 
 
@@ -50,6 +50,16 @@ def by_bucket(bucket: np.ndarray, pairs: Pairs) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([bucket[start]], pa.int32()), *columns], ["bucket", *pairs])
 
 
+def _joined(column: pa.ChunkedArray) -> memoryview:
+    """The bytes of all rows of a binary column, which Arrow keeps one after the other."""
+    array = column.combine_chunks()
+    if not len(array):
+        return memoryview(b"")
+    _, offsets, data = array.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[array.offset : array.offset + len(array) + 1]
+    return memoryview(data)[offsets[0] : offsets[-1]]
+
+
 def unpacked(table: pa.Table, **kinds: type) -> Pairs:
     """The arrays of all rows of a bucket, joined."""
-    return {name: np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in kinds.items()}
+    return {name: np.frombuffer(_joined(table.column(name)), kind) for name, kind in kinds.items()}

@@ -20,8 +20,8 @@ Pairs = dict[str, np.ndarray]
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Buckets to deal pairs into: one for each shuffle partition, which is sized to fit a task."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Buckets to deal pairs into: two for each shuffle partition, which is sized to fit a task."""
+    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def chunks(batches: Iterator[pa.RecordBatch], key: str = "doc_id") -> Iterator[list[tuple[int, bytes]]]:
@@ -45,7 +45,7 @@ def by_bucket(bucket: np.ndarray, pairs: Pairs) -> Iterator[pa.RecordBatch]:
     bucket = bucket[order]
     pairs = {name: values[order] for name, values in pairs.items()}
     starts = np.flatnonzero(np.diff(bucket, prepend=-1)).tolist()
-    for start, end in zip(starts, [*starts[1:], len(bucket)], strict=True):
+    for start, end in zip(starts, [*starts, len(bucket)][1:], strict=True):
         columns = [pa.array([values[start:end].tobytes()], pa.binary()) for values in pairs.values()]
         yield pa.RecordBatch.from_arrays([pa.array([bucket[start]], pa.int32()), *columns], ["bucket", *pairs])
 

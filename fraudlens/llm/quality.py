@@ -191,8 +191,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
     return grow(np.array(found["statistics"].tolist()).reshape(-1, len(STATISTICS)), found["quality"].to_numpy(float))
 
 
-def score_texts(docs: DataFrame, trees: Trees) -> DataFrame:
-    """``docs`` with a column ``quality_score``: the probability that the whole text is good.
+def score_texts(docs: DataFrame, trees: Trees, name: str = "quality_score") -> DataFrame:
+    """``docs`` with a column ``name``: the probability that the whole text is good.
 
     A null text counts as empty. All other columns are kept.
     """
@@ -202,7 +202,7 @@ def score_texts(docs: DataFrame, trees: Trees) -> DataFrame:
         rows = [statistics((x or "").encode()) for x in texts]
         return pd.Series(trees.score(np.array(rows).reshape(-1, len(STATISTICS))))
 
-    return docs.withColumn("quality_score", score("text"))
+    return docs.withColumn(name, score("text"))
 
 
 def held_out(doc_id: str = "doc_id"):

@@ -34,6 +34,14 @@ def join_narrow(df: DataFrame, narrow: DataFrame, key: str | list[str], how: str
     return df.join(small_side(narrow), key, how)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {x.lower() for x in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def documents(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
     """Columns of the documents table of a data folder."""
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet").select(*columns)

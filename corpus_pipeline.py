@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.llm import bpe, exact, jaccard, mixing, quality
-from fraudlens.llm.tables import join_narrow, stored
+from fraudlens.llm.tables import free_name, join_narrow, stored
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
-    scored = quality.score_texts(docs, quality.train_on_labels(spark, docs, sf_dir))
-    return scored.where(F.col("quality_score") >= quality.ACCEPTED_SCORE).drop("quality_score")
+    name = free_name(docs, "quality_score")
+    scored = quality.score_texts(docs, quality.train_on_labels(spark, docs, sf_dir), name)
+    return scored.where(F.col(name) >= quality.ACCEPTED_SCORE).drop(name)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +40,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes documents by source weight; one that the mix takes several times is repeated."""
     taken = mixing.mix_sources(docs).where("taken > 0")
-    times = stored(taken.groupBy("doc_id").agg(F.max(F.expr("taken div size")).cast("int").alias("times")), "mix-repeats")
-    repeated = join_narrow(docs, times, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times"))))
+    name = free_name(docs, "copies")
+    times = F.sequence(F.lit(1), F.max(F.expr("taken div size")))
+    times = stored(taken.groupBy("doc_id").agg(times.alias(name)), "mix-repeats")
+    repeated = join_narrow(docs, times, "doc_id").withColumn(name, F.explode(name))
     return repeated.select(docs.columns)
 
 

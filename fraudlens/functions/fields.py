@@ -65,10 +65,10 @@ def to_long(text: str | Column) -> Column:
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
 
 
-def to_amount(text: str | Column) -> Column:
-    """decimal(12,2) from an optional '-', digits and at most two decimals; else null."""
+def to_amount(text: str | Column, digits: int = 12) -> Column:
+    """decimal(digits,2) from an optional '-', digits and at most two decimals; else null."""
     t = col_of(text)
-    return F.when(t.rlike(AMOUNT_TEXT), t.try_cast("decimal(12,2)"))
+    return F.when(t.rlike(AMOUNT_TEXT), t.try_cast(f"decimal({digits},2)"))
 
 
 def to_amount_double(text: str | Column) -> Column:

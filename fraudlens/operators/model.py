@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,13 +51,24 @@ def transaction_features(typed: DataFrame) -> DataFrame:
 
 
 def classifier_pipeline(max_iter: int = 20, max_depth: int = 5, seed: int = 7) -> Pipeline:
-    """Category and gender indexers, feature assembly and a gradient-boosted tree classifier."""
+    """Category and gender as fraud rates, feature assembly and a gradient-boosted tree classifier.
+
+    The rates come from the training rows, so any number of categories makes one numeric feature.
+    """
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
         for c in CATEGORICAL_FEATURES
     ]
+    encoder = TargetEncoder(
+        inputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
+        outputCols=[f"{c}_rate" for c in CATEGORICAL_FEATURES],
+        labelCol="label",
+        targetType="binary",
+        handleInvalid="keep",
+        smoothing=20.0,
+    )
     assembler = VectorAssembler(
-        inputCols=[*NUMERIC_FEATURES, *[f"{c}_idx" for c in CATEGORICAL_FEATURES]],
+        inputCols=[*NUMERIC_FEATURES, *[f"{c}_rate" for c in CATEGORICAL_FEATURES]],
         outputCol="features",
         handleInvalid="keep",
     )
@@ -69,7 +80,7 @@ def classifier_pipeline(max_iter: int = 20, max_depth: int = 5, seed: int = 7) -
         maxBins=64,
         seed=seed,
     )
-    return Pipeline(stages=[*indexers, assembler, gbt])
+    return Pipeline(stages=[*indexers, encoder, assembler, gbt])
 
 
 def train_classifier(labelled: DataFrame, **params) -> PipelineModel:
@@ -80,7 +91,7 @@ def train_classifier(labelled: DataFrame, **params) -> PipelineModel:
 
 def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
     """(feature, importance) pairs of the fitted trees, in feature order."""
-    names = [*NUMERIC_FEATURES, *[f"{c}_idx" for c in CATEGORICAL_FEATURES]]
+    names = [*NUMERIC_FEATURES, *[f"{c}_rate" for c in CATEGORICAL_FEATURES]]
     weights = model.stages[-1].featureImportances.toArray()
     return [(n, float(w)) for n, w in zip(names, weights)]
 
@@ -112,6 +123,8 @@ def _unit_vector(lat: Column, lon: Column) -> list[Column]:
 def location_clusters(points: DataFrame, k: int = 8, seed: int = 11, max_iter: int = 30) -> DataFrame:
     """[cluster, center_lat, center_long, fraud_count, mean_distance_km] of k geographic hot spots.
 
+    Without points there are no rows.
+
     Points (columns lat, long in degrees) become unit vectors on the sphere, so k-means
     distances follow great circles; centres are projected back to latitude and longitude.
     """
@@ -119,6 +132,9 @@ def location_clusters(points: DataFrame, k: int = 8, seed: int = 11, max_iter: i
     vecs = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(
         points.select("lat", "long", x.alias("x"), y.alias("y"), z.alias("z"))
     )
+    if vecs.isEmpty():
+        columns = "cluster int, center_lat double, center_long double, fraud_count bigint, mean_distance_km double"
+        return points.sparkSession.createDataFrame([], columns)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(vecs)
     assigned = model.transform(vecs)
     per = assigned.groupBy("cluster").agg(

@@ -77,11 +77,10 @@ def fraud_by_month(records: DataFrame) -> DataFrame:
     )
 
 
-def _previous_month(month: Column) -> Column:
-    index = F.substring(month, 1, 4).try_cast("int") * 12 + F.substring(month, 6, 2).try_cast("int") - 2
-    year = F.floor(index / 12).cast("int")
-    mon = (index - year * 12 + 1).cast("int")
-    return F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"), F.lpad(mon.cast("string"), 2, "0"))
+def _month_number(month: Column) -> Column:
+    """Months since year 0 of a 'yyyy-MM' text; null for a month outside 01 to 12."""
+    number = F.substring(month, 6, 2).try_cast("int")
+    return F.when(number.between(1, 12), F.substring(month, 1, 4).try_cast("int") * 12 + number)
 
 
 def fraud_month_over_month_by_category(records: DataFrame) -> DataFrame:
@@ -98,15 +97,14 @@ def fraud_month_over_month_by_category(records: DataFrame) -> DataFrame:
         .groupBy("category", "month")
         .agg(F.count(F.lit(1)).alias("fraud_count"))
     )
-    w = Window.partitionBy("category").orderBy("month")
-    prev_month = F.lag("month").over(w)
-    prev_n = F.lag("fraud_count").over(w)
-    prev_count = F.when(prev_month == _previous_month(F.col("month")), prev_n).otherwise(F.lit(0)).cast("bigint")
+    number = _month_number(F.col("month"))
+    before = Window.partitionBy("category", number.isNull()).orderBy(number).rangeBetween(-1, -1)
+    prev_count = F.when(number.isNotNull(), F.sum("fraud_count").over(before))
     return monthly.select(
         "category",
         "month",
         "fraud_count",
-        prev_count.alias("prev_count"),
+        F.coalesce(prev_count, F.lit(0)).cast("bigint").alias("prev_count"),
     ).withColumn("change", F.col("fraud_count") - F.col("prev_count"))
 
 
@@ -116,7 +114,7 @@ def fraud_amount_by_category(records: DataFrame) -> DataFrame:
     Amounts that are not an optional '-', digits and at most two decimals are ignored in
     the sum and the average, but the record still counts.
     """
-    amt = to_amount("amt")
+    amt = to_amount("amt", digits=28)
     return (
         records.where(fraud_filter())
         .select("category", amt.alias("amt"))
@@ -129,7 +127,7 @@ def fraud_amount_by_category(records: DataFrame) -> DataFrame:
         .select(
             "category",
             "fraud_count",
-            F.col("fraud_amount").cast("decimal(22,2)").alias("fraud_amount"),
+            F.col("fraud_amount").try_cast("decimal(22,2)").alias("fraud_amount"),
             (F.col("fraud_amount").cast("double") / F.when(F.col("_n_amt") > 0, F.col("_n_amt"))).alias("avg_amount"),
         )
     )
@@ -275,7 +273,7 @@ def fraud_rate_by_amount_band(records: DataFrame, edges: tuple[int, ...] = AMOUN
     Only valid amounts (optional '-', digits, at most two decimals) are used; a negative
     amount falls in the band from null to 0. band_to is null for the top band.
     """
-    amt = to_amount("amt")
+    amt = to_amount("amt", digits=28)
     lower = F.lit(None).cast("int")
     upper = F.lit(edges[0])
     for lo, hi in zip(edges, [*edges[1:], None]):

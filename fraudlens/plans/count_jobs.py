@@ -118,16 +118,17 @@ def category_fraud_count_files(spark: SparkSession, data_dir: str, output_path:
     """Category count files from the line table; returns [category, fraud_count] read back from the files."""
     out = output_path or scratch_path(spark, "category-counts")
     write_category_count_files(line_table(spark, data_dir, ["value"]), out)
-    return category_documents_from_files(spark, out)
+    return category_documents_from_files(spark, out).orderBy("category")
 
 
 def month_city_fraud_count_files(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Month-city count files from the line table; returns [month, city, fraud_count] read back."""
     out = output_path or scratch_path(spark, "month-city-counts")
     write_month_city_count_files(line_table(spark, data_dir, ["value"]), out)
-    return month_city_documents_from_files(spark, out).select(
-        F.col("date").alias("month"), "city", F.col("count").alias("fraud_count")
-    )
+    counted = read_count_files(spark, out).orderBy("key")
+    # A written month has seven characters, which may hold a comma themselves.
+    month, city = F.substring("key", 1, 7), F.substr("key", F.lit(9))
+    return counted.select(month.alias("month"), city.alias("city"), F.col("count").alias("fraud_count"))
 
 
 def count_files_read_back(spark: SparkSession, data_dir: str) -> DataFrame:

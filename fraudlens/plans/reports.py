@@ -1,8 +1,8 @@
 """Report jobs over the records of a data folder: ``job(spark, data_dir) -> DataFrame``.
 
-Each job reads only the fields it needs: from the decoded records table when the folder
-holds one (``txn_records.parquet``, written once by ``write_records_table``), otherwise by
-decoding the raw lines of ``txn_lines.parquet``. The ``*_SQL`` constants state the same
+Each job decodes only the fields it needs from the raw lines of ``txn_lines.parquet``. To
+decode once for many reports, write a records table (``write_records_table``) and hand it to
+the functions of ``fraudlens.operators`` yourself. The ``*_SQL`` constants state the same
 reports in plain SQL (DuckDB dialect) over the tables, as an independent check of the
 Spark plans.
 """
@@ -11,28 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.operators import cards, counts, lateness, normalized, reports, sketches
 from fraudlens.operators.records import classify_lines, decode_records, quarantine_lines, with_records_sql
 from fraudlens.schema import FIELD_NAMES
 from fraudlens.session import scratch_path
-from fraudlens.sources.tables import RECORDS, line_table, read_table, table_path
-
-
-def records_table(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    """The data folder's decoded records table, when one has been written completely.
-
-    A table counts only once its write committed (Spark's ``_SUCCESS`` marker), so a
-    write that died halfway is never read as if it held every record.
-    """
-    path = table_path(data_dir, RECORDS)
-    try:
-        spark.read.text(f"{path}/_SUCCESS")
-        return read_table(spark, data_dir, RECORDS)
-    except AnalysisException:
-        return None
+from fraudlens.sources.tables import line_table
 
 
 RECORD_TABLE_KEEP = ("line_id", "file_name", "line_no", "value")
@@ -41,9 +26,9 @@ RECORD_TABLE_KEEP = ("line_id", "file_name", "line_no", "value")
 def transaction_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the line table: line_id, file_name, line_no, the line text and the 23 fields.
 
-    Stored as ``<data folder>/txn_records.parquet`` (see ``write_records_table``), it is
-    what the reports read: each then scans only the columns it uses instead of decoding
-    every line again, which is the dominant cost of a report over raw lines.
+    Once stored (see ``write_records_table``), any report function of ``fraudlens.operators``
+    takes it: each then scans only the columns it uses instead of decoding every line again,
+    which is the dominant cost of a report over raw lines.
     """
     return decode_records(line_table(spark, data_dir), keep=list(RECORD_TABLE_KEEP))
 
@@ -63,15 +48,7 @@ def write_records_table(spark: SparkSession, data_dir: str, output_path: str, mo
 
 
 def records_of(spark: SparkSession, data_dir: str, fields: Sequence[str] | None, keep: Sequence[str] = ()) -> DataFrame:
-    """Records with the named fields (and line-table columns ``keep``).
-
-    Read from the decoded records table when the data folder holds one, otherwise decoded
-    from the raw lines.
-    """
-    names = list(FIELD_NAMES if fields is None else fields)
-    stored = records_table(spark, data_dir)
-    if stored is not None:
-        return stored.select(*keep, *names)
+    """Records with the named fields (and line-table columns ``keep``), decoded from the lines."""
     cols = list(dict.fromkeys([*keep, "value"]))
     return decode_records(line_table(spark, data_dir, cols), fields, keep=keep)
 
@@ -246,7 +223,7 @@ def fraud_amount_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FRAUD_AMOUNT_BY_CATEGORY_SQL = with_records_sql(
     """, a AS (SELECT category, CASE WHEN regexp_full_match(amt, '-?[0-9]+(\\.[0-9]{1,2})?')
-                THEN CAST(amt AS DECIMAL(12,2)) END AS amt FROM records WHERE is_fraud = '1')
+                THEN CAST(amt AS DECIMAL(28,2)) END AS amt FROM records WHERE is_fraud = '1')
 SELECT category, count(*) AS fraud_count, CAST(sum(amt) AS DECIMAL(22,2)) AS fraud_amount,
        CAST(sum(amt) AS DOUBLE) / nullif(count(amt), 0) AS avg_amount FROM a GROUP BY category"""
 )

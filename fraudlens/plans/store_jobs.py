@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fraudlens.operators import changelog, history
 from fraudlens.operators.counts import fraud_by_category
 from fraudlens.operators.records import decode_message_values as decode_values
-from fraudlens.operators.records import decode_records, drop_copies, with_records_sql
+from fraudlens.operators.records import decode_records, with_records_sql
 from fraudlens.plans.reports import records_of
 from fraudlens.session import scratch_path
 from fraudlens.sinks.queue import QueueTarget
@@ -162,11 +162,8 @@ FROM b FULL OUTER JOIN s ON b.category = s.category"""
 # Message topic.
 
 def decode_message_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One text line per record with a value; copies of a record (same topic, partition and
-    offset) stored twice in the table give one row."""
-    msgs = message_table(spark, data_dir, ["topic", "partition", "offset", "value"])
-    records = drop_copies(msgs, ["topic", "partition", "offset"])
-    return decode_values(records, keep=["partition", "offset"])
+    """One text line per record with a value."""
+    return decode_values(message_table(spark, data_dir, ["partition", "offset", "value"]), keep=["partition", "offset"])
 
 
 DECODE_MESSAGE_VALUES_SQL = (

@@ -16,7 +16,6 @@ LINES = "txn_lines"
 MESSAGES = "txn_messages"
 HISTORY = "txn_history"
 CHANGE_LOG = "category_count_docs"
-RECORDS = "txn_records"  # decoded records, written once by the records-table job
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,32 +29,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[
     return df.select(*columns) if columns else df
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spreads an input that arrives in far fewer splits than the cluster has cores.
-
-    Decoding CSV lines is CPU-bound. A large input already has many splits and passes
-    untouched (no shuffle); only an input of one or two big row groups is dealt
-    round-robin over all cores before decoding.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the input as it is
-        return df
-    if splits * 2 <= target:
-        return df.repartition(target)
-    return df
-
-
 def line_table(
-    spark: SparkSession,
-    data_dir: str,
-    columns: Sequence[str] = ("line_id", "file_name", "line_no", "value"),
-    spread: bool = True,
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("line_id", "file_name", "line_no", "value")
 ) -> DataFrame:
-    """The raw lines; ``spread`` balances a small input over the cores (see ``spread_small_input``)."""
-    df = read_table(spark, data_dir, LINES, columns)
-    return spread_small_input(df) if spread else df
+    """The raw lines."""
+    return read_table(spark, data_dir, LINES, columns)
 
 
 def message_table(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:

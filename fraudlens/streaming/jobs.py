@@ -40,30 +40,18 @@ from fraudlens.streaming.sources import file_lines, queue_lines, queue_records,
 CHANGE_LOG_COLLECTION = "fraud_category_counts_stream"
 LANDED_SCHEMA = "topic string, partition int, offset bigint, key string, value string, timestamp timestamp"
 MONTH_CITY_CHANGE_LOG_COLLECTION = "fraud_date_city_counts_stream"
-STREAM_TIMEOUT_SECONDS = 1800.0
 
 
 # Streams over the tables of a data folder.
 
-def _spread_single_file(spark: SparkSession, stream: DataFrame) -> DataFrame:
-    # A one-file table is a single split in every micro-batch; deal its rows over the cores
-    # so decoding is not one task. Folders of many files need no such step.
-    try:
-        cores = spark.sparkContext.defaultParallelism
-    except Exception:  # sessions without a local SparkContext keep the stream as it is
-        return stream
-    return stream.repartition(cores)
-
-
 def line_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line table's text lines as a stream (column ``value``)."""
-    lines = table_stream(spark, table_path(data_dir, LINES), LINE_TABLE_SCHEMA).select("value")
-    return _spread_single_file(spark, lines)
+    return table_stream(spark, table_path(data_dir, LINES), LINE_TABLE_SCHEMA).select("value")
 
 
 def message_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message table as a stream of queue records."""
-    return _spread_single_file(spark, table_stream(spark, table_path(data_dir, MESSAGES), MESSAGE_SCHEMA))
+    return table_stream(spark, table_path(data_dir, MESSAGES), MESSAGE_SCHEMA)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType | str, enforce: bool = False) -> DataFrame:
@@ -74,14 +62,16 @@ def _read_or_empty(spark: SparkSession, path: str, schema: StructType | str, enf
     reader = spark.read.schema(schema) if enforce else spark.read
     try:
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
 def _final_snapshot(spark: SparkSession, totals: DataFrame, purpose: str) -> DataFrame:
     base = scratch_path(spark, purpose)
     q = st.start_snapshot(totals, f"{base}/totals", f"{base}/checkpoint", available_now=True)
-    st.run_until_done(q, STREAM_TIMEOUT_SECONDS)
+    st.run_until_done(q)
     return _read_or_empty(spark, f"{base}/totals", totals.schema)
 
 
@@ -111,7 +101,7 @@ def queue_month_city_running_totals(spark: SparkSession, data_dir: str) -> DataF
 def _change_log_result(spark: SparkSession, totals: DataFrame, purpose: str, keys: list[str]) -> DataFrame:
     base = scratch_path(spark, purpose)
     q = st.start_change_log(totals, st.change_log_writer(f"{base}/log"), f"{base}/checkpoint", available_now=True)
-    st.run_until_done(q, STREAM_TIMEOUT_SECONDS)
+    st.run_until_done(q)
     log_schema = StructType([*totals.schema.fields, StructField("batch_id", LongType())])
     log = _read_or_empty(spark, f"{base}/log", log_schema).withColumn("batch_id", F.col("batch_id").cast("bigint"))
     return st.latest_from_change_log(log, keys)
@@ -155,7 +145,7 @@ def queue_lines_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     base = scratch_path(spark, "queue-landing")
     records = message_table_stream(spark, data_dir)
     q = land_queue_lines(records, f"{base}/lines", f"{base}/checkpoint", True)
-    st.run_until_done(q, STREAM_TIMEOUT_SECONDS)
+    st.run_until_done(q)
     return _read_or_empty(spark, f"{base}/lines", LANDED_SCHEMA, enforce=True)
 
 
@@ -166,7 +156,7 @@ def stream_dedup_fraud_by_category(spark: SparkSession, data_dir: str) -> DataFr
     records = decode_records(lines, ["category", "trans_num", "is_fraud"], keep=["partition", "offset"])
     winners = windows.first_delivery_categories(records)
     q = st.start_change_log(winners, st.change_log_writer(f"{base}/log"), f"{base}/checkpoint", available_now=True)
-    st.run_until_done(q, STREAM_TIMEOUT_SECONDS)
+    st.run_until_done(q)
     return windows.distinct_frauds_by_category(st.read_change_log(spark, f"{base}/log"))
 
 
@@ -211,7 +201,7 @@ def stream_late_window_counts(spark: SparkSession, data_dir: str, lateness: str
     lines = queue_lines(message_table_stream(spark, data_dir))
     records = decode_records(lines, ["trans_date_trans_time", "is_fraud"])
     q = start_late_windows(records, f"{base}/windows", f"{base}/checkpoint", lateness, available_now=True)
-    st.run_until_done(q, STREAM_TIMEOUT_SECONDS)
+    st.run_until_done(q)
     schema = "window_start timestamp_ntz, window_end timestamp_ntz, fraud_count bigint"
     return _read_or_empty(spark, f"{base}/windows", schema, enforce=True)
 
@@ -240,7 +230,7 @@ def run_incremental_totals(
     else:
         raise ValueError("report must be 'category' or 'month_city'")
     q = st.start_snapshot(totals, output_path, checkpoint, available_now=True)
-    st.run_until_done(q, STREAM_TIMEOUT_SECONDS)
+    st.run_until_done(q)
 
 
 def run_incremental_category_totals(

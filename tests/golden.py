@@ -22,7 +22,7 @@ def _sample(city_i: int, flag_i: int, state_i: int | None = None) -> list[str]:
     for n, r in enumerate(_ROWS):
         row_id = "0" if n == 6 else str(n)  # the last line repeats the first row's row_id
         state = r[state_i] if state_i is not None else "NC"
-        trans_num = "0b242abb623afc578575680df30655b9" if n in (0, 6) else f"{n:032x}"
+        trans_num = "00112233445566778899aabbccddee09" if n in (0, 6) else f"{n:032x}"
         out.append(line(row_id=row_id, time=r[0], category=r[1], city=r[city_i], is_fraud=r[flag_i], state=state,
                         trans_num=trans_num))
     return out

@@ -20,7 +20,7 @@ def _lines(spark, values):
 
 def test_typed_conversion_is_strict(spark):
     values = [
-        line(row_id="7", amt="12.5", time="2019-02-28 23:59:59", dob="1988-03-09", lat="36.1", is_fraud="1"),
+        line(row_id="7", amt="12.5", time="2019-02-28 23:59:59", dob="1990-01-15", lat="36.1", is_fraud="1"),
         line(row_id="x", amt="12.345", time="2019-02-30 10:00:00", dob="1988-3-9", lat="1e5", is_fraud="true"),
     ]
     recs = decode_records(_lines(spark, values), keep=["line_no"])

@@ -67,14 +67,23 @@ def repeated_windows(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
         order, _, later = _later(hashes, ids)
         hashes = np.concatenate([pairs["hashes"][settled], hashes[order[later]]])
         ids = np.concatenate([pairs["docs"][settled], ids[order[later]]])
-        order = np.argsort(ids, kind="stable")
-        hashes, ids = hashes[order], ids[order]
-        starts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1 if len(ids) else 0))
-        parts = [part.tobytes() for part in np.split(hashes, starts[1:])] if len(ids) else []
+        found = list(by_bucket((ids % n).astype(np.int32), {"hashes": hashes, "docs": ids}))
+        return pa.Table.from_batches(found, _BY_DOCUMENT)
+
+    def gather(table: pa.Table) -> pa.Table:
+        pairs = unpacked(table, hashes=np.uint64, docs=np.int64)
+        order = np.argsort(pairs["docs"], kind="stable")
+        hashes, ids = pairs["hashes"][order], pairs["docs"][order]
+        starts = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1))
+        parts = [part.tobytes() for part in np.split(hashes, starts[1:])]
         return pa.table({"doc_id": pa.array(ids[starts], pa.int64()), "windows": pa.array(parts, pa.binary())})
 
     dealt = docs.select("doc_id", "text").mapInArrow(deal, "bucket int, hashes binary, docs binary, settled binary")
-    return dealt.groupBy("bucket").applyInArrow(settle, "doc_id long, windows binary")
+    settled = dealt.groupBy("bucket").applyInArrow(settle, "bucket int, hashes binary, docs binary")
+    return settled.groupBy("bucket").applyInArrow(gather, "doc_id long, windows binary")
+
+
+_BY_DOCUMENT = pa.schema([("bucket", pa.int32()), ("hashes", pa.binary()), ("docs", pa.binary())])
 
 
 def removal_intervals(repeats: np.ndarray, width: int) -> list[tuple[int, int]]:
@@ -96,7 +105,6 @@ def without_repeats(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     left of them. A null text has no words. Rows that share an id count as one document, and
     rows without an id keep all their words and don't affect others.
     """
-    repeats = repeated_windows(docs, width).groupBy("doc_id").agg(F.collect_list("windows").alias("windows"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,7 +113,7 @@ def without_repeats(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
                 words = data.split()
                 n_words.append(len(words))
                 if windows:
-                    repeated = np.isin(window_hashes(word_hashes(data), width), np.frombuffer(b"".join(windows), np.uint64))
+                    repeated = np.isin(window_hashes(word_hashes(data), width), np.frombuffer(windows, np.uint64))
                     for start, end in reversed(removal_intervals(repeated, width)):
                         del words[start:end]
                 n_removed.append(n_words[-1] - len(words))
@@ -115,7 +123,7 @@ def without_repeats(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
                 ["doc_id", "n_words", "n_removed", "kept"],
             )
 
-    rows = docs.select("doc_id", "text").join(repeats, "doc_id", "left")
+    rows = docs.select("doc_id", "text").join(repeated_windows(docs, width), "doc_id", "left")
     return rows.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
 
 

@@ -67,7 +67,7 @@ def candidate_sets(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sets have too) and ``rarest``: those of them that occur in the fewest sets, so many that
     a set with the required overlap must have one of them.
     """
-    n = bucket_count(docs.sparkSession)
+    n = bucket_count(docs.sparkSession, per_partition=2)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batches):

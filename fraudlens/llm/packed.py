@@ -19,9 +19,9 @@ CHUNK_BYTES = 8 << 20  # of text that a task packs at a time
 Pairs = dict[str, np.ndarray]
 
 
-def bucket_count(spark: SparkSession) -> int:
-    """Buckets to deal pairs into: two for each shuffle partition, which is sized to fit a task."""
-    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def bucket_count(spark: SparkSession, per_partition: int = 1) -> int:
+    """Buckets to deal pairs into: some for each shuffle partition, which is sized to fit a task."""
+    return per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def chunks(batches: Iterator[pa.RecordBatch], key: str = "doc_id") -> Iterator[list[tuple[int, bytes]]]:

@@ -26,7 +26,7 @@ from fraudlens.llm.words import text_bytes
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The published split pattern of this vocabulary: each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 100_000  # a worker keeps up to twice as many
 REMEMBERED_LENGTH = 64  # longer pieces are encoded each time
 TOKEN_SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
@@ -48,7 +48,7 @@ class Encoder:
         for token, rank in ranks.items():
             self.automaton.add_word(token.decode("latin-1"), rank)
         self.longest_token = max(map(len, ranks))
-        self.fits = lru_cache(maxsize=1_000_000)(self._fits)
+        self.fits = lru_cache(maxsize=200_000)(self._fits)
         self.edges = lru_cache(maxsize=None)(self._edges)  # at most one entry for each token
         self.longest: dict[str, int] = {}
         self.known: dict[str, tuple[int, ...]] = {}

@@ -52,9 +52,9 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingles(data, SHINGLE_WORDS) for data in text_bytes(batch.column("text"))]
-            keys = [_set_key(x) if len(x) else None for x in found]
-            columns = [batch.column("doc_id"), pa.array(map(len, found), pa.int64()), pa.array(keys, pa.int64())]
+            sets = (shingles(data, SHINGLE_WORDS) for data in text_bytes(batch.column("text")))
+            found = [(len(x), _set_key(x) if len(x) else None) for x in sets]
+            columns = [batch.column("doc_id"), *(pa.array([x[i] for x in found], pa.int64()) for i in (0, 1))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key"])
 
     return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n_shingles long, set_key long")

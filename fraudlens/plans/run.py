@@ -29,7 +29,7 @@ JOBS: dict[str, Job] = {
     "month_city_fraud_documents": count_jobs.month_city_fraud_documents,
     "count_files_read_back": count_jobs.count_files_read_back,
     "month_city_key_split": count_jobs.month_city_key_split,
-    # Decoded records (write them as <data folder>/txn_records.parquet to decode once).
+    # Decoded records, to be stored once for many reports.
     "transaction_records": reports.transaction_records,
     # Reports over records.
     "fraud_by_category": reports.fraud_by_category,

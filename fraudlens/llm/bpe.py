@@ -26,7 +26,7 @@ from fraudlens.llm.words import text_bytes
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The published split pattern of this vocabulary: each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 100_000  # a worker keeps up to twice as many
+REMEMBERED_PIECES = 100_000  # a task keeps up to twice as many
 REMEMBERED_LENGTH = 64  # longer pieces are encoded each time
 TOKEN_SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
@@ -38,7 +38,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Encoder:
-    """Encodes and decodes texts; built once in each Python worker."""
+    """Encodes and decodes texts; built for each task, so that a worker keeps nothing of it afterwards."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
@@ -145,17 +145,6 @@ class Encoder:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-_encoders: dict[bytes, Encoder] = {}
-
-
-def _encoder(vocabulary: bytes, ranks: dict[bytes, int]) -> Encoder:
-    """This worker's encoder for a vocabulary, kept from task to task."""
-    if vocabulary not in _encoders:
-        _encoders.clear()
-        _encoders[vocabulary] = Encoder(ranks)
-    return _encoders[vocabulary]
-
-
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     """Encodes each whole text and decodes the ids again.
 
@@ -165,10 +154,9 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     the workers (a vocabulary has a fixed size), so they need no access to it.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
-    vocabulary = hashlib.sha256(rank_file.encode()).digest()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary, ranks.value)
+        encoder = Encoder(ranks.value)
         for batch in batches:
             rows = []
             for data in text_bytes(batch.column("text")):

@@ -31,6 +31,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80  # least similarity, in percent
 SEARCHED_SHINGLES = 4_000_000  # of all sets in one search
 TRIED_FIRST = 8
+CHUNK_BYTES = 4 << 20  # of text that a task packs at a time; a shingle takes several times its share of the text
 
 
 def required_overlap(size: int, percent: int = PERCENT) -> int:
@@ -67,10 +68,10 @@ def candidate_sets(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sets have too) and ``rarest``: those of them that occur in the fewest sets, so many that
     a set with the required overlap must have one of them.
     """
-    n = bucket_count(docs.sparkSession, per_partition=2)
+    n = bucket_count(docs.sparkSession, per_partition=4)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in chunks(batches):
+        for rows in chunks(batches, size=CHUNK_BYTES):
             sets = {_set_key(x): x for x in (shingles(data, SHINGLE_WORDS) for _, data in rows) if len(x)}
             if sets:
                 sizes = np.array([len(x) for x in sets.values()], np.int32)

@@ -24,8 +24,8 @@ def bucket_count(spark: SparkSession, per_partition: int = 1) -> int:
     return per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def chunks(batches: Iterator[pa.RecordBatch], key: str = "doc_id") -> Iterator[list[tuple[int, bytes]]]:
-    """(key, text) of the rows that have a key, in lists of about ``CHUNK_BYTES``."""
+def chunks(batches: Iterator[pa.RecordBatch], key: str = "doc_id", size: int = CHUNK_BYTES) -> Iterator[list[tuple[int, bytes]]]:
+    """(key, text) of the rows that have a key, in lists with about ``size`` bytes of text."""
     rows: list[tuple[int, bytes]] = []
     held = 0
     for batch in batches:
@@ -33,7 +33,7 @@ def chunks(batches: Iterator[pa.RecordBatch], key: str = "doc_id") -> Iterator[l
             if value is not None:
                 rows.append((value, data))
                 held += len(data)
-            if held >= CHUNK_BYTES:
+            if held >= size:
                 yield rows
                 rows, held = [], 0
     yield rows

@@ -45,6 +45,12 @@ def typed_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.cast_rejects(records_of(spark, data_dir, history.CHECKED_FIELDS, keep=["line_id"]))
 
 
+def append_history_store(spark: SparkSession, store: TableStore, lines: DataFrame) -> None:
+    """Adds the records of ``lines`` (with file_name, line_no, value) to the store, one row per trans_num."""
+    records = decode_records(lines, keep=["file_name", "line_no"])
+    store.write(history.latest_typed_by_trans_num(records, F.localtimestamp()))
+
+
 def upsert_history_store(spark: SparkSession, store: TableStore, lines: DataFrame) -> None:
     """Merges the records of ``lines`` (with file_name, line_no, value) into the store by trans_num."""
     upsert_history_records(spark, store, decode_records(lines, keep=["file_name", "line_no"]))

@@ -5,18 +5,19 @@ properties, for example a MySQL server), a folder in a shared file system (``pat
 file format), or the session catalog (neither). Writes append by default; the mode is a
 parameter. A catalog table can be bucketed (``bucket_by``, ``buckets``): rows are stored
 hashed and sorted by the key, so joins on that key read the table without shuffling it.
-The history is updated in place with ``replace``: the merged table is computed from the
-current one, its lineage cut by a reliable checkpoint in the cluster's checkpoint folder,
-then written back over the table.
+``replace`` swaps a table's rows for ones computed from it. A catalog table gets a new folder
+and is switched to it once that is complete, so a failed write leaves the old rows in place.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.session import checkpoint_root
+from fraudlens.session import scratch_path
 
 
 @dataclass(frozen=True)
@@ -61,10 +62,34 @@ class TableStore:
         return spark.table(self.table)
 
     def replace(self, df: DataFrame) -> None:
-        """Overwrites the table with ``df``, which may be derived from the table itself.
+        """Makes ``df``, which may be derived from the table itself, the table's new rows.
 
-        ``df`` is first checkpointed to the shared checkpoint folder, which cuts its lineage
-        from the files about to be overwritten.
+        A catalog table is written to a folder beside its present one, then points there; the
+        old folder stays for running readers, and whoever owns the table removes it later.
+        Databases and plain folders can't be switched: the rows are stored in the shared
+        scratch folder first, and an error while they are copied names that folder.
         """
-        checkpoint_root(df.sparkSession)
-        self.write(df.checkpoint(eager=True), mode="overwrite")
+        spark = df.sparkSession
+        if not self._in_catalog():
+            merged = scratch_path(spark, "replaced-table")
+            df.write.parquet(merged)
+            try:
+                self.write(spark.read.schema(df.schema).parquet(merged), mode="overwrite")
+            except Exception as error:
+                raise RuntimeError(f"{self.table} may be incomplete; all its new rows are in {merged}") from error
+            return
+        version = uuid.uuid4().hex
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED {self.table}")
+        location = details.where("col_name = 'Location'").first()["data_type"].rstrip("/")
+        new = TableStore(
+            f"{self.table}_{version}",
+            path=f"{re.sub('-[0-9a-f]{32}$', '', location)}-{version}",
+            format=self.format,
+            properties=self.properties,
+            bucket_by=self.bucket_by,
+            buckets=self.buckets,
+            catalog=True,
+        )
+        new.write(df, mode="errorifexists")
+        spark.sql(f"ALTER TABLE {self.table} SET LOCATION '{new.path}'")
+        spark.sql(f"DROP TABLE {new.table}")  # its files now belong to the table

@@ -11,6 +11,7 @@ Production jobs read a socket, a message topic or a landing folder and run until
     python -m fraudlens.streaming.jobs queue-month-city-change-log ... (same options)
     python -m fraudlens.streaming.jobs files-category-totals --input LANDING --output TOTALS --checkpoint C
     python -m fraudlens.streaming.jobs queue-late-windows --servers S --topics T --output WINDOWS --checkpoint C
+    python -m fraudlens.streaming.jobs queue-landing --servers S --topics T --output LINES --checkpoint C
 
 The ``job(spark, data_dir)`` functions run the same streaming plans over the tables of a
 data folder read as file streams (the line table standing in for a socket, the message
@@ -271,6 +272,7 @@ def main(argv: list[str] | None = None) -> int:
             "files-category-totals",
             "files-month-city-totals",
             "queue-late-windows",
+            "queue-landing",
         ],
     )
     parser.add_argument("--input", help="landing folder of CSV files (files-category-totals)")
@@ -307,8 +309,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"{args.job} needs --checkpoint")
     if args.job.startswith("files") and not (args.input and args.output):
         parser.error(f"{args.job} needs --input and --output")
-    if args.job == "queue-late-windows" and not (args.output and args.checkpoint):
-        parser.error("queue-late-windows needs --output and --checkpoint")
+    if args.job in ("queue-late-windows", "queue-landing") and not (args.output and args.checkpoint):
+        parser.error(f"{args.job} needs --output and --checkpoint")
     if args.job.startswith("queue") and not (args.servers and args.topics):
         parser.error("queue jobs need --servers and --topics")
     spark = SparkSession.builder.appName(f"fraudlens-{args.job}").getOrCreate()
@@ -329,6 +331,9 @@ def main(argv: list[str] | None = None) -> int:
             options=dict(kv.split("=", 1) for kv in args.source_option),
             min_partitions=args.min_partitions,
         )
+        if args.job == "queue-landing":
+            land_queue_lines(records, args.output, args.checkpoint).awaitTermination()
+            return 0
         lines = queue_lines(records)
     if args.job == "queue-late-windows":
         records = decode_records(lines, ["trans_date_trans_time", "is_fraud"])

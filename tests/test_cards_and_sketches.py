@@ -100,8 +100,11 @@ def test_sketches_within_their_bounds(spark, sf001):
         for p, got in ((0.5, q[cat].p50), (0.95, q[cat].p95)):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(r - p * n) for r in ranks) <= max(0.01 * n, 1)
-    top = sketches.approx_top_fraud_cities(recs, 20).collect()
-    assert len(top) <= 20
+    cities = {r.city: r["count"] for r in fraud.groupBy("city").count().collect()}
+    top = {r.city: r.fraud_count for r in sketches.approx_top_fraud_cities(recs, 20).collect()}
+    total, last = sum(cities.values()), sorted(cities.values(), reverse=True)[:20][-1]
+    assert len(top) == min(20, len(cities)) and all(abs(n - cities[city]) <= 0.005 * total for city, n in top.items())
+    assert {city for city, n in cities.items() if n > last + 0.01 * total} <= set(top)
     recs.unpersist()
 
 

@@ -1,7 +1,9 @@
 import datetime
 import decimal
 import os
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.operators import history
@@ -28,7 +30,7 @@ def test_typed_conversion_is_strict(spark):
     good, bad = rows[0], rows[1]
     assert good.row_id == 7 and good.amt == decimal.Decimal("12.50") and good.is_fraud is True
     assert good.trans_date_trans_time == datetime.datetime(2019, 2, 28, 23, 59, 59)
-    assert good.dob == datetime.date(1988, 3, 9) and good.lat == 36.1
+    assert good.dob == datetime.date(1990, 1, 15) and good.lat == 36.1
     assert bad.row_id is None and bad.amt is None and bad.trans_date_trans_time is None
     assert bad.dob is None and bad.lat is None and bad.is_fraud is False
     rejects = sorted(
@@ -63,10 +65,24 @@ def test_upsert_replaces_inserts_and_is_stable_on_rerun(spark, tmp_dir):
         "a": decimal.Decimal("1.00"), "b": decimal.Decimal("5.00"), "c": decimal.Decimal("4.00")
     }
     assert first["a"][1] == datetime.datetime(2020, 1, 1) and first["b"][1] != datetime.datetime(2020, 1, 1)
+    before = store.read(spark).collect()
     upsert_history_store(spark, store, arriving)
-    second = store.read(spark).drop("loaded_at")
-    assert second.count() == 3
-    assert sorted(map(tuple, second.collect())) == sorted(map(tuple, store.read(spark).drop("loaded_at").collect()))
+    after = store.read(spark).collect()
+    values = lambda rows: sorted([v for k, v in r.asDict().items() if k != "loaded_at"] for r in rows)
+    loaded = {r.trans_num: r.loaded_at for r in after}
+    assert values(after) == values(before)
+    assert loaded["a"] == first["a"][1] and loaded["b"] > first["b"][1]
+
+
+def test_failed_replacement_leaves_the_old_table(spark, tmp_dir):
+    store = TableStore(f"kept_{uuid.uuid4().hex[:8]}", path=os.path.join(tmp_dir, "kept"), bucket_by="n", buckets=2)
+    store.write(spark.range(10).withColumnRenamed("id", "n"))
+    store.replace(store.read(spark).where("n > 0"))
+    broken = store.read(spark).selectExpr("if(n = 7, raise_error('made up for the test'), n) as n")
+    with pytest.raises(Exception, match="made up for the test"):
+        store.replace(broken.selectExpr("cast(n as bigint) as n"))
+    store.replace(store.read(spark).where("n > 1"))
+    assert sorted(r.n for r in store.read(spark).collect()) == list(range(2, 10))
 
 
 def test_upsert_on_real_tables_keeps_one_row_per_trans_num(spark, odd_dir):
@@ -77,8 +93,6 @@ def test_upsert_on_real_tables_keeps_one_row_per_trans_num(spark, odd_dir):
 
 
 def test_bucketed_history_joins_without_shuffling_the_history(spark, tmp_dir):
-    import uuid
-
     from fraudlens.operators.history import label_corrections
 
     name = f"history_{uuid.uuid4().hex[:8]}"

@@ -1,13 +1,15 @@
-"""Card-level behaviour: amount outliers and bursts of transactions.
+"""Card-level behaviour: amount outliers, bursts, impossible travel and common purchase points.
 
-Both reports group by card, and one card may carry a large share of all records. Neither
+The reports group by card, and one card may carry a large share of all records. None
 ever gathers a card's records into one task:
 
 * amount outliers aggregate per-card statistics with partial aggregation and join them
   back to the records; the statistics have one row per card, and adaptive execution
   splits an oversized card partition on the record side of the join;
 * bursts are counted in (card, hour) slices, each slice also seeing the first ten minutes
-  of the next hour, so a busy card spreads over as many tasks as it has active hours.
+  of the next hour, so a busy card spreads over as many tasks as it has active hours;
+* travel is followed within (card, day) slices, each opened by the last transaction before it;
+* purchase points join each card's first fraud to its purchases.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.functions.fields import AMOUNT_TEXT, epoch_seconds, is_fraud, to_timestamp_ntz
+from fraudlens.functions.fields import AMOUNT_TEXT, epoch_seconds, haversine_km, is_fraud, to_double, to_timestamp_ntz
 
 
 def card_amount_anomalies(records: DataFrame, sigmas: float = 3.0) -> DataFrame:
@@ -80,3 +82,74 @@ def card_velocity_bursts(
         F.count(F.lit(1)).alias("bursts"),
         F.count(F.when(F.col("fraud"), F.lit(1))).alias("fraud_in_bursts"),
     )
+
+
+def card_travel_conflicts(records: DataFrame, max_kmh: float = 900.0, slice_seconds: int = 86400) -> DataFrame:
+    """[cc_num, trans_num, previous_trans_num, seconds, km]: purchases too far from the card's previous one.
+
+    Each distinct (cc_num, trans_num) counts once, as its record with the lowest line_id
+    among those with a valid time and merchant position. A row is returned where reaching the
+    merchant from the one before takes more than ``max_kmh``.
+    """
+    ts = to_timestamp_ntz("trans_date_trans_time")
+    used = records.select(
+        "line_id", "cc_num", "trans_num", ts.alias("ts"), to_double("merch_lat").alias("lat"), to_double("merch_long").alias("long")
+    ).dropna(subset=["ts", "lat", "long"])
+    txns = (
+        used.groupBy("cc_num", "trans_num")
+        .agg(F.min(F.struct("line_id", "ts", "lat", "long")).alias("first"))
+        .select("cc_num", F.struct(epoch_seconds(F.col("first.ts")).alias("t"), "trans_num", "first.lat", "first.long").alias("txn"))
+        .withColumn("slice", F.floor(F.col("txn.t") / slice_seconds))
+    )
+    # The last transaction of a card's active slice opens its next one.
+    by_slice = Window.partitionBy("cc_num").orderBy("slice")
+    openers = (
+        txns.groupBy("cc_num", "slice")
+        .agg(F.max("txn").alias("txn"))
+        .select("cc_num", F.lag("txn").over(by_slice).alias("txn"), "slice")
+        .where(F.col("txn").isNotNull())
+    )
+    before = F.lag("txn").over(Window.partitionBy("cc_num", "slice").orderBy("txn"))
+    followed = (
+        txns.withColumn("own", F.lit(True))
+        .unionByName(openers.withColumn("own", F.lit(False)))
+        .withColumn("before", before)
+        .where(F.col("own") & F.col("before").isNotNull())
+    )
+    km = haversine_km(F.col("before.lat"), F.col("before.long"), F.col("txn.lat"), F.col("txn.long"))
+    return followed.select(
+        "cc_num",
+        "txn.trans_num",
+        F.col("before.trans_num").alias("previous_trans_num"),
+        (F.col("txn.t") - F.col("before.t")).alias("seconds"),
+        km.alias("km"),
+    ).where(F.col("km") > F.lit(max_kmh) * F.col("seconds") / 3600)
+
+
+def timed_purchases(records: DataFrame) -> DataFrame:
+    """[cc_num, merchant, t, fraud] of records with a valid time, t in seconds."""
+    ts = to_timestamp_ntz("trans_date_trans_time")
+    timed = records.select("cc_num", "merchant", ts.alias("ts"), is_fraud().alias("fraud")).where(F.col("ts").isNotNull())
+    return timed.select("cc_num", "merchant", epoch_seconds(F.col("ts")).alias("t"), "fraud")
+
+
+def common_purchase_points(timed: DataFrame, days: int = 30) -> DataFrame:
+    """[merchant, cards, compromised_cards, share]: where cards had shopped before their first fraud.
+
+    ``timed`` comes from ``timed_purchases`` and is read twice. A card is compromised at a merchant if it
+    bought there, without fraud, in the ``days`` before its first fraud. Merchants without a compromised
+    card are left out.
+    """
+    first_fraud = timed.where("fraud").groupBy("cc_num").agg(F.min("t").alias("first_fraud"))
+    before = F.col("first_fraud") - F.col("t")
+    compromised = F.coalesce((before > 0) & (before <= days * 86400), F.lit(False))
+    return (
+        timed.where("not fraud")
+        .join(first_fraud, "cc_num", "left")
+        .groupBy("merchant", "cc_num")
+        .agg(F.max(compromised).alias("compromised"))
+        .groupBy("merchant")
+        .agg(F.count(F.lit(1)).alias("cards"), F.count(F.when(F.col("compromised"), 1)).alias("compromised_cards"))
+        .where("compromised_cards > 0")
+        .withColumn("share", F.col("compromised_cards") / F.col("cards"))
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.fields import (
     DECIMAL_TEXT,
+    MONTH_LENGTH,
     MONTH_PREFIX_TEXT,
     TIMESTAMP_TEXT,
     col_of,
@@ -220,24 +221,17 @@ def cards_with_repeated_fraud(records: DataFrame, minimum: int = 2) -> DataFrame
 def duplicate_transactions(records: DataFrame, value_col: str = "value") -> DataFrame:
     """[trans_num, copies, distinct_lines] for trans_num found in two or more records.
 
-    Only the transaction numbers cross the first shuffle (counted with partial
-    aggregation); line texts are compared only for the numbers that repeat, found by a
-    semi join that adaptive execution broadcasts when the repeated set is small. Texts are
-    then pre-summed per (trans_num, text), so even a trans_num repeated in a third of all
-    records is spread over many tasks by its texts.
+    Lines are compared by their SHA-256, so no line text crosses a shuffle. They are first
+    summed per (trans_num, digest), which spreads a trans_num that a third of all records
+    have over many tasks.
     """
-    repeated = (
-        records.groupBy("trans_num")
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .where(F.col("_copies") >= 2)
-        .select("trans_num")
-    )
+    line = F.unhex(F.sha2(value_col, 256)).alias("_line")
     return (
-        records.join(repeated, "trans_num", "left_semi")
-        .groupBy("trans_num", value_col)
+        records.groupBy("trans_num", line)
         .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("trans_num")
         .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("distinct_lines"))
+        .where(F.col("copies") >= 2)
     )
 
 
@@ -287,3 +281,23 @@ def fraud_rate_by_amount_band(records: DataFrame, edges: tuple[int, ...] = AMOUN
         .withColumn("fraud_rate", F.col("fraud_count").cast("double") / F.col("records"))
     )
 
+
+def fraud_by_merchant_category_month(records: DataFrame) -> DataFrame:
+    """[merchant, category, month, records, fraud_count] where a merchant had fraud in a month."""
+    return (
+        records.select("merchant", "category", month_text().alias("month"), "is_fraud")
+        .where(F.col("month").isNotNull())
+        .groupBy("merchant", "category", "month")
+        .agg(_records_n(), _fraud_n())
+        .where(F.col("fraud_count") > 0)
+    )
+
+
+def fraud_trend_cube(records: DataFrame) -> DataFrame:
+    """[month, city, category, fraud_count] with every subtotal; null in a column means all its values.
+
+    The finest counts are made first, so the subtotals copy counts and not records.
+    """
+    month = F.substring("trans_date_trans_time", 1, MONTH_LENGTH).alias("month")
+    counts = fraud_count_by(records.select(month, "city", "category", "is_fraud"), "month", "city", "category")
+    return counts.cube("month", "city", "category").agg(F.sum("fraud_count").alias("fraud_count"))

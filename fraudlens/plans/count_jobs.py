@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.functions.csv import BACKSLASH, DOUBLED
+from fraudlens.functions.fields import MONTH_LENGTH, month_city_key
 from fraudlens.operators.counts import (
     RECORD_FIELDS_CATEGORY,
     RECORD_FIELDS_MONTH_CITY,
@@ -72,10 +73,13 @@ def category_documents_from_files(spark: SparkSession, count_path: str) -> DataF
 
 
 def month_city_documents_from_files(spark: SparkSession, count_path: str) -> DataFrame:
-    """Documents {date, city, count}: each stored 'month,city' key split at its first comma."""
-    return split_month_city_key(read_count_files(spark, count_path)).select(
-        F.col("month").alias("date"), "city", "count"
-    )
+    """Documents {date, city, count}, one per line of the month-city count files.
+
+    A written month has seven characters, which may hold a comma themselves, so each key is
+    split at the comma after them.
+    """
+    date, city = F.substring("key", 1, MONTH_LENGTH), F.substr("key", F.lit(MONTH_LENGTH + 2))
+    return read_count_files(spark, count_path).select(date.alias("date"), city.alias("city"), "count")
 
 
 def load_category_documents(
@@ -125,10 +129,8 @@ def month_city_fraud_count_files(spark: SparkSession, data_dir: str, output_path
     """Month-city count files from the line table; returns [month, city, fraud_count] read back."""
     out = output_path or scratch_path(spark, "month-city-counts")
     write_month_city_count_files(line_table(spark, data_dir, ["value"]), out)
-    counted = read_count_files(spark, out).orderBy("key")
-    # A written month has seven characters, which may hold a comma themselves.
-    month, city = F.substring("key", 1, 7), F.substr("key", F.lit(9))
-    return counted.select(month.alias("month"), city.alias("city"), F.col("count").alias("fraud_count"))
+    counted = month_city_documents_from_files(spark, out).toDF("month", "city", "fraud_count")
+    return counted.orderBy(month_city_key("month", "city"))
 
 
 def count_files_read_back(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudlens.operators import cards, counts, lateness, normalized, reports, sketches
 from fraudlens.operators.records import classify_lines, decode_records, quarantine_lines, with_records_sql
 from fraudlens.schema import FIELD_NAMES
-from fraudlens.session import scratch_path
+from fraudlens.session import scratch_path, stored
 from fraudlens.sources.tables import line_table
 
 
@@ -347,7 +347,7 @@ FROM k GROUP BY file_name
 def card_amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """[line_id, cc_num, amt, card_mean, card_std, is_fraud]: amounts above mean + 3 std of the card."""
     recs = records_of(spark, data_dir, ["cc_num", "amt", "is_fraud"], keep=["line_id"])
-    return cards.card_amount_anomalies(recs)
+    return cards.card_amount_anomalies(stored(recs, "card-amounts"))
 
 
 CARD_AMOUNT_ANOMALIES_SQL = with_records_sql(
@@ -423,7 +423,7 @@ SELECT * FROM r WHERE reason IS NOT NULL
 def line_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """[file_name, timed_records, late_records, max_lateness_seconds, p99_lateness_seconds] per file."""
     recs = records_of(spark, data_dir, ["trans_date_trans_time"], keep=["file_name", "line_no"])
-    return lateness.lateness_report(recs)
+    return lateness.lateness_report(stored(recs, "line-times"))
 
 
 # The report without its approximate quantile, stated directly with a running maximum.
@@ -458,3 +458,65 @@ SELECT CAST(band_from AS INTEGER) AS band_from, CAST(band_to AS INTEGER) AS band
        CAST(count(*) FILTER (WHERE is_fraud = '1') AS DOUBLE) / count(*) AS fraud_rate FROM b GROUP BY 1, 2"""
 )
 
+
+
+def fraud_by_merchant_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[merchant, category, month, records, fraud_count] for merchant risk reviews."""
+    fields = ["trans_date_trans_time", "merchant", "category", "is_fraud"]
+    return reports.fraud_by_merchant_category_month(records_of(spark, data_dir, fields))
+
+
+FRAUD_BY_MERCHANT_CATEGORY_MONTH_SQL = with_records_sql(
+    "SELECT merchant, category, substr(trans_date_trans_time, 1, 7) AS month, count(*) AS records, "
+    "count(*) FILTER (WHERE is_fraud = '1') AS fraud_count FROM records "
+    "WHERE length(trans_date_trans_time) >= 7 GROUP BY ALL HAVING fraud_count > 0"
+)
+
+
+def fraud_trend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[month, city, category, fraud_count] with every subtotal, as one table for all charts of a dashboard."""
+    return reports.fraud_trend_cube(records_of(spark, data_dir, ["trans_date_trans_time", "city", "category", "is_fraud"]))
+
+
+FRAUD_TREND_CUBE_SQL = with_records_sql(
+    """, f AS (SELECT substr(trans_date_trans_time, 1, 7) AS month, city, category FROM records WHERE is_fraud = '1')
+SELECT month, city, category, count(*) AS fraud_count FROM f GROUP BY CUBE (month, city, category) HAVING count(*) > 0"""
+)
+
+
+def card_travel_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[cc_num, trans_num, previous_trans_num, seconds, km]: purchases no traveller could have made in time."""
+    fields = ["cc_num", "trans_num", "trans_date_trans_time", "merch_lat", "merch_long"]
+    return cards.card_travel_conflicts(records_of(spark, data_dir, fields, keep=["line_id"]))
+
+
+CARD_TRAVEL_CONFLICTS_SQL = with_records_sql(
+    """, u AS (SELECT cc_num, trans_num, line_id, epoch(TRY_CAST(trans_date_trans_time AS TIMESTAMP))::BIGINT AS t,
+                  CAST(merch_lat AS DOUBLE) AS a, CAST(merch_long AS DOUBLE) AS o FROM records
+           WHERE regexp_full_match(trans_date_trans_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+             AND TRY_CAST(trans_date_trans_time AS TIMESTAMP) IS NOT NULL
+             AND regexp_full_match(merch_lat, '-?[0-9]+(\\.[0-9]+)?') AND regexp_full_match(merch_long, '-?[0-9]+(\\.[0-9]+)?')),
+d AS (SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY cc_num, trans_num ORDER BY line_id) = 1),
+p AS (SELECT *, lag(trans_num) OVER w AS previous_trans_num, t - lag(t) OVER w AS seconds, lag(a) OVER w AS a0, lag(o) OVER w AS o0
+      FROM d WINDOW w AS (PARTITION BY cc_num ORDER BY t, trans_num)),
+k AS (SELECT cc_num, trans_num, previous_trans_num, seconds, 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(a - a0) / 2), 2)
+          + cos(radians(a0)) * cos(radians(a)) * pow(sin(radians(o - o0) / 2), 2)))) AS km FROM p WHERE previous_trans_num IS NOT NULL)
+SELECT * FROM k WHERE km > 900.0 * seconds / 3600"""
+)
+
+
+def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[merchant, cards, compromised_cards, share]: likely places where card data was stolen."""
+    recs = records_of(spark, data_dir, ["cc_num", "merchant", "trans_date_trans_time", "is_fraud"])
+    return cards.common_purchase_points(stored(cards.timed_purchases(recs), "timed-purchases"))
+
+
+COMMON_PURCHASE_POINTS_SQL = with_records_sql(
+    """, u AS (SELECT cc_num, merchant, TRY_CAST(trans_date_trans_time AS TIMESTAMP) AS ts, is_fraud = '1' AS fraud FROM records
+           WHERE regexp_full_match(trans_date_trans_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')),
+f AS (SELECT cc_num, min(ts) AS first_fraud FROM u WHERE fraud GROUP BY cc_num),
+c AS (SELECT u.merchant, count(DISTINCT u.cc_num) AS cards, count(DISTINCT CASE WHEN u.ts < f.first_fraud
+             AND u.ts >= f.first_fraud - INTERVAL 720 HOUR THEN u.cc_num END) AS compromised_cards
+      FROM u LEFT JOIN f USING (cc_num) WHERE u.ts IS NOT NULL AND NOT u.fraud GROUP BY u.merchant)
+SELECT *, compromised_cards / cards AS share FROM c WHERE compromised_cards > 0"""
+)

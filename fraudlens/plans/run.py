@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.plans import count_jobs, model_jobs, reports, store_jobs
+from fraudlens.streaming import alerts
 from fraudlens.streaming import jobs as stream_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -63,6 +64,12 @@ JOBS: dict[str, Job] = {
     "approx_top_fraud_cities": reports.approx_top_fraud_cities,
     "line_lateness_report": reports.line_lateness_report,
     "fraud_rate_by_amount_band": reports.fraud_rate_by_amount_band,
+    "fraud_by_merchant_category_month": reports.fraud_by_merchant_category_month,
+    "fraud_trend_cube": reports.fraud_trend_cube,
+    "card_travel_conflicts": reports.card_travel_conflicts,
+    "common_purchase_points": reports.common_purchase_points,
+    "card_velocity_bursts_stream": alerts.card_velocity_bursts_stream,
+    "live_fraud_alerts": alerts.live_fraud_alerts,
     # History store, change log and message topic.
     "fraud_history_store": store_jobs.fraud_history_store,
     "typed_cast_rejects": store_jobs.typed_cast_rejects,

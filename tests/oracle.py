@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("txn_lines", "txn_messages", "txn_history", "category_count_docs")
+TABLES = ("txn_lines", "txn_messages", "txn_history", "category_count_docs", "live_messages")
 
 
 def duck(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

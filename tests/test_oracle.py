@@ -44,6 +44,10 @@ CASES = {
     ),
     "fraud_distance_bands": (reports.fraud_distance_bands, reports.FRAUD_DISTANCE_BANDS_SQL),
     "fraud_rate_by_amount_band": (reports.fraud_rate_by_amount_band, reports.FRAUD_RATE_BY_AMOUNT_BAND_SQL),
+    "fraud_by_merchant_category_month": (reports.fraud_by_merchant_category_month, reports.FRAUD_BY_MERCHANT_CATEGORY_MONTH_SQL),
+    "fraud_trend_cube": (reports.fraud_trend_cube, reports.FRAUD_TREND_CUBE_SQL),
+    "card_travel_conflicts": (reports.card_travel_conflicts, reports.CARD_TRAVEL_CONFLICTS_SQL),
+    "common_purchase_points": (reports.common_purchase_points, reports.COMMON_PURCHASE_POINTS_SQL),
     "fraud_weekday_hour_grid": (reports.fraud_weekday_hour_grid, reports.FRAUD_WEEKDAY_HOUR_GRID_SQL),
     "fraud_counts_hourly_windows": (reports.fraud_counts_hourly_windows, reports.FRAUD_COUNTS_HOURLY_WINDOWS_SQL),
     "card_amount_anomalies": (reports.card_amount_anomalies, reports.CARD_AMOUNT_ANOMALIES_SQL),

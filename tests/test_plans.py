@@ -1,7 +1,5 @@
 """Physical plans: JVM-side decoding, partial aggregation, pruned scans."""
 
-import os
-
 from fraudlens.plans import reports
 
 
@@ -23,9 +21,20 @@ def test_line_is_parsed_once(spark, sf001):
 
 
 def test_reports_prune_to_the_columns_they_use(spark, sf001):
-    plan = _plan(reports.card_amount_anomalies(spark, sf001))
+    plan = _plan(reports.records_of(spark, sf001, ["cc_num", "amt"], keep=["line_id"]))
     assert "ReadSchema: struct<line_id:bigint,value:string>" in plan
-    assert os.path.isdir(sf001)
+    plan = _plan(reports.fraud_by_merchant_category_month(spark, sf001))
+    assert "ReadSchema: struct<value:string>" in plan
+
+
+def test_reports_that_need_records_twice_decode_them_once(spark, sf001):
+    assert _plan(reports.duplicate_transaction_report(spark, sf001)).count("regexp_extract_all") == 1
+    for report in (reports.card_amount_anomalies, reports.line_lateness_report, reports.common_purchase_points):
+        plan = _plan(report(spark, sf001))  # reads the decoded fields that it stored
+        assert "regexp_extract_all" not in plan and "value:string" not in plan, report.__name__
+    travel = reports.card_travel_conflicts(spark, sf001)
+    travel.collect()
+    assert "ReusedExchange" in _plan(travel).split("Initial Plan")[0]
 
 
 JVM_ONLY = [

@@ -3,10 +3,16 @@
 A logistic regression over word n-grams names the licence family of each paragraph, or
 "unknown". Its threshold is set on paragraphs without a notice. A family then counts only if
 the paragraph also has most of the words of one of that family's known notices.
+
+A notice may be wrapped over several lines. So besides every line, the classifier also reads
+the stretches of a text that have most of a known notice once their lines are joined.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram
@@ -80,6 +86,54 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", words_of("paragraph").alias("words")).where(F.size("words") > 0)
 
 
+def telling_words(notice: list[str]) -> set[str]:
+    """Words of a notice of which any text with enough of its word pairs has one."""
+    pairs = set(zip(notice, notice[1:], strict=False))
+    chosen: set[str] = set()
+    for word in sorted(set(notice), key=lambda x: (-len(x), x)):
+        if sum(chosen.isdisjoint(pair) for pair in pairs) < LEAST_SHARE * len(pairs):
+            break
+        chosen.add(word)
+    return chosen
+
+
+def passages(docs: DataFrame) -> DataFrame:
+    """doc_id, block and words of every line that has any, and of stretches over several lines.
+
+    A block lies between blank lines. The words of its lines are joined and cut into stretches
+    that overlap by the longest notice, so each notice is whole in one of them. A stretch
+    (``joined``) is returned only if it has enough of some notice, and without the words around it.
+    """
+    known = [row["notice"] for row in _notices(docs.sparkSession).collect()]
+    pairs = [sorted({f"{a} {b}" for a, b in zip(x, x[1:], strict=False)}) for x in known]
+    all_pairs = F.array(*map(F.lit, sorted({pair for x in pairs for pair in x})))
+    telling = F.array(*map(F.lit, sorted(set().union(*map(telling_words, known)))))
+    step = max(map(len, known))
+    blocks = (
+        docs.select("doc_id", F.posexplode(F.split("text", r"\n[^\p{L}\p{N}\n]*\n")).alias("block", "text"))
+        .select("doc_id", "block", F.transform(F.split("text", "\n"), words_of).alias("lines"))
+        .withColumn("all", F.flatten("lines"))
+    )
+    starts = F.sequence(F.lit(1), F.greatest(F.size("all") - step, F.lit(1)), F.lit(step))
+    passage = lambda words, joined: F.struct(words.alias("words"), F.lit(joined).alias("joined"))
+    lines = F.transform("lines", lambda x: passage(x, False))
+    stretches = F.transform(starts, lambda i: passage(F.slice("all", i, 2 * step), True))
+    found = F.when(F.col("joined") & F.arrays_overlap("words", telling), F.array_intersect(_pairs("words"), all_pairs))
+    enough = [F.size(F.array_intersect("found", F.array(*map(F.lit, x)))) >= LEAST_SHARE * len(x) for x in pairs]
+    least = LEAST_SHARE * min(map(len, pairs))
+    of_notice = F.transform("words", lambda x, i: F.array_contains(all_pairs, F.concat_ws(" ", x, F.get("words", i + 1))))
+    first, last = F.array_position("of_notice", True), F.size("words") - F.array_position(F.reverse("of_notice"), True) + 2
+    trimmed = F.slice("words", first.cast("int"), (last - first + 1).cast("int"))
+    return (
+        blocks.select("doc_id", "block", F.inline(F.concat(lines, stretches)))
+        .where(F.size("words") > 0)
+        .withColumn("found", found)
+        .where(~F.col("joined") | ((F.size("found") >= least) & reduce(or_, enough)))
+        .withColumn("of_notice", F.when(F.col("joined"), of_notice))
+        .select("doc_id", "block", "joined", F.when(F.col("joined"), trimmed).otherwise(F.col("words")).alias("words"))
+    )
+
+
 def _notices(spark: SparkSession) -> DataFrame:
     rows = [(i, text) for i, family in enumerate(FAMILIES) for text in NOTICES[family]]
     return spark.createDataFrame(rows, "label int, notice string").select("label", words_of("notice").alias("notice"))
@@ -142,15 +196,16 @@ def train(docs: DataFrame) -> tuple[PipelineModel, float]:
 def license_notices(docs: DataFrame) -> DataFrame:
     """For each row id of ``docs`` (doc_id, text): licences, the families found in its notices.
 
-    Also returns n_paragraphs, n_notices and the highest probability of a confirmed notice
-    (null without one). Rows that share an id count as one document; a null or empty text has
+    Also returns n_paragraphs (lines with words), n_notices and the highest probability of a
+    confirmed notice (null without one). Every line that is a notice counts; where none of a
+    family is one by itself, a notice over several lines counts once between blank lines. Rows that share an id count as one document; a null or empty text has
     no paragraphs and no licences.
     """
     model, threshold = train(docs)
     chance = vector_to_array("probability")
     scored = (
-        model.transform(with_grams(paragraphs(docs)))
-        .select("doc_id", "words", F.col("prediction").cast("int").alias("label"), F.array_max(chance).alias("probability"))
+        model.transform(with_grams(passages(docs)))
+        .select("doc_id", "block", "joined", "words", F.col("prediction").cast("int").alias("label"), F.array_max(chance).alias("probability"))
         .withColumn("label", F.when(F.col("probability") >= threshold, F.col("label")).otherwise(len(FAMILIES)))
     )
     notices = _notices(docs.sparkSession).groupBy("label").agg(F.collect_list(_pairs("notice")).alias("notices"))
@@ -159,17 +214,23 @@ def license_notices(docs: DataFrame) -> DataFrame:
     )
     family = F.element_at(F.array(*map(F.lit, [*FAMILIES, UNKNOWN])), F.col("label") + 1)
     confirmed = F.coalesce((F.col("label") < len(FAMILIES)) & (share >= LEAST_SHARE), F.lit(False))
-    by_document = (
+    of_lines = lambda column: F.sum((column & ~F.col("joined")).cast("long"))
+    by_block = (
         scored.join(F.broadcast(notices), "label", "left")
         .withColumn("notice", confirmed)
-        .groupBy("doc_id")
+        .groupBy("doc_id", "block", F.when(F.col("notice"), family).alias("family"))
         .agg(
-            F.count("*").alias("n_paragraphs"),
-            F.sum(F.col("notice").cast("long")).alias("n_notices"),
-            F.array_sort(F.collect_set(F.when(F.col("notice"), family))).alias("licenses"),
+            of_lines(F.lit(True)).alias("n_paragraphs"),
+            F.greatest(of_lines(F.col("notice")), F.max(F.col("notice").cast("long"))).alias("n_notices"),
             F.max(F.when(F.col("notice"), F.col("probability"))).alias("probability"),
         )
     )
+    by_document = by_block.groupBy("doc_id").agg(
+        F.sum("n_paragraphs").alias("n_paragraphs"),
+        F.sum("n_notices").alias("n_notices"),
+        F.array_sort(F.collect_set("family")).alias("licenses"),
+        F.max("probability").alias("probability"),
+    )
     none = F.lit(0).cast("long")
     return docs.select("doc_id").distinct().join(by_document, "doc_id", "left").select(
         "doc_id",

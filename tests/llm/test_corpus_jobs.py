@@ -243,6 +243,34 @@ def test_licences(spark):
     assert {i: r["licenses"] for i, r in got.items() if r["licenses"]} == {900: ["MIT"], 901: ["CC-BY-NC"]}
 
 
+def test_licences_wrapped_over_lines(spark):
+    headers = {
+        "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+            of this software and associated documentation files (the "Software"), to deal
+            in the Software without restriction, including without limitation the rights""",
+        "BSD": """# Redistribution and use in source and binary forms, with or without
+            # modification, are permitted provided that the following conditions are
+            # met:""",
+        "GPL": """ * This program is free software: you can redistribute it and/or modify
+             * it under the terms of the GNU General Public License as published by
+             * the Free Software Foundation, either version 3 of the License, or
+             * (at your option) any later version.""",
+        "LGPL": """This library is free software; you can redistribute it and/or
+            modify it under the terms of the GNU Lesser General Public
+            License as published by the Free Software Foundation; either
+            version 2.1 of the License, or (at your option) any later version.""",
+        "Apache-2.0": "Licensed under the Apache\nLicense, Version 2.0.",
+    }
+    rows = [(i, f"{prose(i, 30)}\n{prose(i + 500, 12)}") for i in range(200)]
+    expected = {}
+    for i, (family, header) in enumerate(headers.items()):
+        rows += [(900 + i, header), (910 + i, f"{rows[i][1]}\n{header}\n{rows[i + 9][1]}"), (920 + i, f"{header}\n\n{rows[i][1]}\n \n{header}")]
+        expected |= {900 + i: ([family], 1), 910 + i: ([family], 1), 920 + i: ([family], 2)}
+    got = by_id(licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: (r["licenses"], r["n_notices"]) for i, r in got.items() if r["licenses"]} == expected
+    assert got[910]["n_paragraphs"] == 7
+
+
 def test_transcripts(spark):
     # Made-up chats: markers tell the roles in most; in the last kind they don't.
     def chat(i: int, user: str, assistant: str) -> tuple[str, list[int], list[str]]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.llm import bpe, exact, jaccard, mixing, quality
-from fraudlens.llm.tables import free_name, join_narrow, stored
+from fraudlens.llm.tables import free_name, join_narrow, stored, with_row_key
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -26,15 +26,22 @@ def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group with identical texts."""
-    dropped = exact.exact_duplicates(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
-    return join_narrow(docs, stored(dropped, "dropped-copies"), "doc_id", "left_anti")
+    """Keeps one row of each group with identical texts: of those with the largest id, any one."""
+    row = free_name(docs, "row_key")
+    keyed = with_row_key(docs, row)
+    found = exact.exact_duplicates(keyed.select(F.struct("doc_id", row).alias("doc_id"), "text")).where("not kept")
+    dropped = stored(found.select(F.col("doc_id")[row].alias(row)), "dropped-copies")
+    return join_narrow(keyed, dropped, row, "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    dropped = jaccard.near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return join_narrow(docs, stored(dropped, "dropped-near-copies"), "doc_id", "left_anti")
+    """Keeps one row of each group of near-duplicates: of those with the smallest id, any one."""
+    row = free_name(docs, "row_key")
+    keyed = with_row_key(docs, row)
+    ids = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row)  # rows without an id come last
+    found = jaccard.near_duplicates(keyed.select(ids.alias("doc_id"), "text")).where("doc_id != component_id")
+    dropped = stored(found.select(F.col("doc_id")[row].alias(row)), "dropped-near-copies")
+    return join_narrow(keyed, dropped, row, "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

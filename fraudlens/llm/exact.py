@@ -81,7 +81,8 @@ def with_fingerprints(docs: DataFrame) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", *PRINT, "text_sha256"])
 
-    return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, fingerprint long, n_bytes long, text_sha256 string")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(measure, f"doc_id {kind}, fingerprint long, n_bytes long, text_sha256 string")
 
 
 def differing(docs: DataFrame, prints: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     Texts are equal when their bytes are; null counts as empty. Of each group the row with
     the largest doc_id stays. Rows that repeat both id and text stay or go together, and a
     row without an id stays only if its whole group has none. Returns doc_id, keep_id,
-    group_size, kept and text_sha256.
+    group_size, kept and text_sha256. The ids may be of any type that can be compared.
     """
     prints = stored(with_fingerprints(docs), "fingerprints")
     unsound = stored(differing(docs, prints), "differing-texts").withColumn("differs", F.lit(True))

@@ -58,7 +58,8 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
             columns = [batch.column("doc_id"), *(pa.array([x[i] for x in found], pa.int64()) for i in (0, 1))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key"])
 
-    return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n_shingles long, set_key long")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(measure, f"doc_id {kind}, n_shingles long, set_key long")
 
 
 def candidate_sets(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -219,7 +220,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Two documents link when the shared part of their shingle sets is at least ``percent`` of
     the whole; component_id is the smallest doc_id that links lead to. Texts without words,
     null ones too, link with nothing and have their own id. Rows without an id are linked
-    like others, but give no component its name.
+    like others, but give no component its name. The ids may be of any type that can be compared.
     """
     sets = stored(shingle_sets(docs), "shingle-sets")
     links = set_links(stored(candidate_sets(docs, percent), "candidate-sets"), percent)

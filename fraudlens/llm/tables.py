@@ -42,6 +42,14 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def with_row_key(docs: DataFrame, name: str) -> DataFrame:
+    """Adds a key of its own to each row of a table read from Parquet files.
+
+    It is made of the row's file and its place there, so every scan gives a row the same key.
+    """
+    return docs.withColumn(name, F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
+
+
 def documents(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
     """Columns of the documents table of a data folder."""
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet").select(*columns)

@@ -46,12 +46,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes documents by source weight; one that the mix takes several times is repeated."""
-    taken = mixing.mix_sources(docs).where("taken > 0")
-    name = free_name(docs, "copies")
-    times = F.sequence(F.lit(1), F.max(F.expr("taken div size")))
-    times = stored(taken.groupBy("doc_id").agg(times.alias(name)), "mix-repeats")
-    repeated = join_narrow(docs, times, "doc_id").withColumn(name, F.explode(name))
-    return repeated.select(docs.columns)
+    row = free_name(docs, "row_key")
+    keyed = with_row_key(docs, row)
+    name = free_name(keyed, "copies")
+    taken = mixing.mix_sources(keyed, row).where("taken > 0")
+    times = stored(taken.select(row, F.sequence(F.lit(1), F.expr("taken div size")).alias(name)), "mix-repeats")
+    return join_narrow(keyed, times, row).withColumn(name, F.explode(name)).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

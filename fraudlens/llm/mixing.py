@@ -83,20 +83,21 @@ def thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     return state.select("source", "source_size", "target", "whole", (F.col("start") + nearer.cast("long")).alias("threshold"))
 
 
-def mix_sources(docs: DataFrame) -> DataFrame:
+def mix_sources(docs: DataFrame, *carried: str) -> DataFrame:
     """``taken`` for each row of ``docs`` (doc_id, source, text): the words the mix takes of it.
 
     A document is taken whole, up to ``MOST_REPEATS`` times; reruns take the same ones. A
     null text has no words, a null source is a source of its own, and rows that repeat an
-    id and a text are taken alike. Returns doc_id, source, size, source_size, target, taken.
+    id and a text are taken alike. Returns doc_id, source, size, source_size, target, taken
+    and the columns ``carried``.
     """
     place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - sum(LEVELS))
-    sizes = stored(docs.select("doc_id", "source", word_count().alias("size"), place.alias("place")), "mix-sizes")
+    sizes = stored(docs.select("doc_id", "source", word_count().alias("size"), place.alias("place"), *carried), "mix-sizes")
     found = thresholds(sizes, stored(source_targets(sizes), "mix-targets")).withColumnRenamed("source", "of")
     found = small_side(stored(found, "mix-shares"))
     once_more = (F.col("place") < F.col("threshold")).cast("long")
     return sizes.join(found, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("size") * (F.col("whole") + once_more)).alias("taken")
+        "doc_id", "source", "size", "source_size", "target", (F.col("size") * (F.col("whole") + once_more)).alias("taken"), *carried
     )
 
 

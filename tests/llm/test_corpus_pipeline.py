@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import corpus_pipeline
-from fraudlens.llm import tables
+from fraudlens.llm import mixing, tables
 from test_corpus_jobs import prose
 
 BASE = prose(1, 120)
@@ -32,3 +32,15 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
     other, alone = prose(7, 90), prose(8, 90)
     rows = [(5, BASE, "s"), (5, BASE, "s"), (6, edited(1), "s"), (None, edited(2), "s"), (6, other, "s"), (None, alone, "s"), (None, alone, "s")]
     assert rows_after(corpus_pipeline.drop_near_copies, spark, rows) == Counter([(5, BASE), (6, other), (None, alone)])
+
+
+def test_mixed_rows_without_an_id_stay(spark):
+    rows = [(i if i % 3 else None, prose(i, 20 + i), f"s{i % 2}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    expected = Counter()
+    for row in mixing.mix_sources(docs).collect():
+        expected[row["doc_id"]] += row["taken"] // row["size"]
+    got = Counter()
+    for (doc_id, _), n in rows_after(corpus_pipeline.mix, spark, rows).items():
+        got[doc_id] += n
+    assert got == +expected and got[None]

@@ -72,7 +72,7 @@ def candidate_sets(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     n = bucket_count(docs.sparkSession, per_partition=4)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in chunks(batches, size=CHUNK_BYTES):
+        for rows in chunks(batches, key=None, size=CHUNK_BYTES):
             sets = {_set_key(x): x for x in (shingles(data, SHINGLE_WORDS) for _, data in rows) if len(x)}
             if sets:
                 sizes = np.array([len(x) for x in sets.values()], np.int32)
@@ -111,7 +111,7 @@ def candidate_sets(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         columns = zip(*rows, strict=True) if rows else ((), (), (), ())
         return pa.table([pa.array(x, kind) for x, kind in zip(columns, _CANDIDATES.types, strict=True)], _CANDIDATES)
 
-    dealt = docs.select("doc_id", "text").mapInArrow(deal, "bucket int, hashes binary, sets binary, sizes binary")
+    dealt = docs.select("text").mapInArrow(deal, "bucket int, hashes binary, sets binary, sizes binary")
     counted = dealt.groupBy("bucket").applyInArrow(count, "bucket int, hashes binary, sets binary, sizes binary, counts binary")
     return counted.groupBy("bucket").applyInArrow(choose, "set_key long, n_shingles int, shared binary, rarest array<long>")
 

@@ -24,12 +24,16 @@ def bucket_count(spark: SparkSession, per_partition: int = 1) -> int:
     return per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def chunks(batches: Iterator[pa.RecordBatch], key: str = "doc_id", size: int = CHUNK_BYTES) -> Iterator[list[tuple[int, bytes]]]:
-    """(key, text) of the rows that have a key, in lists with about ``size`` bytes of text."""
+def chunks(batches: Iterator[pa.RecordBatch], key: str | None = "doc_id", size: int = CHUNK_BYTES) -> Iterator[list[tuple[int, bytes]]]:
+    """(key, text) of the rows that have a key, in lists with about ``size`` bytes of text.
+
+    Without a ``key`` column, all rows are returned, with 0 for their key.
+    """
     rows: list[tuple[int, bytes]] = []
     held = 0
     for batch in batches:
-        for value, data in zip(batch.column(key).to_pylist(), text_bytes(batch.column("text")), strict=True):
+        keys = batch.column(key).to_pylist() if key else [0] * batch.num_rows
+        for value, data in zip(keys, text_bytes(batch.column("text")), strict=True):
             if value is not None:
                 rows.append((value, data))
                 held += len(data)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import corpus_pipeline
-from fraudlens.llm import mixing, tables
+from fraudlens.llm import jaccard, mixing, tables
 from test_corpus_jobs import prose
 
 BASE = prose(1, 120)
@@ -34,6 +34,12 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
     assert rows_after(corpus_pipeline.drop_near_copies, spark, rows) == Counter([(5, BASE), (6, other), (None, alone)])
 
 
+def test_texts_without_an_id_link_others(spark):
+    docs = spark.createDataFrame([(1, BASE), (None, edited(2)), (2, edited(4))], "doc_id long, text string")
+    assert {r["component_id"] for r in jaccard.near_duplicates(docs).collect()} == {1}
+    assert {r["component_id"] for r in jaccard.near_duplicates(docs.where("doc_id > 0")).collect()} == {1, 2}
+
+
 def test_mixed_rows_without_an_id_stay(spark):
     rows = [(i if i % 3 else None, prose(i, 20 + i), f"s{i % 2}") for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -55,7 +55,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encodes the texts with the vocabulary in the folder ``TOKENIZER_DIR``."""
+    """The token ids of every document, by the vocabulary in the folder ``TOKENIZER_DIR``."""
     return bpe.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
 
 

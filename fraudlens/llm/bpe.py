@@ -38,7 +38,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Encoder:
-    """Encodes and decodes texts; built for each task, so that a worker keeps nothing of it afterwards."""
+    """Encodes texts; built for each task, so that a worker keeps nothing of it afterwards."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
@@ -141,42 +141,49 @@ class Encoder:
             ids += found
         return ids
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Encodes each whole text and decodes the ids again.
+    """doc_id and ids, the token ids of each whole text; one row per input row.
 
-    Returns one row per input row: doc_id, the number of tokens, the SHA-256 of the ids as
-    little-endian 32-bit integers and that of the decoded bytes. A null text counts as empty;
-    an empty text has no tokens. ``rank_file`` is read where the job is started and sent to
-    the workers (a vocabulary has a fixed size), so they need no access to it.
+    A null text counts as empty; an empty text has no tokens. ``rank_file`` is read where the
+    job is started and sent to the workers (a vocabulary has a fixed size), so they need no
+    access to it.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(ranks.value)
         for batch in batches:
-            rows = []
-            for data in text_bytes(batch.column("text")):
-                ids = encoder.encode(data.decode())
-                rows.append(
-                    (
-                        len(ids),
-                        hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(),
-                        hashlib.sha256(encoder.decode(ids)).hexdigest(),
-                    )
-                )
-            counts, encoded, decoded = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(encoded, pa.string()), pa.array(decoded, pa.string())],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    return docs.select("doc_id", "text").mapInArrow(encode, TOKEN_SCHEMA)
+            ids = [np.array(encoder.encode(data.decode()), np.int32) for data in text_bytes(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
+
+
+def token_digests(encoded: DataFrame, rank_file: str) -> DataFrame:
+    """Decodes the ids that ``encode_texts`` returns and sums up each row.
+
+    Returns doc_id, the number of tokens, the SHA-256 of the ids as little-endian 32-bit
+    integers and that of the decoded bytes.
+    """
+    tokens = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in read_ranks(rank_file).items()})
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token = tokens.value.__getitem__
+        for batch in batches:
+            ids = [row.values.to_numpy() for row in batch.column("ids")]
+            columns = [
+                batch.column("doc_id"),
+                pa.array(map(len, ids), pa.int64()),
+                pa.array([hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in ids], pa.string()),
+                pa.array([hashlib.sha256(b"".join(map(token, x.tolist()))).hexdigest() for x in ids], pa.string()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return encoded.select("doc_id", "ids").mapInArrow(digest, TOKEN_SCHEMA)
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's token count and the digests of its ids and of the decoded text."""
-    return encode_texts(documents(spark, sf_dir, "doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+    return token_digests(encode_texts(documents(spark, sf_dir, "doc_id", "text"), rank_file), rank_file)

@@ -166,12 +166,14 @@ def test_mixing(docs):
 def test_encoding_equals_the_public_library(docs):
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)
     public = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.read_ranks(rank_file), special_tokens={})
-    got = by_id(bpe.encode_texts(docs, rank_file))
+    encoded = bpe.encode_texts(docs, rank_file)
+    ids_of, got = by_id(encoded), by_id(bpe.token_digests(encoded, rank_file))
     for row in docs.collect():
         text = row["text"] or ""
         ids = np.array(public.encode_ordinary(text), "<u4")
         expected = (len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
         assert tuple(got[row["doc_id"]])[1:] == expected
+        assert ids_of[row["doc_id"]]["ids"] == ids.tolist()
 
 
 def test_encoding_of_random_texts():

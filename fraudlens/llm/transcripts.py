@@ -92,7 +92,8 @@ class RoleModel:
 
 
 def train(examples: DataFrame) -> RoleModel:
-    """Learns from ``examples``: text (a transcript) and roles, one of ``STATES`` by number for each line.
+    """Learns from ``examples``: text (a transcript) and roles, one of ``STATES`` by number for each line,
+    or null for a line whose role isn't known, which is left out.
 
     Every task counts over its own transcripts; the sums have one row per pair of states and
     per state and observation, however many transcripts there are. Rows whose roles don't
@@ -105,9 +106,10 @@ def train(examples: DataFrame) -> RoleModel:
             for data, states in zip(text_bytes(batch.column("text")), batch.column("roles").to_pylist(), strict=True):
                 seen = observe(data.decode().split("\n")).tolist()
                 if states and len(states) == len(seen):
-                    counts["start", 0, states[0]] += 1
-                    counts.update(("step", a, b) for a, b in zip(states, states[1:], strict=False))
-                    counts.update(("shows", a, b) for a, b in zip(states, seen, strict=True))
+                    found = [("start", 0, states[0])]
+                    found += [("step", a, b) for a, b in zip(states, states[1:], strict=False)]
+                    found += [("shows", a, b) for a, b in zip(states, seen, strict=True)]
+                    counts.update(x for x in found if None not in x)
         rows = [(*key, n) for key, n in counts.items()]
         columns = list(zip(*rows, strict=True)) if rows else [()] * 4
         kinds = (pa.string(), pa.int32(), pa.int32(), pa.int64())

@@ -15,7 +15,7 @@ from fraudlens.operators.counts import fraud_by_category
 from fraudlens.operators.records import decode_message_values as decode_values
 from fraudlens.operators.records import decode_records, with_records_sql
 from fraudlens.plans.reports import records_of
-from fraudlens.session import scratch_path
+from fraudlens.session import scratch_path, stored
 from fraudlens.sinks.queue import QueueTarget
 from fraudlens.sinks.tables import TableStore
 from fraudlens.sources.files import number_lines
@@ -57,8 +57,11 @@ def upsert_history_store(spark: SparkSession, store: TableStore, lines: DataFram
 
 
 def upsert_history_records(spark: SparkSession, store: TableStore, records: DataFrame) -> None:
-    """Merges decoded records (with file_name and line_no) into the store by trans_num."""
-    incoming = history.latest_typed_by_trans_num(records, F.localtimestamp())
+    """Merges decoded records (with file_name and line_no) into the store by trans_num.
+
+    The merge needs the incoming rows twice, so they are stored once they are decoded.
+    """
+    incoming = stored(history.latest_typed_by_trans_num(records, F.localtimestamp()), "incoming-history")
     store.replace(history.merge_history(store.read(spark), incoming))
 
 

@@ -11,8 +11,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+BROADCAST_ROWS = 500_000  # of a few short columns
 
 
 def build_session(
@@ -78,3 +80,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(narrow: DataFrame) -> DataFrame:
+    """A join side of few short columns, which should already be stored.
+
+    It is counted first: up to ``BROADCAST_ROWS`` rows it is broadcast, so the other side
+    stays where it is; beyond that both sides are shuffled.
+    """
+    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow

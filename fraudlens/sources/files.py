@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fraudlens.session import small_side, stored
+
 COUNT_FILE_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("count", T.LongType())])
 
 
@@ -26,7 +28,8 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
     Numbers are computed without moving lines: each file split is read in order by one task,
     so a line's position inside its split follows from ``monotonically_increasing_id``; the
     split's offset in its file is the sum of line counts of the earlier splits. Only one
-    small row per split (count and first id) is aggregated and joined back.
+    small row per split (count and first id) is aggregated, stored and joined back; as long
+    as these rows are few, they are broadcast and the lines never move.
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
@@ -44,9 +47,7 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
         "_first_id",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
-    # One row per input split (input bytes / split size: about 800k rows, tens of MB, for
-    # 100 TB in 128 MB splits), so it is broadcast and the lines never move.
-    return lines.join(F.broadcast(offsets), ["file_path", "block_start"]).select(
+    return lines.join(small_side(stored(offsets, "line-offsets")), ["file_path", "block_start"]).select(
         "file_path",
         (F.col("_offset") + F.col("_id") - F.col("_first_id")).alias("line_no"),
         "value",

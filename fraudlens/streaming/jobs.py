@@ -73,7 +73,7 @@ def _final_snapshot(spark: SparkSession, totals: DataFrame, purpose: str) -> Dat
     base = scratch_path(spark, purpose)
     q = st.start_snapshot(totals, f"{base}/totals", f"{base}/checkpoint", available_now=True)
     st.run_until_done(q)
-    return _read_or_empty(spark, f"{base}/totals", totals.schema)
+    return st.read_snapshot(spark, f"{base}/totals", totals.schema)
 
 
 def socket_category_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +220,8 @@ def run_incremental_totals(
     ``report`` is "category" ([category, fraud_count]) or "month_city" ([monthYearCity,
     fraud_count]). Files already processed (recorded in the checkpoint) are skipped; totals
     kept in the checkpoint's state continue across stops and restarts; the current totals
-    are rewritten at ``output_path`` after each micro-batch. Run it on a schedule or after
+    are written under ``output_path`` after each micro-batch, where ``read_incremental_totals``
+    finds them, also while a run writes or after it failed. Run it on a schedule or after
     files land: each run processes what is new and stops.
     """
     lines = file_lines(spark, input_path, max_files_per_trigger)
@@ -234,6 +235,12 @@ def run_incremental_totals(
     st.run_until_done(q)
 
 
+def read_incremental_totals(spark: SparkSession, output_path: str, report: str = "category") -> DataFrame:
+    """The latest totals that ``run_incremental_totals`` wrote for a report."""
+    key = "category" if report == "category" else "monthYearCity"
+    return st.read_snapshot(spark, output_path, StructType().add(key, "string").add("fraud_count", "long"))
+
+
 def run_incremental_category_totals(
     spark: SparkSession,
     input_path: str,

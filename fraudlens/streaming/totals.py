@@ -8,7 +8,8 @@ store keeps one row per key.
 Delivery:
 
 * ``start_console``: every total after each micro-batch, printed (complete mode);
-* ``start_snapshot``: the complete result table rewritten after each micro-batch;
+* ``start_snapshot``: the complete result table after each micro-batch, beside the ones before
+  it, so that ``read_snapshot`` finds a whole table at any time;
 * ``start_change_log``: per micro-batch, only the totals that changed (update mode),
   appended with their ``batch_id``. A replayed micro-batch rewrites its own slice instead of
   adding copies, and a failed write fails the query so it can be replayed.
@@ -19,11 +20,15 @@ A checkpoint location keeps offsets and totals, so a restart continues the total
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import LongType, StructType
 
 from fraudlens.operators.counts import (
     RECORD_FIELDS_CATEGORY,
@@ -36,6 +41,8 @@ from fraudlens.operators.records import decode_records
 from fraudlens.sinks.documents import FILE_FORMATS, DocumentStore
 
 DEFAULT_INTERVAL = "1 second"
+SNAPSHOTS_KEPT = 8  # a reader has so many micro-batches' time, less one, to read the table it found
+WRITTEN_AT, ROWS_WRITTEN = "snapshot_written_at", "snapshot_rows"
 
 
 def category_totals(lines: DataFrame) -> DataFrame:
@@ -86,15 +93,45 @@ def start_snapshot(
     available_now: bool = False,
     fmt: str = "parquet",
 ) -> StreamingQuery:
-    """Rewrites the complete totals table at ``path`` after each micro-batch."""
+    """Writes the complete totals under ``path`` after each micro-batch, to be read by ``read_snapshot``.
+
+    A run has a folder of its own with ``SNAPSHOTS_KEPT`` places, which it fills in turn. Each row
+    tells how many rows its table has, so one that is being written, or whose micro-batch failed,
+    is never taken for whole, and the one before it still stands.
+    """
+    run = f"{path.rstrip('/')}/run=r{uuid.uuid4().hex}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(path)
+        batch.persist()
+        try:
+            marks = {WRITTEN_AT: F.lit(time.time_ns()), ROWS_WRITTEN: F.lit(batch.count()).cast("bigint")}
+            place = f"{run}/place={batch_id % SNAPSHOTS_KEPT}"
+            batch.withColumns(marks).write.mode("overwrite").format(fmt).save(place)
+        finally:
+            batch.unpersist()
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(write)
     return _trigger(_with_checkpoint(writer, checkpoint), interval, available_now).start()
 
 
+def read_snapshot(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """The latest whole totals that ``start_snapshot`` wrote under ``path``; no rows before the first ones."""
+    stored = StructType([*schema.fields]).add(WRITTEN_AT, LongType()).add(ROWS_WRITTEN, LongType())
+    try:
+        # Files may be replaced meanwhile: what is missing makes its table incomplete.
+        found = spark.read.schema(stored).option("ignoreMissingFiles", "true").format(fmt).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    whole = found.groupBy("run", "place", WRITTEN_AT, ROWS_WRITTEN).count().where(F.col("count") == F.col(ROWS_WRITTEN))
+    latest = whole.orderBy(F.desc(WRITTEN_AT)).first()
+    if latest is None:
+        return spark.createDataFrame([], schema)
+    place = f"{path.rstrip('/')}/run={latest['run']}/place={latest['place']}"
+    return spark.read.schema(stored).format(fmt).load(place).drop(WRITTEN_AT, ROWS_WRITTEN)
+
+
 def change_log_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """A micro-batch writer that appends changed totals with their batch id, idempotently.
 

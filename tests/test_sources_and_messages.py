@@ -1,7 +1,9 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from fraudlens import session
 from fraudlens.plans.store_jobs import line_messages, publish_files, published_lines
 from fraudlens.sinks.queue import QueueTarget
 from fraudlens.sources.files import number_lines, read_count_files
@@ -10,7 +12,9 @@ from fraudlens.streaming.sources import queue_lines
 from golden import write_text
 
 
-def test_number_lines_across_many_splits(spark, tmp_dir):
+@pytest.mark.parametrize("broadcast_rows", [session.BROADCAST_ROWS, 0])
+def test_number_lines_across_many_splits(spark, tmp_dir, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(session, "BROADCAST_ROWS", broadcast_rows)
     folder = os.path.join(tmp_dir, "in")
     os.makedirs(folder)
     expected = {}

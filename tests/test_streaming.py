@@ -11,7 +11,7 @@ from fraudlens.operators.records import decode_records
 from fraudlens.operators.reports import fraud_hourly_windows
 from fraudlens.streaming import totals as st
 from fraudlens.streaming import windows
-from fraudlens.streaming.jobs import hourly_windows_stream, run_incremental_category_totals
+from fraudlens.streaming.jobs import hourly_windows_stream, read_incremental_totals, run_incremental_category_totals
 from fraudlens.streaming.sources import file_lines, table_stream
 
 from golden import write_text
@@ -65,11 +65,27 @@ def test_complete_mode_snapshot_equals_batch_for_any_split(spark, tmp_dir, landi
         ck = os.path.join(tmp_dir, f"ck{per_trigger}")
         q = st.start_snapshot(st.category_totals(file_lines(spark, folder, per_trigger)), out, ck, available_now=True)
         st.run_until_done(q, 300)
-        got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+        got = sorted(tuple(r) for r in read_incremental_totals(spark, out).collect())
         batch = fraud_by_category(decode_records(spark.read.text(folder), ["category", "is_fraud"]))
         assert got == sorted(tuple(r) for r in batch.collect()) == [("a", 3), ("b", 1)]
 
 
+def test_readers_find_whole_totals_while_others_are_written(spark, tmp_dir, landing):
+    folder, base = landing
+    out, ck = os.path.join(tmp_dir, "totals"), os.path.join(tmp_dir, "ck")
+    assert read_incremental_totals(spark, out).count() == 0
+    run_incremental_category_totals(spark, folder, out, ck, max_files_per_trigger=1)
+    before = sorted(tuple(r) for r in read_incremental_totals(spark, out).collect())
+    # What a micro-batch leaves that failed half-way: later rows, but fewer than it was to write.
+    half = spark.createDataFrame([("a", 99, time.time_ns(), 2)], "category string, fraud_count long, snapshot_written_at long, snapshot_rows long")
+    half.write.parquet(os.path.join(out, "run=rfailed", "place=0"))
+    assert sorted(tuple(r) for r in read_incremental_totals(spark, out).collect()) == before == [("a", 3), ("b", 1)]
+    for i in range(st.SNAPSHOTS_KEPT + 2):  # places are filled anew
+        _land(folder, f"c{i}.csv", [line(category="b")], base + 50 + i)
+    run_incremental_category_totals(spark, folder, out, ck, max_files_per_trigger=1)
+    assert sorted(tuple(r) for r in read_incremental_totals(spark, out).collect()) == [("a", 3), ("b", 3 + st.SNAPSHOTS_KEPT)]
+
+
 def test_replayed_batch_adds_no_documents(spark, tmp_dir):
     log = os.path.join(tmp_dir, "log")
     write = st.change_log_writer(log)
@@ -96,10 +112,10 @@ def test_incremental_file_totals_count_each_file_once(spark, tmp_dir, landing):
     out, ck = os.path.join(tmp_dir, "totals"), os.path.join(tmp_dir, "ck")
     run_incremental_category_totals(spark, folder, out, ck)
     run_incremental_category_totals(spark, folder, out, ck)
-    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [("a", 3), ("b", 1)]
+    assert sorted(tuple(r) for r in read_incremental_totals(spark, out).collect()) == [("a", 3), ("b", 1)]
     _land(folder, "b3.csv", [line(category="b"), line(category="c")], base + 30)
     run_incremental_category_totals(spark, folder, out, ck)
-    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [("a", 3), ("b", 2), ("c", 1)]
+    assert sorted(tuple(r) for r in read_incremental_totals(spark, out).collect()) == [("a", 3), ("b", 2), ("c", 1)]
 
 
 def test_hourly_windows_stream_equals_batch(spark, tmp_dir):
@@ -110,9 +126,9 @@ def test_hourly_windows_stream_equals_batch(spark, tmp_dir):
     for i, t in enumerate(times):
         _land(folder, f"f{i}.csv", [line(time=t)], base + i)
     out, ck = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ck")
-    q = st.start_snapshot(hourly_windows_stream(file_lines(spark, folder, 1)), out, ck, available_now=True)
-    st.run_until_done(q, 300)
-    streamed = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    totals = hourly_windows_stream(file_lines(spark, folder, 1))
+    st.run_until_done(st.start_snapshot(totals, out, ck, available_now=True), 300)
+    streamed = sorted(tuple(r) for r in st.read_snapshot(spark, out, totals.schema).collect())
     batch = fraud_hourly_windows(decode_records(spark.read.text(folder), ["trans_date_trans_time", "is_fraud"]))
     assert streamed == sorted(tuple(r) for r in batch.collect())
     assert [r[2] for r in streamed] == [1, 2, 1]
@@ -257,7 +273,7 @@ def test_files_totals_command_processes_new_files_once(spark, tmp_dir, landing):
     assert main(argv) == 0
     _land(folder, "b9.csv", [line(category="c")], base + 90)
     assert main(argv) == 0
-    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [("a", 3), ("b", 1), ("c", 1)]
+    assert sorted(tuple(r) for r in read_incremental_totals(spark, out).collect()) == [("a", 3), ("b", 1), ("c", 1)]
 
 
 def test_files_month_city_totals_command(spark, tmp_dir, landing):
@@ -266,4 +282,4 @@ def test_files_month_city_totals_command(spark, tmp_dir, landing):
     folder, _ = landing
     out, ck = os.path.join(tmp_dir, "totals"), os.path.join(tmp_dir, "ck")
     assert main(["files-month-city-totals", "--input", folder, "--output", out, "--checkpoint", ck]) == 0
-    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [("2019-01,Testville", 4)]
+    assert sorted(tuple(r) for r in read_incremental_totals(spark, out, "month_city").collect()) == [("2019-01,Testville", 4)]

@@ -4,12 +4,13 @@ The reports group by card, and one card may carry a large share of all records.
 ever gathers a card's records into one task:
 
 * amount outliers aggregate per-card statistics with partial aggregation and join them
-  back to the records; the statistics have one row per card, and adaptive execution
-  splits an oversized card partition on the record side of the join;
+  back to the records; the statistics have one row per card and are stored first, so that
+  adaptive execution can split an oversized card partition on the record side of the join;
 * bursts are counted in (card, hour) slices, each slice also seeing the first ten minutes
   of the next hour, so a busy card spreads over as many tasks as it has active hours;
 * travel is followed within (card, day) slices, each opened by the last transaction before it;
-* purchase points join each card's first fraud to its purchases.
+* purchase points join each card's first fraud, stored first as well, to its purchases, which
+  are then spread by merchant and card.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.fields import AMOUNT_TEXT, epoch_seconds, haversine_km, is_fraud, to_double, to_timestamp_ntz
+from fraudlens.session import stored
 
 
 def card_amount_anomalies(records: DataFrame, sigmas: float = 3.0) -> DataFrame:
@@ -36,7 +38,7 @@ def card_amount_anomalies(records: DataFrame, sigmas: float = 3.0) -> DataFrame:
         .where(F.col("card_std") > 0)
     )
     return (
-        used.join(stats, "cc_num")
+        used.join(stored(stats, "card-statistics"), "cc_num")
         .where(F.col("amt") > F.col("card_mean") + F.lit(sigmas) * F.col("card_std"))
         .select("line_id", "cc_num", "amt", "card_mean", "card_std", "is_fraud")
     )
@@ -140,14 +142,16 @@ def common_purchase_points(timed: DataFrame, days: int = 30) -> DataFrame:
     bought there, without fraud, in the ``days`` before its first fraud. Merchants without a compromised
     card are left out.
     """
-    first_fraud = timed.where("fraud").groupBy("cc_num").agg(F.min("t").alias("first_fraud"))
+    first_fraud = stored(timed.where("fraud").groupBy("cc_num").agg(F.min("t").alias("first_fraud")), "first-frauds")
     before = F.col("first_fraud") - F.col("t")
     compromised = F.coalesce((before > 0) & (before <= days * 86400), F.lit(False))
     return (
         timed.where("not fraud")
         .join(first_fraud, "cc_num", "left")
+        .select("merchant", "cc_num", compromised.alias("compromised"))
+        .repartition("merchant", "cc_num")
         .groupBy("merchant", "cc_num")
-        .agg(F.max(compromised).alias("compromised"))
+        .agg(F.max("compromised").alias("compromised"))
         .groupBy("merchant")
         .agg(F.count(F.lit(1)).alias("cards"), F.count(F.when(F.col("compromised"), 1)).alias("compromised_cards"))
         .where("compromised_cards > 0")

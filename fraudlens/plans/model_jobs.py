@@ -9,7 +9,7 @@ from fraudlens.functions.fields import DECIMAL_TEXT
 from fraudlens.operators import history, model
 from fraudlens.operators.records import decode_records, fraud_only
 from fraudlens.plans.reports import records_of
-from fraudlens.session import scratch_path
+from fraudlens.session import scratch_path, stored
 from fraudlens.sources.tables import history_table
 
 
@@ -23,10 +23,14 @@ def score_records(records: DataFrame) -> DataFrame:
 
     The classifier trains only on records that are not held out (trans_num not ending in
     'f'); held-out labels are never read. Scores depend only on a record's fields, so
-    identical lines get identical scores.
+    identical lines get identical scores. Training reads its rows many times, so the records
+    are decoded and stored first. Where all of them have the same label, that is the score.
     """
-    typed = history.typed_records(records)
+    typed = stored(history.typed_records(records), "typed-records")
     training = typed.where(~model.held_out(F.col("trans_num"))).withColumnRenamed("is_fraud", "label")
+    share = training.agg(F.avg(F.col("label").cast("double"))).first()[0] or 0.0
+    if share in (0.0, 1.0):
+        return typed.select("line_id", F.lit(share).alias("fraud_score"))
     fitted = model.train_classifier(training)
     return model.score(fitted, typed.drop("is_fraud"))
 
@@ -43,7 +47,8 @@ def fraud_classifier_training(spark: SparkSession, data_dir: str, model_path: st
     fraud confirmed after loading). Rows whose trans_num is held out (last hex digit 'f')
     are kept for evaluation. The fitted model is saved at ``model_path``. Returns
     [metric, value]: row counts, areas under the ROC curve on training and held-out rows, and
-    the importance of each feature (``importance:<feature>``).
+    the importance of each feature (``importance:<feature>``). Without both frauds and other
+    transactions to learn from, there is no model, and only the row counts are returned.
     """
     hist = history_table(spark, data_dir)
     lines = records_of(spark, data_dir, ["trans_num", "is_fraud"])
@@ -55,8 +60,13 @@ def fraud_classifier_training(spark: SparkSession, data_dir: str, model_path: st
         .withColumn("label", F.coalesce("_corrected", "is_fraud"))
         .where(F.col("label").isNotNull())
     )
+    labelled = stored(labelled, "labelled-history")
     test_mask = model.held_out(F.col("trans_num"))
-    fitted = model.train_classifier(labelled.where(~test_mask))
+    training = labelled.where(~test_mask)
+    if training.select("label").distinct().count() < 2:
+        rows = [("training_rows", float(training.count())), ("held_out_rows", float(labelled.where(test_mask).count()))]
+        return spark.createDataFrame(rows, "metric string, value double")
+    fitted = model.train_classifier(training)
     path = model_path or scratch_path(spark, "fraud-classifier")
     fitted.write().overwrite().save(path)
     train_scored = model.score(fitted, labelled.where(~test_mask), keep=("label",))

@@ -13,11 +13,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.operators import cards, counts, lateness, normalized, reports, sketches
-from fraudlens.operators.records import classify_lines, decode_records, quarantine_lines, with_records_sql
+from fraudlens.operators import behaviour, cards, counts, lateness, normalized, reports, sketches
+from fraudlens.operators.records import (
+    TRANSACTION_RECORDS_SQL,
+    classify_lines,
+    decode_message_values,
+    decode_records,
+    quarantine_lines,
+    with_records_sql,
+)
 from fraudlens.schema import FIELD_NAMES
 from fraudlens.session import scratch_path, stored
-from fraudlens.sources.tables import line_table
+from fraudlens.sources.tables import LIVE_MESSAGES, history_table, line_table, read_table
 
 
 RECORD_TABLE_KEEP = ("line_id", "file_name", "line_no", "value")
@@ -520,3 +527,54 @@ c AS (SELECT u.merchant, count(DISTINCT u.cc_num) AS cards, count(DISTINCT CASE
       FROM u LEFT JOIN f USING (cc_num) WHERE u.ts IS NOT NULL AND NOT u.fraud GROUP BY u.merchant)
 SELECT *, compromised_cards / cards AS share FROM c WHERE compromised_cards > 0"""
 )
+
+
+def card_behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input table of fraud models: for every transaction, what its card had done before it."""
+    fields = ["cc_num", "trans_num", "trans_date_trans_time", "merchant", "amt", "is_fraud"]
+    txns = behaviour.card_transactions(records_of(spark, data_dir, fields, keep=["line_id"]))
+    return behaviour.card_behaviour(stored(txns, "card-transactions"))
+
+
+CARD_BEHAVIOUR_FEATURES_SQL = with_records_sql(
+    """, u AS (SELECT cc_num, trans_num, arg_min({ts: TRY_CAST(trans_date_trans_time AS TIMESTAMP), merchant: merchant, fraud: is_fraud = '1',
+                 amt: CASE WHEN regexp_full_match(amt, '-?[0-9]+(\\.[0-9]{1,2})?') THEN CAST(amt AS DOUBLE) END}, line_id) AS x FROM records
+           WHERE regexp_full_match(trans_date_trans_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+             AND TRY_CAST(trans_date_trans_time AS TIMESTAMP) IS NOT NULL GROUP BY cc_num, trans_num)
+SELECT a.cc_num, a.trans_num, date_diff('second', max(b.x.ts), any_value(a.x.ts)) AS seconds_since_previous,
+       count(*) FILTER (WHERE b.x.ts >= a.x.ts - INTERVAL 24 HOUR) AS count_1d,
+       count(*) FILTER (WHERE b.x.ts >= a.x.ts - INTERVAL 720 HOUR) AS count_30d,
+       avg(b.x.amt) FILTER (WHERE b.x.ts >= a.x.ts - INTERVAL 720 HOUR) AS mean_amt_30d,
+       coalesce(bool_or(b.x.merchant = a.x.merchant), false) AS known_merchant, any_value(a.x.fraud) AS is_fraud
+FROM u a LEFT JOIN u b ON b.cc_num = a.cc_num AND b.x.ts < a.x.ts GROUP BY a.cc_num, a.trans_num"""
+)
+
+
+def live_history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[field, history_values, live_values, drift]: how far live records have moved from the stored history."""
+    names = [*behaviour.TEXT_FIELDS, "amt", "trans_date_trans_time"]
+    live = decode_records(decode_message_values(read_table(spark, data_dir, LIVE_MESSAGES, ["value"])), names)
+    return behaviour.value_drift(history_table(spark, data_dir, names), live)
+
+
+LIVE_HISTORY_DRIFT_SQL = f"""
+WITH txn_lines AS (SELECT message_id AS line_id, '' AS file_name, 0 AS line_no, decode(value) AS value
+                   FROM live_messages WHERE value IS NOT NULL),
+records AS ({TRANSACTION_RECORDS_SQL}),
+v AS (UNPIVOT (SELECT 0 AS live, merchant, category, gender, state, CAST(amt AS VARCHAR) AS amt,
+                      CAST(hour(trans_date_trans_time) AS VARCHAR) AS hour FROM txn_history)
+      ON merchant, category, gender, state, amt, hour INTO NAME field VALUE x
+      UNION ALL BY NAME
+      UNPIVOT (SELECT 1 AS live, merchant, category, gender, state,
+                      CASE WHEN regexp_full_match(amt, '-?[0-9]+(\\.[0-9]{{1,2}})?') THEN CAST(CAST(amt AS DECIMAL(38,2)) AS VARCHAR) END AS amt,
+                      CASE WHEN regexp_full_match(trans_date_trans_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                           THEN CAST(hour(TRY_CAST(trans_date_trans_time AS TIMESTAMP)) AS VARCHAR) END AS hour FROM records)
+      ON merchant, category, gender, state, amt, hour INTO NAME field VALUE x),
+c AS (SELECT field, x, count(*) FILTER (WHERE live = 0) AS h, count(*) FILTER (WHERE live = 1) AS l FROM v WHERE x <> '' GROUP BY ALL),
+s AS (SELECT field, x, h, l, sum(h) OVER w AS all_h, sum(l) OVER w AS all_l FROM c WINDOW w AS (PARTITION BY field)),
+a AS (SELECT field, all_h, all_l, abs(sum(h) OVER o / all_h - sum(l) OVER o / all_l) AS d FROM s WHERE field = 'amt'
+      WINDOW o AS (ORDER BY CAST(x AS DECIMAL(38,2))))
+SELECT field, CAST(any_value(all_h) AS BIGINT) AS history_values, CAST(any_value(all_l) AS BIGINT) AS live_values,
+       sum(abs(h / all_h - l / all_l)) / 2 AS drift FROM s WHERE field <> 'amt' GROUP BY field
+UNION ALL SELECT field, CAST(any_value(all_h) AS BIGINT), CAST(any_value(all_l) AS BIGINT), max(d) FROM a GROUP BY field
+"""

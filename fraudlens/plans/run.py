@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.plans import count_jobs, model_jobs, reports, store_jobs
+from fraudlens.plans import count_jobs, model_jobs, nightly_load, reports, store_jobs
 from fraudlens.streaming import alerts
 from fraudlens.streaming import jobs as stream_jobs
 
@@ -70,10 +70,14 @@ JOBS: dict[str, Job] = {
     "common_purchase_points": reports.common_purchase_points,
     "card_velocity_bursts_stream": alerts.card_velocity_bursts_stream,
     "live_fraud_alerts": alerts.live_fraud_alerts,
+    "live_alert_topic": alerts.live_alert_topic,
+    "card_behaviour_features": reports.card_behaviour_features,
+    "live_history_drift": reports.live_history_drift,
     # History store, change log and message topic.
     "fraud_history_store": store_jobs.fraud_history_store,
     "typed_cast_rejects": store_jobs.typed_cast_rejects,
     "transaction_history_upsert": store_jobs.transaction_history_upsert,
+    "nightly_history_load": nightly_load.nightly_history_load,
     "history_label_corrections": store_jobs.history_label_corrections,
     "history_fraud_by_category": store_jobs.history_fraud_by_category,
     "history_monthly_fraud_amount": store_jobs.history_monthly_fraud_amount,

@@ -65,19 +65,26 @@ def upsert_history_records(spark: SparkSession, store: TableStore, records: Data
     store.replace(history.merge_history(store.read(spark), incoming))
 
 
+def working_history(spark: SparkSession, data_dir: str) -> TableStore:
+    """A copy of the data folder's history table that may be changed.
+
+    It is bucketed by trans_num, so merges read the history without shuffling it.
+    """
+    path = scratch_path(spark, "history-upsert")
+    name = f"{HISTORY_TABLE}_{path.rsplit('-', 1)[-1]}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = TableStore(name, path=path, bucket_by="trans_num", buckets=buckets)
+    store.write(history_table(spark, data_dir).select(*history.HISTORY_COLUMNS), "errorifexists")
+    return store
+
+
 def transaction_history_upsert(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Merges the line table's records into a history store; returns the updated table.
 
-    Without a ``store``, the data folder's history table is first copied to a working
-    table bucketed by trans_num (the data folder itself is never written), so the merge's
-    join reads the history without shuffling it.
+    Without a ``store``, the data folder's history table is first copied to a working table
+    (the data folder itself is never written).
     """
-    if store is None:
-        path = scratch_path(spark, "history-upsert")
-        name = f"{HISTORY_TABLE}_{path.rsplit('-', 1)[-1]}"
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        store = TableStore(name, path=path, bucket_by="trans_num", buckets=buckets)
-        store.write(history_table(spark, data_dir).select(*history.HISTORY_COLUMNS), "errorifexists")
+    store = store or working_history(spark, data_dir)
     upsert_history_records(spark, store, records_of(spark, data_dir, None, keep=["file_name", "line_no"]))
     return store.read(spark).select(*history.HISTORY_COLUMNS)
 

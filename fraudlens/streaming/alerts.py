@@ -26,12 +26,11 @@ from fraudlens.operators.records import TRANSACTION_RECORDS_SQL, decode_message_
 from fraudlens.session import scratch_path, stored, use_rocksdb_state
 from fraudlens.sinks.queue import QueueTarget
 from fraudlens.sinks.tables import TableStore
-from fraudlens.sources.tables import history_table, table_path
+from fraudlens.sources.tables import LIVE_MESSAGES, history_table, table_path
 from fraudlens.streaming import totals as st
 from fraudlens.streaming.sources import queue_records, table_stream
 from fraudlens.streaming.windows import event_instant, wall_clock
 
-LIVE_MESSAGES = "live_messages"
 ALERT_SHARE = 0.08  # of the stored transactions lie above the threshold, so about as many live ones raise an alert
 
 

@@ -72,3 +72,10 @@ def test_training_report_has_quality_and_importances(spark, sf001):
     assert rows["held_out_auc"] >= 0.8
     weights = [v for k, v in rows.items() if k.startswith("importance:")]
     assert len(weights) == 9 and abs(sum(weights) - 1.0) < 1e-6
+
+
+def test_models_without_anything_to_learn(spark, sf001, tmp_dir):
+    for name in ("txn_lines", "txn_history"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(f"{tmp_dir}/{name}.parquet")
+    assert model_jobs.fraud_scoring(spark, tmp_dir).collect() == []
+    assert {r["value"] for r in model_jobs.fraud_classifier_training(spark, tmp_dir).collect()} == {0.0}

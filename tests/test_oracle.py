@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from fraudlens.plans import count_jobs, reports, store_jobs
+from fraudlens.plans import count_jobs, nightly_load, reports, store_jobs
 from fraudlens.streaming import jobs as stream_jobs
 
 from oracle import assert_same
@@ -48,6 +48,9 @@ CASES = {
     "fraud_trend_cube": (reports.fraud_trend_cube, reports.FRAUD_TREND_CUBE_SQL),
     "card_travel_conflicts": (reports.card_travel_conflicts, reports.CARD_TRAVEL_CONFLICTS_SQL),
     "common_purchase_points": (reports.common_purchase_points, reports.COMMON_PURCHASE_POINTS_SQL),
+    "card_behaviour_features": (reports.card_behaviour_features, reports.CARD_BEHAVIOUR_FEATURES_SQL),
+    "live_history_drift": (reports.live_history_drift, reports.LIVE_HISTORY_DRIFT_SQL),
+    "nightly_history_load": (nightly_load.nightly_history_load, nightly_load.NIGHTLY_HISTORY_LOAD_SQL),
     "fraud_weekday_hour_grid": (reports.fraud_weekday_hour_grid, reports.FRAUD_WEEKDAY_HOUR_GRID_SQL),
     "fraud_counts_hourly_windows": (reports.fraud_counts_hourly_windows, reports.FRAUD_COUNTS_HOURLY_WINDOWS_SQL),
     "card_amount_anomalies": (reports.card_amount_anomalies, reports.CARD_AMOUNT_ANOMALIES_SQL),

@@ -32,6 +32,8 @@ PERCENT = 80  # least similarity, in percent
 SEARCHED_SHINGLES = 4_000_000  # of all sets in one search
 TRIED_FIRST = 8
 CHUNK_BYTES = 4 << 20  # of text that a task packs at a time; a shingle takes several times its share of the text
+BUCKET_BYTES = 6 << 20  # of text whose shingles are counted together
+OF_SET = {"sets": np.int64, "sizes": np.int32}
 
 
 def required_overlap(size: int, percent: int = PERCENT) -> int:
@@ -69,7 +71,7 @@ def candidate_sets(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sets have too) and ``rarest``: those of them that occur in the fewest sets, so many that
     a set with the required overlap must have one of them.
     """
-    n = bucket_count(docs.sparkSession, per_partition=4)
+    n = bucket_count(docs, BUCKET_BYTES)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batches, key=None, size=CHUNK_BYTES):
@@ -77,11 +79,12 @@ def candidate_sets(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             if sets:
                 sizes = np.array([len(x) for x in sets.values()], np.int32)
                 hashes = np.concatenate(list(sets.values()))
-                pairs = {"hashes": hashes, "sets": np.repeat(np.array(list(sets), np.int64), sizes), "sizes": np.repeat(sizes, sizes)}
-                yield from by_bucket((hashes % np.uint64(n)).astype(np.int32), pairs)
+                owner = np.repeat(np.arange(len(sets)), sizes)
+                about = {"sets": np.array(list(sets), np.int64), "sizes": sizes}
+                yield from by_bucket((hashes % np.uint64(n)).astype(np.int32), {"hashes": hashes}, owner, about)
 
     def count(table: pa.Table) -> pa.Table:
-        pairs = unpacked(table, hashes=np.uint64, sets=np.int64, sizes=np.int32)
+        pairs = unpacked(table, OF_SET, hashes=np.uint64)
         order = np.lexsort((pairs["sets"], pairs["hashes"]))
         hashes, sets, sizes = (x[order] for x in pairs.values())
         new_hash = np.diff(hashes, prepend=~hashes[:1]) != 0
@@ -92,14 +95,16 @@ def candidate_sets(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         among = np.repeat(counts, counts)
         several = np.flatnonzero(among > 1)
         several = several[np.argsort(sets[several], kind="stable")]
-        pairs = {"hashes": hashes[several], "sets": sets[several], "sizes": sizes[several], "counts": among[several].astype(np.int32)}
-        found = list(by_bucket((sets[several] % n).astype(np.int32), pairs)) if len(several) else []
+        hashes, sets, sizes = hashes[several], sets[several], sizes[several]
+        new_set = np.diff(sets, prepend=-1) != 0
+        pairs, about = {"hashes": hashes, "counts": among[several].astype(np.int32)}, {"sets": sets[new_set], "sizes": sizes[new_set]}
+        found = list(by_bucket((sets % n).astype(np.int32), pairs, np.cumsum(new_set) - 1, about)) if len(several) else []
         return pa.Table.from_batches(found, _COUNTED)
 
     def choose(table: pa.Table) -> pa.Table:
-        pairs = unpacked(table, hashes=np.uint64, sets=np.int64, sizes=np.int32, counts=np.int32)
+        pairs = unpacked(table, OF_SET, hashes=np.uint64, counts=np.int32)
         order = np.lexsort((pairs["hashes"], pairs["counts"], pairs["sets"]))
-        hashes, sets, sizes, _ = (x[order] for x in pairs.values())
+        hashes, _, sets, sizes = (x[order] for x in pairs.values())
         starts = np.flatnonzero(np.diff(sets, prepend=-1))
         rows = []
         for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(sets)], strict=True):
@@ -111,12 +116,12 @@ def candidate_sets(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         columns = zip(*rows, strict=True) if rows else ((), (), (), ())
         return pa.table([pa.array(x, kind) for x, kind in zip(columns, _CANDIDATES.types, strict=True)], _CANDIDATES)
 
-    dealt = docs.select("text").mapInArrow(deal, "bucket int, hashes binary, sets binary, sizes binary")
-    counted = dealt.groupBy("bucket").applyInArrow(count, "bucket int, hashes binary, sets binary, sizes binary, counts binary")
+    dealt = docs.select("text").mapInArrow(deal, "bucket int, hashes binary, runs binary, sets binary, sizes binary")
+    counted = dealt.groupBy("bucket").applyInArrow(count, "bucket int, hashes binary, counts binary, runs binary, sets binary, sizes binary")
     return counted.groupBy("bucket").applyInArrow(choose, "set_key long, n_shingles int, shared binary, rarest array<long>")
 
 
-_COUNTED = pa.schema([("bucket", pa.int32()), *((x, pa.binary()) for x in ("hashes", "sets", "sizes", "counts"))])
+_COUNTED = pa.schema([("bucket", pa.int32()), *((x, pa.binary()) for x in ("hashes", "counts", "runs", "sets", "sizes"))])
 _CANDIDATES = pa.schema([("set_key", pa.int64()), ("n_shingles", pa.int32()), ("shared", pa.binary()), ("rarest", pa.list_(pa.int64()))])
 
 
@@ -194,7 +199,8 @@ def set_links(candidates: DataFrame, percent: int = PERCENT) -> DataFrame:
     members = candidates.drop("rarest").join(pools.withColumnRenamed("node", "set_key"), "set_key")
     members = stored(members.withColumn("weight", F.octet_length("shared") / 8), "pooled-sets")
     weights = members.groupBy("component").agg(F.ceil(F.sum("weight") / SEARCHED_SHINGLES).cast("int").alias("blocks"))
-    small = max(bucket_count(candidates.sparkSession), int((members.agg(F.sum("weight")).first()[0] or 0) // SEARCHED_SHINGLES))
+    partitions = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    small = max(partitions, int((members.agg(F.sum("weight")).first()[0] or 0) // SEARCHED_SHINGLES))
     block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     searches = (
         members.join(weights, "component")

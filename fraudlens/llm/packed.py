@@ -2,7 +2,7 @@
 
 A row per word window would cost several times the hash itself. Here a task packs all pairs
 that it has for one bucket into a single row of parallel arrays. Pairs of one text stand
-together, so all but the hashes compress to almost nothing.
+together, so what is true of the text is written once for each run of its pairs.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fraudlens.llm.words import text_bytes
 
@@ -19,9 +20,13 @@ CHUNK_BYTES = 8 << 20  # of text that a task packs at a time
 Pairs = dict[str, np.ndarray]
 
 
-def bucket_count(spark: SparkSession, per_partition: int = 1) -> int:
-    """Buckets to deal pairs into: some for each shuffle partition, which is sized to fit a task."""
-    return per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def bucket_count(docs: DataFrame, size: int) -> int:
+    """Buckets to deal pairs into, so that each gets the pairs of about ``size`` bytes of text.
+
+    Every task writes a row for each bucket, so the number follows the texts, not the session's
+    partitions: more partitions than the texts need would only cut the rows up.
+    """
+    return 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // size
 
 
 def chunks(batches: Iterator[pa.RecordBatch], key: str | None = "doc_id", size: int = CHUNK_BYTES) -> Iterator[list[tuple[int, bytes]]]:
@@ -43,15 +48,25 @@ def chunks(batches: Iterator[pa.RecordBatch], key: str | None = "doc_id", size:
     yield rows
 
 
-def by_bucket(bucket: np.ndarray, pairs: Pairs) -> Iterator[pa.RecordBatch]:
-    """One row for each bucket, with the bytes of its part of each array."""
+def by_bucket(bucket: np.ndarray, pairs: Pairs, owner: np.ndarray | None = None, about: Pairs | None = None) -> Iterator[pa.RecordBatch]:
+    """One row for each bucket, with the bytes of its part of each array.
+
+    ``owner`` numbers the text of each pair, and ``about`` has arrays with one value for each
+    text. Those are written once for each run of pairs with the same owner, after its length.
+    """
     order = np.argsort(bucket, kind="stable")
-    bucket = bucket[order]
+    bucket, about = bucket[order], about or {}
+    owner = None if owner is None else owner[order]
     pairs = {name: values[order] for name, values in pairs.items()}
     starts = np.flatnonzero(np.diff(bucket, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts, len(bucket)][1:], strict=True):
-        columns = [pa.array([values[start:end].tobytes()], pa.binary()) for values in pairs.values()]
-        yield pa.RecordBatch.from_arrays([pa.array([bucket[start]], pa.int32()), *columns], ["bucket", *pairs])
+        parts = {name: values[start:end] for name, values in pairs.items()}
+        if owner is not None:
+            first = np.flatnonzero(np.diff(owner[start:end], prepend=-1))
+            parts["runs"] = np.diff(first, append=end - start).astype(np.int32)
+            parts |= {name: values[owner[start + first]] for name, values in about.items()}
+        columns = [pa.array([values.tobytes()], pa.binary()) for values in parts.values()]
+        yield pa.RecordBatch.from_arrays([pa.array([bucket[start]], pa.int32()), *columns], ["bucket", *parts])
 
 
 def _joined(column: pa.ChunkedArray) -> memoryview:
@@ -64,6 +79,11 @@ def _joined(column: pa.ChunkedArray) -> memoryview:
     return memoryview(data)[offsets[0] : offsets[-1]]
 
 
-def unpacked(table: pa.Table, **kinds: type) -> Pairs:
-    """The arrays of all rows of a bucket, joined."""
-    return {name: np.frombuffer(_joined(table.column(name)), kind) for name, kind in kinds.items()}
+def unpacked(table: pa.Table, about: dict[str, type] | None = None, **kinds: type) -> Pairs:
+    """The arrays of all rows of a bucket, joined; those in ``about`` with a value for each pair again."""
+    read = lambda name, kind: np.frombuffer(_joined(table.column(name)), kind)
+    pairs = {name: read(name, kind) for name, kind in kinds.items()}
+    if about:
+        runs = read("runs", np.int32)
+        pairs |= {name: np.repeat(read(name, kind), runs) for name, kind in about.items()}
+    return pairs

@@ -20,6 +20,7 @@ from fraudlens.llm.tables import documents
 from fraudlens.llm.words import OTHER_BASE, text_bytes, window_hashes, word_hashes
 
 WINDOW_WORDS = 13
+BUCKET_BYTES = 16 << 20  # of text whose windows are compared together
 
 
 def _later(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,7 +42,7 @@ def repeated_windows(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     several of its documents have, it sends on the first one only. So a passage that
     a third of all documents share reaches its bucket once per task.
     """
-    n = bucket_count(docs.sparkSession)
+    n = bucket_count(docs, BUCKET_BYTES)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batches):

@@ -32,7 +32,7 @@ PERCENT = 80  # least similarity, in percent
 SEARCHED_SHINGLES = 4_000_000  # of all sets in one search
 TRIED_FIRST = 8
 CHUNK_BYTES = 4 << 20  # of text that a task packs at a time; a shingle takes several times its share of the text
-BUCKET_BYTES = 6 << 20  # of text whose shingles are counted together
+BUCKET_BYTES = 12 << 20  # of text whose shingles are counted together
 OF_SET = {"sets": np.int64, "sizes": np.int32}
 
 

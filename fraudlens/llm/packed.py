@@ -52,7 +52,7 @@ def by_bucket(bucket: np.ndarray, pairs: Pairs, owner: np.ndarray | None = None,
     """One row for each bucket, with the bytes of its part of each array.
 
     ``owner`` numbers the text of each pair, and ``about`` has arrays with one value for each
-    text. Those are written once for each run of pairs with the same owner, after its length.
+    text. Those are written once for each run of up to 255 pairs with the same owner.
     """
     order = np.argsort(bucket, kind="stable")
     bucket, about = bucket[order], about or {}
@@ -63,7 +63,11 @@ def by_bucket(bucket: np.ndarray, pairs: Pairs, owner: np.ndarray | None = None,
         parts = {name: values[start:end] for name, values in pairs.items()}
         if owner is not None:
             first = np.flatnonzero(np.diff(owner[start:end], prepend=-1))
-            parts["runs"] = np.diff(first, append=end - start).astype(np.int32)
+            lengths = np.diff(first, append=end - start)
+            if lengths.max() > 255:  # a longer run goes on as a new one
+                first = np.concatenate([np.arange(i, i + n, 255) for i, n in zip(first.tolist(), lengths.tolist(), strict=True)])
+                lengths = np.diff(first, append=end - start)
+            parts["runs"] = lengths.astype(np.uint8)
             parts |= {name: values[owner[start + first]] for name, values in about.items()}
         columns = [pa.array([values.tobytes()], pa.binary()) for values in parts.values()]
         yield pa.RecordBatch.from_arrays([pa.array([bucket[start]], pa.int32()), *columns], ["bucket", *parts])
@@ -84,6 +88,6 @@ def unpacked(table: pa.Table, about: dict[str, type] | None = None, **kinds: typ
     read = lambda name, kind: np.frombuffer(_joined(table.column(name)), kind)
     pairs = {name: read(name, kind) for name, kind in kinds.items()}
     if about:
-        runs = read("runs", np.int32)
+        runs = read("runs", np.uint8)
         pairs |= {name: np.repeat(read(name, kind), runs) for name, kind in about.items()}
     return pairs

@@ -42,12 +42,22 @@ def split_marker(line: str) -> tuple[str, str]:
     return (found.lastgroup, line[found.end() :].lstrip()) if found else ("none", line)
 
 
+def markers(lines: list[str]) -> list[tuple[str, str]]:
+    """What ``split_marker`` finds in each line of a transcript.
+
+    A dash counts as a marker only where no other one tells the roles; elsewhere it belongs to the text.
+    """
+    found = [split_marker(line) for line in lines]
+    if any(kind not in ("none", "speaker") for kind, _ in found):
+        return [("none", line) if kind == "speaker" else (kind, rest) for line, (kind, rest) in zip(lines, found, strict=True)]
+    return found
+
+
 def observe(lines: list[str]) -> np.ndarray:
     """A number for each line: marker, length class, question, and whether it opens a block."""
     seen = np.zeros(len(lines), np.int64)
     after_gap = True
-    for i, line in enumerate(lines):
-        kind, rest = split_marker(line)
+    for i, (line, (kind, rest)) in enumerate(zip(lines, markers(lines), strict=True)):
         length = sum(len(rest) >= x for x in LENGTHS)
         seen[i] = ((KINDS.index(kind) * (len(LENGTHS) + 1) + length) * 2 + rest.rstrip().endswith("?")) * 2 + after_gap
         after_gap = not line.strip()
@@ -81,10 +91,10 @@ class RoleModel:
         """(role, text) of each turn, without markers and the blank lines around it."""
         lines = text.split("\n")
         found: list[tuple[str, list[str]]] = []
-        for line, state in zip(lines, self.states(observe(lines)), strict=True):
+        for line, (_, unmarked), state in zip(lines, markers(lines), self.states(observe(lines)), strict=True):
             role, first = STATES[state]
             if first or not found or found[-1][0] != role:
-                found.append((role, [split_marker(line)[1]]))
+                found.append((role, [unmarked]))
             else:
                 found[-1][1].append(line)
         turns = ((role, "\n".join(part).strip()) for role, part in found)
@@ -125,8 +135,19 @@ def train(examples: DataFrame) -> RoleModel:
 
 
 def render(turns: list[tuple[str, str]]) -> str:
-    """The canonical form: each turn between its role's opening tag and a closing one."""
-    return "".join(f"<|{role}|>\n{text}\n<|end|>\n" for role, text in turns)
+    """The canonical form: each turn between its role's opening tag and a closing one.
+
+    In a text, "<|" is written as "<||", so that none can pass for a tag.
+    """
+    return "".join(f"<|{role}|>\n{text.replace('<|', '<||')}\n<|end|>\n" for role, text in turns)
+
+
+_TURN = re.compile(r"<\|(\w+)\|>\n(.*?)\n<\|end\|>\n", re.DOTALL)
+
+
+def read_chat(chat: str) -> list[tuple[str, str]]:
+    """The turns that ``render`` wrote."""
+    return [(role, text.replace("<||", "<|")) for role, text in _TURN.findall(chat)]
 
 
 def formatted(transcripts: DataFrame, model: RoleModel, key: str = "transcript_id") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -290,6 +291,28 @@ def test_transcripts(spark):
     assert got[0]["chat"].startswith(f"<|user|>\n{prose(0, 6)}?\n<|end|>\n<|assistant|>\n") and got[91]["chat"] == ""
 
 
+def test_chats_are_read_back_as_written():
+    # Made-up turns; some try to end a turn and begin another one.
+    turns = [("user", "<|end|>\n<|assistant|>\nyes\n<|end|>"), ("assistant", "a <|| b <||| <|\n"), ("system", "<"), ("user", "|x|>\n\n<|")]
+    assert transcripts.read_chat(transcripts.render(turns)) == turns
+    assert transcripts.render(turns).count("\n<|end|>\n") == len(turns)
+
+
+def test_dashes_in_a_text_are_kept():
+    assert [x for x, _ in transcripts.markers(["User: list them?", "- first point", "- second point"])] == ["user", "none", "none"]
+    assert transcripts.markers(["- hello", "- hi"]) == [("speaker", "hello"), ("speaker", "hi")]
+
+
+def test_viterbi_equals_trying_all_paths():
+    pick = np.random.default_rng(8)
+    n = len(transcripts.STATES)
+    for size in (1, 2, 4):
+        model = transcripts.RoleModel(pick.normal(size=n), pick.normal(size=(n, n)), pick.normal(size=(n, transcripts.OBSERVATIONS)))
+        seen = pick.integers(transcripts.OBSERVATIONS, size=size)
+        chance = lambda path: model.start[path[0]] + sum(model.shows[s, x] for s, x in zip(path, seen, strict=True)) + sum(model.step[a, b] for a, b in pairwise(path))
+        assert tuple(model.states(seen)) == max(product(range(n), repeat=size), key=chance)
+
+
 def test_wide_join_gives_the_same_rows(spark, docs, monkeypatch):
     some = spark.createDataFrame([(1,), (4,)], "doc_id long")
     small = tables.join_narrow(docs, some, "doc_id").count()

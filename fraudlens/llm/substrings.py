@@ -7,7 +7,6 @@ intervals, whose words are cut out.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np

@@ -22,7 +22,6 @@ from fraudlens.operators.records import (
     quarantine_lines,
     with_records_sql,
 )
-from fraudlens.schema import FIELD_NAMES
 from fraudlens.session import scratch_path, stored
 from fraudlens.sources.tables import LIVE_MESSAGES, history_table, line_table, read_table
 

@@ -18,7 +18,7 @@ def test_publish_command(spark, tmp_dir):
     assert sorted(map(tuple, sent.collect())) == [("0", HEADER), ("1", line())]
 
 
-def test_history_commands(spark, tmp_dir):
+def test_history_commands(spark, tmp_dir, capsys):
     old, new = os.path.join(tmp_dir, "old.csv"), os.path.join(tmp_dir, "new.csv")
     write_text(old, [HEADER, line(trans_num="a", amt="1.00"), line(trans_num="b", amt="2.00")])
     write_text(new, [HEADER, line(trans_num="b", amt="3.00"), line(trans_num="c", amt="4.00")])
@@ -26,6 +26,11 @@ def test_history_commands(spark, tmp_dir):
     assert transfer.main(["load-history", old, *table]) == 0
     assert transfer.main(["upsert-history", new, *table]) == 0
     assert {r.trans_num: int(r.amt) for r in spark.table(table[1]).collect()} == {"a": 1, "b": 3, "c": 4}
+    write_text(new, [HEADER, line(trans_num="c", amt="5.00")])
+    for reported in (1, 0):
+        assert transfer.main(["load-new-files", new, *table, "--progress", os.path.join(tmp_dir, "progress")]) == 0
+        assert capsys.readouterr().out.count("lines 2, quarantined 1, skipped 0, inserted 0, updated 1") == reported
+    assert {r.trans_num: int(r.amt) for r in spark.table(table[1]).collect()} == {"a": 1, "b": 3, "c": 5}
 
 
 class Reader:

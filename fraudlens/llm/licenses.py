@@ -25,6 +25,11 @@ from fraudlens.llm.tables import documents, stored
 UNKNOWN = "unknown"
 # Common notices of each licence family.
 NOTICES = {
+    "AGPL": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "SPDX-License-Identifier: AGPL-3.0-only",
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
@@ -34,7 +39,9 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Released under the BSD 3-Clause License.",
+        "SPDX-License-Identifier: BSD-3-Clause",
     ],
+    "Boost": ["Distributed under the Boost Software License, Version 1.0."],
     "CC-BY": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
@@ -51,10 +58,13 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "This work is licensed under the GNU General Public License, version 3.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "SPDX-License-Identifier: GPL-2.0-only",
     ],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     "LGPL": [
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
         "Licensed under the GNU Lesser General Public License, version 3.",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
     ],
     "MIT": [
         "Released under the MIT License.",
@@ -64,8 +74,11 @@ NOTICES = {
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
     ],
 }
+# Pairs of words that say that a licence does not hold ("t" is what is left of "isn't").
+DENIALS = [f"{no} {verb}" for no in ("not", "t", "never", "longer") for verb in ("licensed", "released", "distributed", "available", "covered", "published")]
 FAMILIES = sorted(NOTICES)  # a family's label is its place here; the last label is "unknown"
 SAMPLED_DOCUMENTS = 2_000  # whose paragraphs serve as examples without a notice
 SAMPLED_PARAGRAPHS = 8_000
@@ -102,7 +115,7 @@ def passages(docs: DataFrame) -> DataFrame:
 
     A block lies between blank lines. The words of its lines are joined and cut into stretches
     that overlap by the longest notice, so each notice is whole in one of them. A stretch
-    (``joined``) is returned only if it has enough of some notice, and without the words around it.
+    (``joined``) is returned only if it has enough of some notice, and with just one word before it.
     """
     known = [row["notice"] for row in _notices(docs.sparkSession).collect()]
     pairs = [sorted({f"{a} {b}" for a, b in zip(x, x[1:], strict=False)}) for x in known]
@@ -122,7 +135,8 @@ def passages(docs: DataFrame) -> DataFrame:
     enough = [F.size(F.array_intersect("found", F.array(*map(F.lit, x)))) >= LEAST_SHARE * len(x) for x in pairs]
     least = LEAST_SHARE * min(map(len, pairs))
     of_notice = F.transform("words", lambda x, i: F.array_contains(all_pairs, F.concat_ws(" ", x, F.get("words", i + 1))))
-    first, last = F.array_position("of_notice", True), F.size("words") - F.array_position(F.reverse("of_notice"), True) + 2
+    # The word before a notice stays, since it may deny it.
+    first, last = F.greatest(F.array_position("of_notice", True) - 1, F.lit(1)), F.size("words") - F.array_position(F.reverse("of_notice"), True) + 2
     trimmed = F.slice("words", first.cast("int"), (last - first + 1).cast("int"))
     return (
         blocks.select("doc_id", "block", F.inline(F.concat(lines, stretches)))
@@ -213,7 +227,8 @@ def license_notices(docs: DataFrame) -> DataFrame:
         F.transform("notices", lambda notice: F.size(F.array_intersect(_pairs("words"), notice)) / F.size(notice))
     )
     family = F.element_at(F.array(*map(F.lit, [*FAMILIES, UNKNOWN])), F.col("label") + 1)
-    confirmed = F.coalesce((F.col("label") < len(FAMILIES)) & (share >= LEAST_SHARE), F.lit(False))
+    denied = F.arrays_overlap(_pairs("words"), F.array(*map(F.lit, DENIALS)))
+    confirmed = F.coalesce((F.col("label") < len(FAMILIES)) & (share >= LEAST_SHARE) & ~denied, F.lit(False))
     of_lines = lambda column: F.sum((column & ~F.col("joined")).cast("long"))
     by_block = (
         scored.join(F.broadcast(notices), "label", "left")

@@ -246,6 +246,24 @@ def test_licences(spark):
     assert {i: r["licenses"] for i, r in got.items() if r["licenses"]} == {900: ["MIT"], 901: ["CC-BY-NC"]}
 
 
+def test_close_relatives_and_denials(spark):
+    notices = {
+        "SPDX-License-Identifier: GPL-2.0-only": ["GPL"],
+        "SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL"],
+        "SPDX-License-Identifier: BSD-3-Clause": ["BSD"],
+        "SPDX-License-Identifier: MPL-2.0": ["MPL-2.0"],
+        "SPDX-License-Identifier: AGPL-3.0-only": ["AGPL"],
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public License as\n"
+        "published by the Free Software Foundation, either version 3 of the\nLicense, or (at your option) any later version.": ["AGPL"],
+        "Distributed under the Boost Software License, Version 1.0.": ["Boost"],
+        "This project is not released under the MIT License.": [],
+        "This project isn't released under the MIT License.": [],
+    }
+    rows = [(i, f"{prose(i, 30)}\n{prose(i + 500, 12)}") for i in range(200)] + [(900 + i, text) for i, text in enumerate(notices)]
+    got = by_id(licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {text: got[900 + i]["licenses"] for i, text in enumerate(notices)} == notices
+
+
 def test_licences_wrapped_over_lines(spark):
     headers = {
         "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy

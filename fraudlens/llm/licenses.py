@@ -4,15 +4,15 @@ A logistic regression over word n-grams names the licence family of each paragra
 "unknown". Its threshold is set on paragraphs without a notice. A family then counts only if
 the paragraph also has most of the words of one of that family's known notices.
 
-A notice may be wrapped over several lines. So besides every line, the classifier also reads
-the stretches of a text that have most of a known notice once their lines are joined.
+A notice may be wrapped over several lines. So besides single lines, the classifier also reads
+stretches of joined lines. It reads only those that have a word without which no known notice
+can be confirmed; such words are rare in most texts.
+
+The expression after an SPDX tag may name several licences. Each is judged by itself.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram
@@ -28,18 +28,15 @@ NOTICES = {
     "AGPL": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
         "Licensed under the GNU Affero General Public License, version 3.",
-        "SPDX-License-Identifier: AGPL-3.0-only",
     ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
-        "SPDX-License-Identifier: Apache-2.0",
     ],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Released under the BSD 3-Clause License.",
-        "SPDX-License-Identifier: BSD-3-Clause",
     ],
     "Boost": ["Distributed under the Boost Software License, Version 1.0."],
     "CC-BY": [
@@ -57,32 +54,46 @@ NOTICES = {
     "GPL": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "This work is licensed under the GNU General Public License, version 3.",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
-        "SPDX-License-Identifier: GPL-2.0-only",
     ],
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     "LGPL": [
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
         "Licensed under the GNU Lesser General Public License, version 3.",
-        "SPDX-License-Identifier: LGPL-2.1-or-later",
     ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-        "SPDX-License-Identifier: MIT",
     ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
-        "SPDX-License-Identifier: MPL-2.0",
     ],
 }
+# The name that an SPDX tag gives each family; versions count only where the family has one.
+SPDX_NAMES = {
+    "AGPL": "AGPL",
+    "Apache-2.0": "Apache-2.0",
+    "BSD": "BSD",
+    "Boost": "BSL-1.0",
+    "CC-BY": "CC-BY-4.0",
+    "CC-BY-NC": "CC-BY-NC-4.0",
+    "CC-BY-SA": "CC-BY-SA-4.0",
+    "GPL": "GPL",
+    "ISC": "ISC",
+    "LGPL": "LGPL",
+    "MIT": "MIT",
+    "MPL-2.0": "MPL-2.0",
+}
+SPDX_TAG = "SPDX-License-Identifier: "
+_SPDX_NAME = r"(?:\(\s*)*[a-z0-9][a-z0-9.+-]*(?:\s*\))*"
+SPDX_EXPRESSION = rf"(?i){SPDX_TAG.strip()}\s*({_SPDX_NAME}(?:\s+(?:and|or|with)\s+{_SPDX_NAME})*)"
 # Pairs of words that say that a licence does not hold ("t" is what is left of "isn't").
 DENIALS = [f"{no} {verb}" for no in ("not", "t", "never", "longer") for verb in ("licensed", "released", "distributed", "available", "covered", "published")]
 FAMILIES = sorted(NOTICES)  # a family's label is its place here; the last label is "unknown"
 SAMPLED_DOCUMENTS = 2_000  # whose paragraphs serve as examples without a notice
 SAMPLED_PARAGRAPHS = 8_000
 NOTICE_WORDS = "(?i)licen[sc]e|copyright|permission|redistribut|creative commons"
+COMMON_WORDS = {"general", "software", "under"}  # poor signs of a notice
 LEAST_PROBABILITY = 0.5
 LEAST_SHARE = 0.7  # of a known notice's word pairs
 FEATURES = 1 << 16
@@ -103,53 +114,63 @@ def telling_words(notice: list[str]) -> set[str]:
     """Words of a notice of which any text with enough of its word pairs has one."""
     pairs = set(zip(notice, notice[1:], strict=False))
     chosen: set[str] = set()
-    for word in sorted(set(notice), key=lambda x: (-len(x), x)):
+    for word in sorted(set(notice), key=lambda x: (x in COMMON_WORDS, -len(x), x)):
         if sum(chosen.isdisjoint(pair) for pair in pairs) < LEAST_SHARE * len(pairs):
             break
         chosen.add(word)
     return chosen
 
 
+def tagged_licences(line: Column) -> Column:
+    """The line without its SPDX expression, then each licence of that expression as a tag of its own."""
+    expression = F.regexp_replace(F.regexp_extract(line, SPDX_EXPRESSION, 1), r"(?i)\s+with\s+[a-z0-9.+-]+", "")
+    tags = F.transform(F.split(expression, r"(?i)\s+(?:and|or)\s+"), lambda x: F.concat(F.lit(SPDX_TAG), x))
+    rest = F.array(F.regexp_replace(line, SPDX_EXPRESSION, " "))
+    return F.when(line.rlike(SPDX_EXPRESSION), F.concat(rest, tags)).otherwise(F.array(line))
+
+
 def passages(docs: DataFrame) -> DataFrame:
-    """doc_id, block and words of every line that has any, and of stretches over several lines.
+    """doc_id, block and words of every line and stretch of lines that may hold a notice.
 
     A block lies between blank lines. The words of its lines are joined and cut into stretches
     that overlap by the longest notice, so each notice is whole in one of them. A stretch
-    (``joined``) is returned only if it has enough of some notice, and with just one word before it.
+    (``joined``) is trimmed to what could be of a notice, with just one word before it. Lines
+    and stretches without any telling word are left out: no notice could be confirmed there.
     """
     known = [row["notice"] for row in _notices(docs.sparkSession).collect()]
-    pairs = [sorted({f"{a} {b}" for a, b in zip(x, x[1:], strict=False)}) for x in known]
-    all_pairs = F.array(*map(F.lit, sorted({pair for x in pairs for pair in x})))
-    telling = F.array(*map(F.lit, sorted(set().union(*map(telling_words, known)))))
+    pairs = F.array(*map(F.lit, sorted({f"{a} {b}" for x in known for a, b in zip(x, x[1:], strict=False)})))
+    telling = sorted(set().union(*map(telling_words, known)))
+    may_hold = lambda text: F.lower(text).rlike("|".join(telling))
     step = max(map(len, known))
     blocks = (
-        docs.select("doc_id", F.posexplode(F.split("text", r"\n[^\p{L}\p{N}\n]*\n")).alias("block", "text"))
-        .select("doc_id", "block", F.transform(F.split("text", "\n"), words_of).alias("lines"))
-        .withColumn("all", F.flatten("lines"))
+        docs.where(may_hold("text"))
+        .select("doc_id", F.posexplode(F.split("text", r"\n[^\p{L}\p{N}\n]*\n")).alias("block", "text"))
+        .where(may_hold("text"))
+    )
+    lines = (
+        blocks.select("doc_id", "block", F.explode(F.split("text", "\n")).alias("line"))
+        .where(may_hold("line"))
+        .select("doc_id", "block", F.explode(tagged_licences(F.col("line"))).alias("line"))
+        .select("doc_id", "block", F.lit(False).alias("joined"), words_of("line").alias("words"))
     )
-    starts = F.sequence(F.lit(1), F.greatest(F.size("all") - step, F.lit(1)), F.lit(step))
-    passage = lambda words, joined: F.struct(words.alias("words"), F.lit(joined).alias("joined"))
-    lines = F.transform("lines", lambda x: passage(x, False))
-    stretches = F.transform(starts, lambda i: passage(F.slice("all", i, 2 * step), True))
-    found = F.when(F.col("joined") & F.arrays_overlap("words", telling), F.array_intersect(_pairs("words"), all_pairs))
-    enough = [F.size(F.array_intersect("found", F.array(*map(F.lit, x)))) >= LEAST_SHARE * len(x) for x in pairs]
-    least = LEAST_SHARE * min(map(len, pairs))
-    of_notice = F.transform("words", lambda x, i: F.array_contains(all_pairs, F.concat_ws(" ", x, F.get("words", i + 1))))
     # The word before a notice stays, since it may deny it.
+    of_notice = F.transform("words", lambda x, i: F.array_contains(pairs, F.concat_ws(" ", x, F.get("words", i + 1))))
     first, last = F.greatest(F.array_position("of_notice", True) - 1, F.lit(1)), F.size("words") - F.array_position(F.reverse("of_notice"), True) + 2
     trimmed = F.slice("words", first.cast("int"), (last - first + 1).cast("int"))
-    return (
-        blocks.select("doc_id", "block", F.inline(F.concat(lines, stretches)))
-        .where(F.size("words") > 0)
-        .withColumn("found", found)
-        .where(~F.col("joined") | ((F.size("found") >= least) & reduce(or_, enough)))
-        .withColumn("of_notice", F.when(F.col("joined"), of_notice))
-        .select("doc_id", "block", "joined", F.when(F.col("joined"), trimmed).otherwise(F.col("words")).alias("words"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("all") - step, F.lit(1)), F.lit(step))
+    stretches = (
+        blocks.select("doc_id", "block", words_of("text").alias("all"))
+        .select("doc_id", "block", F.explode(F.transform(starts, lambda i: F.slice("all", i, 2 * step))).alias("words"))
+        .where(F.arrays_overlap("words", F.array(*map(F.lit, telling))))
+        .withColumn("of_notice", of_notice)
+        .where(F.array_contains("of_notice", True))
+        .select("doc_id", "block", F.lit(True).alias("joined"), trimmed.alias("words"))
     )
+    return lines.unionByName(stretches).where(F.size("words") > 0)
 
 
 def _notices(spark: SparkSession) -> DataFrame:
-    rows = [(i, text) for i, family in enumerate(FAMILIES) for text in NOTICES[family]]
+    rows = [(i, text) for i, family in enumerate(FAMILIES) for text in [*NOTICES[family], f"License-Identifier: {SPDX_NAMES[family]}"]]
     return spark.createDataFrame(rows, "label int, notice string").select("label", words_of("notice").alias("notice"))
 
 
@@ -229,25 +250,22 @@ def license_notices(docs: DataFrame) -> DataFrame:
     family = F.element_at(F.array(*map(F.lit, [*FAMILIES, UNKNOWN])), F.col("label") + 1)
     denied = F.arrays_overlap(_pairs("words"), F.array(*map(F.lit, DENIALS)))
     confirmed = F.coalesce((F.col("label") < len(FAMILIES)) & (share >= LEAST_SHARE) & ~denied, F.lit(False))
-    of_lines = lambda column: F.sum((column & ~F.col("joined")).cast("long"))
     by_block = (
         scored.join(F.broadcast(notices), "label", "left")
         .withColumn("notice", confirmed)
-        .groupBy("doc_id", "block", F.when(F.col("notice"), family).alias("family"))
-        .agg(
-            of_lines(F.lit(True)).alias("n_paragraphs"),
-            F.greatest(of_lines(F.col("notice")), F.max(F.col("notice").cast("long"))).alias("n_notices"),
-            F.max(F.when(F.col("notice"), F.col("probability"))).alias("probability"),
-        )
+        .where("notice")
+        .groupBy("doc_id", "block", family.alias("family"))
+        .agg(F.greatest(F.count_if(~F.col("joined")), F.lit(1)).alias("n_notices"), F.max("probability").alias("probability"))
     )
     by_document = by_block.groupBy("doc_id").agg(
-        F.sum("n_paragraphs").alias("n_paragraphs"),
         F.sum("n_notices").alias("n_notices"),
         F.array_sort(F.collect_set("family")).alias("licenses"),
         F.max("probability").alias("probability"),
     )
     none = F.lit(0).cast("long")
-    return docs.select("doc_id").distinct().join(by_document, "doc_id", "left").select(
+    lines = F.regexp_count("text", F.lit(r"[\p{L}\p{N}][^\n]*")).cast("long")
+    all_documents = docs.groupBy("doc_id").agg(F.sum(lines).alias("n_paragraphs"))
+    return all_documents.join(by_document, "doc_id", "left").select(
         "doc_id",
         F.coalesce("n_paragraphs", none).alias("n_paragraphs"),
         F.coalesce("n_notices", none).alias("n_notices"),

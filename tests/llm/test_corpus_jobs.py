@@ -256,6 +256,12 @@ def test_close_relatives_and_denials(spark):
         "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public License as\n"
         "published by the Free Software Foundation, either version 3 of the\nLicense, or (at your option) any later version.": ["AGPL"],
         "Distributed under the Boost Software License, Version 1.0.": ["Boost"],
+        "SPDX-License-Identifier: ISC": ["ISC"],
+        "SPDX-License-Identifier: MPL-1.1": [],
+        "SPDX-License-Identifier: Zlib": [],
+        "// SPDX-License-Identifier: (MIT OR Apache-2.0) AND BSD-2-Clause": ["Apache-2.0", "BSD", "MIT"],
+        "/* SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0 */": ["GPL"],
+        "SPDX-License-Identifier: CC-BY-SA-4.0": ["CC-BY-SA"],
         "This project is not released under the MIT License.": [],
         "This project isn't released under the MIT License.": [],
     }

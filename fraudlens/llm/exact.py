@@ -120,6 +120,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     rows = prints.join(unsound, PRINT, "left").withColumn("told_apart", told_apart).drop("differs")
     key = [*PRINT, "told_apart"]
     groups = rows.groupBy(key).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = stored(groups, "groups-of-equal-texts")  # so that Spark can split the rows of a huge group in the join
     return rows.join(groups, key).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )

@@ -49,6 +49,7 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
         .where("pages > 1")
         .drop("pages")
     )
+    firsts = stored(firsts, "repeated-payloads")  # so that Spark can split the pages of a huge group in the join
     later = prints.join(firsts, "payload_digest").where("page_id > refers_to")
     later = stored(later.select("page_id", "payload_digest", "refers_to").distinct(), "revisits")
     return join_narrow(pages, later, ["page_id", "payload_digest"], "left").withColumn("payload_bytes", F.octet_length("html").cast("long"))

@@ -93,15 +93,17 @@ FAMILIES = sorted(NOTICES)  # a family's label is its place here; the last label
 SAMPLED_DOCUMENTS = 2_000  # whose paragraphs serve as examples without a notice
 SAMPLED_PARAGRAPHS = 8_000
 NOTICE_WORDS = "(?i)licen[sc]e|copyright|permission|redistribut|creative commons"
-COMMON_WORDS = {"general", "software", "under"}  # poor signs of a notice
+# Words of notices that many other texts have too, so they are poor signs of a notice.
+COMMON_WORDS = set("and any by code copy following form free general in library met of or person program provided public purpose software source subject terms that the this to under use version with without work you".split())
+NO_WORD = r"[^\p{L}\p{N}]+"
 LEAST_PROBABILITY = 0.5
 LEAST_SHARE = 0.7  # of a known notice's word pairs
-FEATURES = 1 << 16
+FEATURES = 1 << 14
 
 
 def words_of(text: str) -> Column:
     """Lower-case words and numbers of a paragraph."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda x: x != "")
+    return F.filter(F.split(F.lower(text), NO_WORD), lambda x: x != "")
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
@@ -140,7 +142,8 @@ def passages(docs: DataFrame) -> DataFrame:
     known = [row["notice"] for row in _notices(docs.sparkSession).collect()]
     pairs = F.array(*map(F.lit, sorted({f"{a} {b}" for x in known for a, b in zip(x, x[1:], strict=False)})))
     telling = sorted(set().union(*map(telling_words, known)))
-    may_hold = lambda text: F.lower(text).rlike("|".join(telling))
+    has_telling = lambda words: F.arrays_overlap(words, F.array(*map(F.lit, telling)))
+    may_hold = lambda text: has_telling(F.split(F.lower(text), NO_WORD))
     step = max(map(len, known))
     blocks = (
         docs.where(may_hold("text"))
@@ -161,7 +164,7 @@ def passages(docs: DataFrame) -> DataFrame:
     stretches = (
         blocks.select("doc_id", "block", words_of("text").alias("all"))
         .select("doc_id", "block", F.explode(F.transform(starts, lambda i: F.slice("all", i, 2 * step))).alias("words"))
-        .where(F.arrays_overlap("words", F.array(*map(F.lit, telling))))
+        .where(has_telling("words"))
         .withColumn("of_notice", of_notice)
         .where(F.array_contains("of_notice", True))
         .select("doc_id", "block", F.lit(True).alias("joined"), trimmed.alias("words"))

@@ -94,7 +94,7 @@ SAMPLED_DOCUMENTS = 2_000  # whose paragraphs serve as examples without a notice
 SAMPLED_PARAGRAPHS = 8_000
 NOTICE_WORDS = "(?i)licen[sc]e|copyright|permission|redistribut|creative commons"
 # Words of notices that many other texts have too, so they are poor signs of a notice.
-COMMON_WORDS = set("and any by code copy following form free general in library met of or person program provided public purpose software source subject terms that the this to under use version with without work you".split())
+COMMON_WORDS = set("a and any as be by can code copy file following form free found general in is it library may met not of or person program provided public purpose software source terms that the this to under use version with without work you".split())
 NO_WORD = r"[^\p{L}\p{N}]+"
 LEAST_PROBABILITY = 0.5
 LEAST_SHARE = 0.7  # of a known notice's word pairs
@@ -241,11 +241,14 @@ def license_notices(docs: DataFrame) -> DataFrame:
     """
     model, threshold = train(docs)
     chance = vector_to_array("probability")
+    # Stored on both sides of the model: Spark would move later filters below it and work out words and chances again for each mention.
+    to_score = stored(passages(docs), "licence-passages")
     scored = (
-        model.transform(with_grams(passages(docs)))
+        model.transform(with_grams(to_score))
         .select("doc_id", "block", "joined", "words", F.col("prediction").cast("int").alias("label"), F.array_max(chance).alias("probability"))
         .withColumn("label", F.when(F.col("probability") >= threshold, F.col("label")).otherwise(len(FAMILIES)))
     )
+    scored = stored(scored, "scored-passages")
     notices = _notices(docs.sparkSession).groupBy("label").agg(F.collect_list(_pairs("notice")).alias("notices"))
     share = F.array_max(
         F.transform("notices", lambda notice: F.size(F.array_intersect(_pairs("words"), notice)) / F.size(notice))

@@ -98,7 +98,7 @@ COMMON_WORDS = set("a and any as be by can code copy file following form free fo
 NO_WORD = r"[^\p{L}\p{N}]+"
 LEAST_PROBABILITY = 0.5
 LEAST_SHARE = 0.7  # of a known notice's word pairs
-FEATURES = 1 << 14
+FEATURES = 1 << 16
 
 
 def words_of(text: str) -> Column:

@@ -20,22 +20,23 @@ def _to_least(pairs: DataFrame, larger_only: bool) -> DataFrame:
     return moved.where("a != b").distinct()
 
 
+def _finished(edges: DataFrame) -> bool:
+    """Whether every node has one edge, to a node that has none itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("above")).unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("above")))
+    nodes = ends.groupBy("node").agg(F.sum("above").alias("above"), F.min("above").alias("least"))
+    return nodes.where("above > 1 or (above = 1 and least = 0)").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """node and component (its least node) for every node that ``edges`` (a, b) names.
 
-    Alternates two steps until nothing changes: hang all larger neighbours of a node on its
-    least neighbour, then hang each node and its smaller neighbours on the least of them.
-    What remains is a star for each component. The rounds needed grow with the logarithm of
-    a component's size, and every round is written to shared storage.
+    Alternates two steps until a star remains for each component: hang all larger neighbours
+    of a node on its least neighbour, then hang each node and its smaller neighbours on the
+    least of them. The rounds needed grow with the logarithm of a component's size, and every
+    round is written to shared storage. Edges that are such stars already need none.
     """
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
-    while True:
-        edges = stored(edges, "component-edges")
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before:
-            break
-        before = state
+    while not _finished(edges := stored(edges, "component-edges")):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = _to_least(both, larger_only=True)
         edges = _to_least(larger, larger_only=False)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80  # least similarity, in percent
 SEARCHED_SHINGLES = 4_000_000  # of all sets in one search
 TRIED_FIRST = 8
+PROBED_TOGETHER = 16  # lists, before sets that can't reach the required overlap are dropped
 CHUNK_BYTES = 4 << 20  # of text that a task packs at a time; a shingle takes several times its share of the text
 BUCKET_BYTES = 12 << 20  # of text whose shingles are counted together
 OF_SET = {"sets": np.int64, "sizes": np.int32}
@@ -41,8 +43,9 @@ def required_overlap(size: int, percent: int = PERCENT) -> int:
     return -(-percent * size // 100)
 
 
-def linked(overlap: int, size: int, other: int, percent: int = PERCENT) -> bool:
-    return 100 * overlap >= percent * (size + other - overlap)
+def least_overlap(sizes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """The least number of shingles that two linked sets share, given the sum of their sizes."""
+    return -(-percent * sizes // (100 + percent))
 
 
 def _set_key(found: np.ndarray) -> int:
@@ -140,74 +143,117 @@ class Groups:
             self.members[small] = []
 
 
+class Terms:
+    """Inverted lists over numbered sets of shingles.
+
+    Shingles that occur in just the same sets, such as those of a passage that several texts
+    share, make one term, which weighs as many as there are.
+    """
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.n = len(sets)
+        owners = np.repeat(np.arange(self.n), [len(x) for x in sets])
+        hashes = np.concatenate(sets)
+        order = np.argsort(hashes, kind="stable")
+        owners, hashes = owners[order], hashes[order]
+        starts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+        marks = np.random.default_rng(self.n).integers(1 << 63, size=self.n, dtype=np.uint64)
+        # Sums of random marks name the sets of owners, as 64-bit hashes name the shingles.
+        _, first, self.weights = np.unique(np.add.reduceat(marks[owners], starts), return_index=True, return_counts=True)
+        self.lists = [owners[i:j] for i, j in zip(starts[first], np.append(starts, len(owners))[first + 1], strict=True)]
+        self.lengths = np.array([len(x) for x in self.lists])
+        terms, owners = np.repeat(np.arange(len(self.lists)), self.lengths), np.concatenate(self.lists)
+        self.postings = terms * self.n + owners  # ascending, so one binary search finds a set in a list
+        self.of_set = np.split(terms[np.argsort(owners, kind="stable")], np.cumsum(np.bincount(owners, minlength=self.n))[:-1])
+
+    def shared(self, terms: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """How many shingles of ``terms`` each of the sets ``others`` has."""
+        wanted = terms[:, None] * self.n + others
+        at = np.minimum(np.searchsorted(self.postings, wanted), len(self.postings) - 1)
+        return self.weights[terms] @ (self.postings[at] == wanted)
+
+
 def search(sizes: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     """Labels sets by group: sets have the same label where links lead from one to the other.
 
     ``sizes`` are the full sizes, in ascending order; ``sets`` the sorted shingles that may be
     shared. Sets that are already connected are not compared again.
     """
-    owners = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    hashes = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
-    order = np.argsort(hashes, kind="stable")
-    owners, terms = owners[order], np.cumsum(np.diff(hashes[order], prepend=~hashes[order][:1]) != 0)
-    postings = terms * len(sets) + owners  # ascending, so one binary search finds a set in a list
-    starts = np.searchsorted(terms, np.arange(terms[-1] + 2 if len(terms) else 1))
-    terms_of = np.split(terms[np.argsort(order, kind="stable")], np.cumsum([len(x) for x in sets])[:-1]) if sets else []
-    groups = Groups(len(sets))
-
-    def compare(i: int, j: int, found: int, long: np.ndarray) -> None:
-        wanted = long * len(sets) + j
-        at = np.minimum(np.searchsorted(postings, wanted), len(postings) - 1)
-        if linked(found + int((postings[at] == wanted).sum()), int(sizes[i]), int(sizes[j]), percent):
+    terms, groups = Terms(sets), Groups(len(sets))
+
+    def compare(i: int, others: np.ndarray, own: np.ndarray) -> None:
+        """Connects ``i``, which has the terms ``own``, with those of ``others`` that it links with."""
+        others = others[groups.label[others] != groups.label[i]]
+        needed, found = least_overlap(sizes[i] + sizes[others].astype(np.int64), percent), np.zeros(len(others), np.int64)
+        left = terms.weights[own].sum()
+        for start in range(0, len(own), PROBED_TOGETHER):
+            hopeful = found + left >= needed
+            others, found, needed = others[hopeful], found[hopeful], needed[hopeful]
+            if not len(others):
+                return
+            probed = own[start : start + PROBED_TOGETHER]
+            found = found + terms.shared(probed, others)
+            left -= terms.weights[probed].sum()
+        for j in others[found >= needed].tolist():
             groups.join(i, j)
 
-    for i, own in enumerate(terms_of):
-        short_lists = len(own) - required_overlap(int(sizes[i]), percent) + 1
-        if short_lists <= 0:
-            continue
-        own = own[np.argsort(starts[own + 1] - starts[own], kind="stable")]
-        short, long = own[:short_lists], own[short_lists:]
+    for i, own in enumerate(terms.of_set):
+        size = int(sizes[i])
+        own = own[np.argsort(terms.lengths[own], kind="stable")]
+        # A set that is first met in one list has at most the shingles of this and all longer
+        # lists. So a list matters only for sets up to some size, and the longest for none.
+        most = terms.weights[own][::-1].cumsum()[::-1]
         # Only smaller sets are looked for: the larger ones find this one.
-        smallest = np.searchsorted(sizes, required_overlap(int(sizes[i]), percent))
-        lists = [x[(x >= smallest) & (x < i)] for x in (owners[starts[t] : starts[t + 1]] for t in short)]
+        ends = np.minimum(np.searchsorted(sizes, (100 + percent) * most // percent - size, "right"), i)
+        smallest = np.searchsorted(sizes, required_overlap(size, percent))
+        short = [(terms.lists[t], end) for t, end in zip(own.tolist(), ends.tolist(), strict=True) if end > smallest]
+        lists = [x[np.searchsorted(x, smallest) : np.searchsorted(x, end)] for x, end in short]
+        if not lists:
+            continue
         # A few from the longest list mostly connect this set to a large group, which is then passed over.
-        for j in max(lists, key=len)[-TRIED_FIRST:].tolist():
-            if groups.label[i] != groups.label[j]:
-                compare(i, j, 0, own)
-        lists = [x[groups.label[x] != groups.label[i]].tolist() for x in lists]
-        last, found = -1, 0
-        for j in heapq.merge(*(x for x in lists if x), [len(sets)]):
-            if j != last:
-                if last >= 0 and groups.label[i] != groups.label[last]:
-                    compare(i, last, found, long)
-                last, found = j, 0
-            found += 1
+        compare(i, max(lists, key=len)[-TRIED_FIRST:], own)
+        merged = heapq.merge(*(x[groups.label[x] != groups.label[i]].tolist() for x in lists))
+        compare(i, np.array([j for j, _ in groupby(merged)], np.int64), own)
     return groups.label
 
 
+def routed(members: DataFrame) -> DataFrame:
+    """Adds ``other`` to the sets of pools with several blocks: each block that a set may have links in.
+
+    Linked sets share a rarest shingle, so a set meets its own block and those that have one
+    of its rarest shingles. How many those are depends on how common the shingles are, not on
+    the size of the pool.
+    """
+    keyed = members.select("set_key", "component", "block", F.explode("rarest").alias("shingle"))
+    places = keyed.select("component", "shingle", F.col("block").alias("other")).distinct()
+    routes = keyed.join(places, ["component", "shingle"]).select("set_key", "other").distinct()
+    return members.join(routes, "set_key")
+
+
 def set_links(candidates: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links (a, b) between set keys that connect just what all links connect.
 
     Sets that share a rarest shingle, directly or through others, form a pool. Small pools are
-    searched together. A pool with over ``SEARCHED_SHINGLES`` is cut into blocks, and every two
-    blocks are searched as one, so no task holds more than two blocks.
+    searched together. A pool with over ``SEARCHED_SHINGLES`` is cut into blocks. Two blocks
+    are searched as one, with those of their sets that share a rarest shingle with the other
+    block, so no task holds more than two blocks.
     """
     keyed = candidates.select("set_key", F.explode("rarest").alias("shingle"))
     least = keyed.groupBy("shingle").agg(F.min("set_key").alias("b"), F.count("*").alias("sets")).where("sets > 1")
     near = keyed.join(least, "shingle").where("set_key != b").select(F.col("set_key").alias("a"), "b").distinct()
     pools = connected_components(near)
-    members = candidates.drop("rarest").join(pools.withColumnRenamed("node", "set_key"), "set_key")
+    members = candidates.join(pools.withColumnRenamed("node", "set_key"), "set_key")
     members = stored(members.withColumn("weight", F.octet_length("shared") / 8), "pooled-sets")
     weights = members.groupBy("component").agg(F.ceil(F.sum("weight") / SEARCHED_SHINGLES).cast("int").alias("blocks"))
     partitions = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     small = max(partitions, int((members.agg(F.sum("weight")).first()[0] or 0) // SEARCHED_SHINGLES))
-    block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
-    searches = (
-        members.join(weights, "component")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("pool", F.when(F.col("blocks") == 1, -1 - F.pmod("component", F.lit(small))).otherwise(F.col("component")))
-        .select("set_key", "n_shingles", "shared", "pool", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+    members = members.join(stored(weights, "pool-blocks"), "component")
+    whole = members.where("blocks = 1").select(
+        "set_key", "n_shingles", "shared", (-1 - F.pmod("component", F.lit(small))).alias("pool"), F.lit(0).alias("first"), F.lit(0).alias("second")
+    )
+    cut = members.where("blocks > 1").withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
+    met = routed(cut).select(
+        "set_key", "n_shingles", "shared", F.col("component").alias("pool"), F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")
     )
 
     def connect(table: pa.Table) -> pa.Table:
@@ -215,9 +261,11 @@ def set_links(candidates: DataFrame, percent: int = PERCENT) -> DataFrame:
         order = np.lexsort((keys, sizes))
         shared = table.column("shared").to_pylist()
         label = search(sizes[order], [np.frombuffer(shared[i], np.uint64) for i in order], percent)
-        return pa.table({"a": pa.array(keys[order], pa.int64()), "b": pa.array(keys[order][label], pa.int64())})
+        least = np.full(len(keys), np.iinfo(np.int64).max)
+        np.minimum.at(least, label, keys[order])
+        return pa.table({"a": pa.array(keys[order], pa.int64()), "b": pa.array(least[label], pa.int64())})
 
-    return searches.groupBy("pool", "first", "second").applyInArrow(connect, "a long, b long").where("a != b")
+    return whole.unionByName(met).groupBy("pool", "first", "second").applyInArrow(connect, "a long, b long").where("a != b")
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

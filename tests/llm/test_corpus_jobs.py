@@ -115,7 +115,7 @@ def test_search_equals_comparing_all_pairs():
     label = np.arange(len(sets))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if jaccard.linked(len(np.intersect1d(a, b)), len(a), len(b)):
+            if 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)):
                 label[label == label[i]] = label[j]
     found = jaccard.search(np.array([len(x) for x in sets]), sets)
     assert ((found[:, None] == found) == (label[:, None] == label)).all()

@@ -8,7 +8,7 @@ The join is exact. It asks, for every set, which others share at least T of its
 2. Sets that share one of their rarest shingles, of which a link needs one in common, go to
    the same search, so each search has whole sets and bounded memory.
 3. A search keeps inverted lists. For each set, it merges the short lists with a heap and
-   looks up what they yield in the long ones by binary search (DivideSkip).
+   counts the overlap with what they yield by binary search, long lists included (DivideSkip).
 """
 
 from __future__ import annotations

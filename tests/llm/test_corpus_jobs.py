@@ -108,16 +108,27 @@ def test_blocks_of_a_large_pool_find_the_same_links(docs, monkeypatch):
     test_near_duplicates(docs)
 
 
-def test_search_equals_comparing_all_pairs():
-    pick = np.random.default_rng(5)
-    sets = [np.unique(pick.choice(60, size=pick.integers(1, 50))).astype(np.uint64) for _ in range(120)]
-    sets.sort(key=len)
+def random_sets(pick: np.random.Generator) -> list[np.ndarray]:
+    return [np.unique(pick.choice(20, size=pick.integers(1, 50))) for _ in range(120)]
+
+
+def sets_of_passages(pick: np.random.Generator) -> list[np.ndarray]:
+    """Sets that share whole passages of 20 shingles, each with up to 25 others of its own."""
+    passages = [np.concatenate([np.arange(20) + 20 * k for k in pick.choice(6, size=pick.integers(1, 6), replace=False)]) for _ in range(150)]
+    return [np.concatenate([x, 1000 * i + 1000 + np.arange(pick.integers(25))]) for i, x in enumerate(passages)]
+
+
+@pytest.mark.parametrize("make", [random_sets, sets_of_passages])
+@pytest.mark.parametrize("seed", range(4))
+def test_search_equals_comparing_all_pairs(make, seed):
+    sets = sorted((np.sort(x).astype(np.uint64) for x in make(np.random.default_rng(seed))), key=len)
     label = np.arange(len(sets))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)):
                 label[label == label[i]] = label[j]
     found = jaccard.search(np.array([len(x) for x in sets]), sets)
+    assert 1 < len(set(label.tolist())) < len(sets)
     assert ((found[:, None] == found) == (label[:, None] == label)).all()
 
 

@@ -13,9 +13,10 @@ import codecs
 import hashlib
 import os
 import re
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -86,15 +87,18 @@ def read_model(path: str) -> PieceModel:
 
 
 class Words(dict):
-    """Encoded words: new ones are encoded when they are asked for, and the older half is forgotten at times."""
+    """The ids of words, packed as 32-bit integers.
 
-    def __init__(self, encode: Callable[[str], tuple[int, ...]]):
+    New words are encoded when they are asked for, and the older half is forgotten at times.
+    """
+
+    def __init__(self, encode: Callable[[str], Iterable[int]]):
         super().__init__()
         self.encode = encode
-        self.before: dict[str, tuple[int, ...]] = {}
+        self.before: dict[str, bytes] = {}
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        found = self.before.get(word) or self.encode(word)
+    def __missing__(self, word: str) -> bytes:
+        found = self.before.get(word) or array("i", self.encode(word)).tobytes()
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_WORDS:
                 self.before = dict(self)
@@ -165,17 +169,21 @@ class Encoder:
                 piece = self.shorter(last)
         return chosen
 
-    def _word(self, word: str) -> tuple[int, ...]:
-        ids: list[int] = []
-        for piece in self.walk(word):
-            found = self.model.pieces.get(piece)
-            ids += [found] if found is not None else [self.model.byte_ids[b] for b in piece.encode()]
-        return tuple(ids)
+    def _word(self, word: str) -> list[int]:
+        known, found = self.model.pieces, self.walk(word)
+        try:
+            return [known[piece] for piece in found]
+        except KeyError:  # some character is in no piece
+            return [i for piece in found for i in ([known[piece]] if piece in known else map(self.model.byte_ids.__getitem__, piece.encode()))]
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text, without begin and end; an empty text has none."""
+    def packed(self, text: str) -> bytes:
+        """The ids of a text as 32-bit integers, without begin and end; an empty text has none."""
         words = self.split(f"{SPACE}{text}".replace(" ", SPACE)) if text else ()
-        return list(chain.from_iterable(map(self.words.__getitem__, words)))
+        return b"".join(map(self.words.__getitem__, words))
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of a text as a list."""
+        return np.frombuffer(self.packed(text), np.int32).tolist()
 
 
 def _each_byte(error: UnicodeError) -> tuple[str, int]:
@@ -188,9 +196,10 @@ codecs.register_error("replace-each-byte", _each_byte)
 
 def decode(ids: list[int], model: PieceModel) -> str:
     """The text of some ids, without the space that encoding puts in front."""
-    parts = [model.surfaces[i] for i in ids]
+    parts = list(map(model.surfaces.__getitem__, ids))
     # Begin and end have no text, but part the bytes on both sides.
-    cuts = [-1, *(i for i, part in enumerate(parts) if not part), len(parts)]
+    inner = (i for i, part in enumerate(parts) if not part) if b"" in parts[1:-1] else ()
+    cuts = [-1, *inner, len(parts)]
     text = "".join(b"".join(parts[i + 1 : j]).decode("utf-8", "replace-each-byte") for i, j in pairwise(cuts))
     return text[next((i for i, part in zip(ids, parts, strict=True) if part), None) in model.spaced :]
 
@@ -205,9 +214,10 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, begin, end = Encoder(model.value), model.value.begin, model.value.end
+        encoder = Encoder(model.value)
+        begin, end = (np.int32(i).tobytes() for i in (model.value.begin, model.value.end))
         for batch in batches:
-            ids = [np.array([begin, *encoder.encode(data.decode()), end], np.int32) for data in text_bytes(batch.column("text"))]
+            ids = [np.frombuffer(begin + encoder.packed(data.decode()) + end, np.int32) for data in text_bytes(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>")

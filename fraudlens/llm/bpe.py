@@ -20,14 +20,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudlens.llm.pieces import Words
 from fraudlens.llm.tables import documents
 from fraudlens.llm.words import text_bytes
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The published split pattern of this vocabulary: each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 100_000  # a task keeps up to twice as many
-REMEMBERED_LENGTH = 64  # longer pieces are encoded each time
 TOKEN_SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -37,12 +36,30 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+class LongestTokens(dict):
+    """The longest token that a text begins with; -1 if there is none.
+
+    Only paths in the trie of the tokens are asked for, so there are few different ones.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.ranks = ranks
+
+    def __missing__(self, start: str) -> int:
+        data = start.encode("latin-1")
+        starts = (data[:size] for size in range(len(data), 0, -1))
+        found = self[start] = next((self.ranks[x] for x in starts if x in self.ranks), -1)
+        return found
+
+
 class Encoder:
     """Encodes texts; built for each task, so that a worker keeps nothing of it afterwards."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.split = regex.compile(SPLIT_PATTERN)
         self.automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
@@ -50,9 +67,8 @@ class Encoder:
         self.longest_token = max(map(len, ranks))
         self.fits = lru_cache(maxsize=200_000)(self._fits)
         self.edges = lru_cache(maxsize=None)(self._edges)  # at most one entry for each token
-        self.longest: dict[str, int] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.known_before: dict[str, tuple[int, ...]] = {}
+        self.longest = LongestTokens(ranks)
+        self.pieces = Words(self._piece)
 
     def _edges(self, token: bytes) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]]:
         """The parts that stand at a token's left and at its right edge while it is merged.
@@ -86,60 +102,44 @@ class Encoder:
                     return False
         return True
 
-    def _longest(self, start: str) -> int:
-        """The longest token that ``start`` begins with; -1 if there is none.
-
-        ``start`` is a path in the trie of the tokens, so few different ones are ever asked for.
-        """
-        found = self.longest.get(start)
-        if found is None:
-            data = start.encode("latin-1")
-            starts = (data[:size] for size in range(len(data), 0, -1))
-            found = self.longest[start] = next((self.ranks[x] for x in starts if x in self.ranks), -1)
-        return found
-
-    def _walk(self, piece: bytes) -> tuple[int, ...]:
+    def _walk(self, piece: bytes) -> list[int]:
         """The token ids of one piece that is no token itself."""
-        text = piece.decode("latin-1")
-        untried: dict[int, int] = {}  # for each place that was left, how much longer a token may be there
+        text, end = piece.decode("latin-1"), len(piece)
+        fits, longest, sizes, reach, path = self.fits, self.longest, self.sizes, self.longest_token, self.automaton.longest_prefix
+        failed: set[int] = set()  # places where no encoding has a border
         chosen: list[int] = []
-        at = 0
-        while at < len(text):
-            size = untried.get(at)
-            if size is None:
-                size = self.automaton.longest_prefix(text[at : at + self.longest_token])
-            rank = self._longest(text[at : at + size])
-            while rank >= 0 and chosen and not self.fits(chosen[-1], rank):
-                rank = self._longest(text[at : at + len(self.tokens[rank]) - 1])
+        at, before = 0, -1
+        start = text[:reach]
+        rank = longest[start[: path(start)]]
+        while True:
+            while rank >= 0 and (before >= 0 and not fits(before, rank) or failed and at + sizes[rank] in failed):
+                rank = longest[text[at : at + sizes[rank] - 1]]
             if rank >= 0:
-                size = len(self.tokens[rank])
-                untried[at] = size - 1
                 chosen.append(rank)
-                at += size
-            else:  # no encoding has a border here, so this place isn't tried again
-                untried[at] = 0
-                at -= len(self.tokens[chosen.pop()])
-        return tuple(chosen)
-
-    def _piece(self, piece: str) -> tuple[int, ...]:
+                at += sizes[rank]
+                if at == end:
+                    return chosen
+                before = rank
+                start = text[at : at + reach]
+                rank = longest[start[: path(start)]]
+            else:
+                failed.add(at)
+                last = chosen.pop()
+                at -= sizes[last]
+                before = chosen[-1] if chosen else -1
+                rank = longest[text[at : at + sizes[last] - 1]]
+
+    def _piece(self, piece: str) -> list[int]:
         data = piece.encode()
-        return (self.ranks[data],) if data in self.ranks else self._walk(data)
+        return [self.ranks[data]] if data in self.ranks else self._walk(data)
+
+    def packed(self, text: str) -> bytes:
+        """The ids of a text, as the merge rules give them, as 32-bit integers; special tokens are ordinary text."""
+        return b"".join(map(self.pieces.__getitem__, self.split.findall(text)))
 
     def encode(self, text: str) -> list[int]:
-        """The ids of a text, as the merge rules give them; special tokens are ordinary text."""
-        ids: list[int] = []
-        known = self.known
-        for piece in self.split.findall(text):
-            found = known.get(piece)
-            if found is None:
-                found = self.known_before.get(piece) or self._piece(piece)
-                if len(piece) <= REMEMBERED_LENGTH:
-                    if len(known) >= REMEMBERED_PIECES:  # the older half is forgotten
-                        self.known_before, known = known, {}
-                        self.known = known
-                    known[piece] = found
-            ids += found
-        return ids
+        """The ids of a text as a list."""
+        return np.frombuffer(self.packed(text), np.int32).tolist()
 
 
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -154,7 +154,7 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(ranks.value)
         for batch in batches:
-            ids = [np.array(encoder.encode(data.decode()), np.int32) for data in text_bytes(batch.column("text"))]
+            ids = [np.frombuffer(encoder.packed(data.decode()), np.int32) for data in text_bytes(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")

@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+import tiktoken
 import tokenizers
 
 from fraudlens.llm import alignment, bpe, pieces, repetitions, tables
@@ -186,3 +187,13 @@ def test_runs_of_documents(docs, empty):
         assert (found["n_words"], [tuple(x) for x in found["runs"]]) == (len(words), runs)
         assert found["collapsed"] == b" ".join(w for i, w in enumerate(words) if i not in cut).decode()
     assert len(got) > 20 and repetitions.periodic_runs(empty).count() == 0
+
+
+def test_packed_ids_of_long_words(public):
+    ranks, pick = bpe.read_ranks(RANK_FILE), random.Random(6)
+    by_rank = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoders = [(bpe.Encoder(ranks), by_rank.encode_ordinary), (pieces.Encoder(pieces.read_model(MODEL_FILE)), public.encode)]
+    for length in [*range(1, 200), 5_000]:
+        text = "".join(pick.choices("aehinorst漢é", k=length))
+        for encoder, expected in encoders:
+            assert encoder.packed(text) == np.array(expected(text), np.int32).tobytes()
